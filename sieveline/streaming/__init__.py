@@ -1 +1,8 @@
 """Structured Streaming jobs: incremental basket rollup, streaming quarantine, landing monitor."""
+
+from sieveline.streaming.jobs import (basket_rollup_stream, landing_monitor_stream,
+                                      quarantine_stream)
+from sieveline.streaming.sinks import latest_per_key, read_batches
+
+__all__ = ["basket_rollup_stream", "landing_monitor_stream", "quarantine_stream",
+           "latest_per_key", "read_batches"]
