@@ -18,7 +18,7 @@ from sieveline.operators.rules import side_by_side
 from sieveline.operators.joins import bounded_broadcast
 from sieveline.plans.star import CATALOG_BROADCAST_ROWS, join_catalog
 
-ELIGIBLE = F.col("items_available")
+ELIGIBLE = "items_available"
 
 
 def orders_by_eval_set(fact_orders: DataFrame) -> DataFrame:
@@ -156,12 +156,12 @@ def orders_by_time(fact_orders: DataFrame) -> DataFrame:
 
 
 def basket_size_distribution(fact_orders: DataFrame) -> DataFrame:
-    return fact_orders.where(ELIGIBLE).groupBy("eval_set", "item_count").agg(
+    return fact_orders.where(F.col(ELIGIBLE)).groupBy("eval_set", "item_count").agg(
         F.count(F.lit(1)).alias("orders"))
 
 
 def basket_kpis(fact_orders: DataFrame) -> DataFrame:
-    agg = fact_orders.where(ELIGIBLE).groupBy("eval_set").agg(
+    agg = fact_orders.where(F.col(ELIGIBLE)).groupBy("eval_set").agg(
         F.count(F.lit(1)).alias("eligible_orders"),
         F.sum("item_count").alias("_items"),
         F.count_if(F.col("has_reordered_item")).alias("_with_reorder"))
@@ -219,7 +219,7 @@ def approx_product_buyers(fact_items: DataFrame) -> DataFrame:
 
 def approx_basket_size_quantiles(fact_orders: DataFrame) -> DataFrame:
     """Median, p90 and p99 basket size per set from a mergeable quantile sketch."""
-    agg = fact_orders.where(ELIGIBLE).groupBy("eval_set").agg(
+    agg = fact_orders.where(F.col(ELIGIBLE)).groupBy("eval_set").agg(
         F.count(F.lit(1)).alias("eligible_orders"),
         F.percentile_approx("item_count", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("_q"))
     return agg.select("eval_set", "eligible_orders",
