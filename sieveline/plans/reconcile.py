@@ -23,17 +23,24 @@ from sieveline.plans.star import (DIM_PRODUCT, FACT_ORDER_ITEMS, FACT_ORDERS, GO
 
 
 def row_count_reconciliation(gold: Mapping[str, DataFrame],
-                             expected: Mapping[str, DataFrame | None]) -> DataFrame:
+                             expected: Mapping[str, DataFrame | None],
+                             keys_guarded: Sequence[str] = ()) -> DataFrame:
     """One row per gold table: row_count, expected_rows, key_ok, passes.
 
     ``expected`` maps a table to the frame whose row count it must preserve
-    (or None when it has no such source).
+    (or None when it has no such source).  Tables in ``keys_guarded`` had their
+    key proven by an earlier guard; their key_ok is taken as true without
+    another shuffle of the key.
     """
     rows = []
     for table in GOLD_TABLES:
         frame = gold[table]
-        prof = key_profile(frame, GOLD_KEYS[table]).select(
-            ((F.col("null_key_rows") == 0) & (F.col("repeated_key_rows") == 0)).alias("key_ok"))
+        if table in keys_guarded:
+            prof = frame.sparkSession.range(1).select(F.lit(True).alias("key_ok"))
+        else:
+            prof = key_profile(frame, GOLD_KEYS[table]).select(
+                ((F.col("null_key_rows") == 0) & (F.col("repeated_key_rows") == 0))
+                .alias("key_ok"))
         counted = frame.agg(F.count(F.lit(1)).alias("row_count"))
         source = expected.get(table)
         exp = (source.agg(F.count(F.lit(1)).alias("expected_rows")) if source is not None
@@ -250,9 +257,10 @@ def user_behavior_audit(users: DataFrame, fact_orders: DataFrame,
 
 
 def validation_guards(gold: Mapping[str, DataFrame],
-                      expected: Mapping[str, DataFrame | None]) -> DataFrame:
+                      expected: Mapping[str, DataFrame | None],
+                      keys_guarded: Sequence[str] = ()) -> DataFrame:
     """Reconciliations of a gold build as guard rows (guard, rows, passes)."""
-    recon = row_count_reconciliation(gold, expected).select(
+    recon = row_count_reconciliation(gold, expected, keys_guarded).select(
         F.concat(F.lit("reconcile_"), F.col("table_name")).alias("guard"),
         F.when(F.col("passes"), 0).otherwise(1).cast("bigint").alias("rows"))
     cross = cross_grain_totals(gold[FACT_ORDER_ITEMS], gold[FACT_ORDERS],

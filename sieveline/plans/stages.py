@@ -246,15 +246,27 @@ def gold_stage(spark: SparkSession, silver: Mapping[str, DataFrame], store: Laye
 
     Every builder guard and reconciliation is evaluated in one job before the
     first write; any failure raises ``GuardFailed`` and writes nothing.  The
-    item fact feeds three of the four tables and is persisted for the stage.
+    joined basket lines feed three of the four tables and most guards, and are
+    persisted for the stage (memory, spilling to disk; recomputed from lineage if
+    an executor is lost).
     Returns (table_name, row_count).
     """
     run_id = run_id or new_run_id()
     inputs = silver_inputs(silver)
-    gold, builder_guards = build_gold(inputs)
-    items = gold[FACT_ORDER_ITEMS].persist(StorageLevel.DISK_ONLY)
+    held: list[DataFrame] = []
+
+    def keep(frame: DataFrame) -> DataFrame:
+        held.append(frame.persist(StorageLevel.MEMORY_AND_DISK))
+        return held[-1]
+
+    gold, builder_guards = build_gold(inputs, persist=keep)
     try:
-        enforce(guards([builder_guards, validation_guards(gold, gold_expected(inputs))]))
+        # Keys of the dimension, item fact and order fact are already guarded by
+        # the builders; the reconciliation adds counts, totals and the user key.
+        enforce(guards([builder_guards,
+                        validation_guards(gold, gold_expected(inputs),
+                                          keys_guarded=(DIM_PRODUCT, FACT_ORDER_ITEMS,
+                                                        FACT_ORDERS))]))
         dests = {t: (destinations or {}).get(t) or store.path("gold", run_id, t)
                  for t in GOLD_TABLES}
         report, done, error = publish_layer(
@@ -264,7 +276,8 @@ def gold_stage(spark: SparkSession, silver: Mapping[str, DataFrame], store: Laye
             raise LayerWriteFailed([r.asDict() for r in report.collect()], error)
         store.record_run("gold", run_id, SUCCESS)
     finally:
-        items.unpersist()
+        for frame in held:
+            frame.unpersist()
     return spark.createDataFrame([(o.table, o.rows) for o in done],
                                  "table_name string, row_count bigint")
 

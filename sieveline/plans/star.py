@@ -71,31 +71,45 @@ def build_dim_product(products: DataFrame, aisles: DataFrame,
     return dim.select(*DIM_COLUMNS), guards
 
 
-def build_fact_order_items(prior: DataFrame, train: DataFrame,
-                           orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Every prior and train basket line with its order's context; item_count is 1.
+def attach_orders(prior: DataFrame, train: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every basket line of both sets, tagged with its set and left-joined to its order.
 
-    eval_set comes from the order and must equal the set the line arrived in.
-    One shuffle join on order_id; orders are never broadcast.
+    One shuffle join on order_id (orders are never broadcast); lines without an
+    order keep NULL order columns, so guards can count them in the same pass.
     """
     items = tagged_union({"prior": G.contract_projection(prior, ITEM_COLUMNS),
                           "train": G.contract_projection(train, ITEM_COLUMNS)}, "_item_set")
-    o, order_guards = prepare_orders(orders)
-    fact = items.join(o.withColumnRenamed("eval_set", "_order_set"), "order_id", "inner") \
-        .select(*[F.col("_order_set").alias("eval_set") if c == "eval_set" else F.col(c)
-                  for c in ORDER_COLUMNS],
-                "product_id", "add_to_cart_order", "reordered",
-                F.lit(1).cast("bigint").alias("item_count"))
+    o = G.contract_projection(orders, ORDER_COLUMNS).withColumnRenamed("eval_set", "_order_set")
+    return items.join(o.withColumn("_has_order", F.lit(True)), "order_id", "left")
+
+
+def build_fact_order_items(prior: DataFrame, train: DataFrame, orders: DataFrame,
+                           attached: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Every prior and train basket line with its order's context; item_count is 1.
+
+    eval_set comes from the order and must equal the set the line arrived in.
+    All row-level guards (missing or other-set order, reordered domain) are
+    counted in one pass over the joined lines, and the item key in one
+    aggregation of the same frame.  ``attached`` may pass a persisted
+    ``attach_orders`` result to share it with the caller.
+    """
+    _, order_guards = prepare_orders(orders)
+    joined = attached if attached is not None else attach_orders(prior, train, orders)
+    fact = joined.where(F.col("_has_order")).select(
+        *[F.col("_order_set").alias("eval_set") if c == "eval_set" else F.col(c)
+          for c in ORDER_COLUMNS],
+        "product_id", "add_to_cart_order", "reordered",
+        F.lit(1).cast("bigint").alias("item_count"))
     guards = G.guards([
         order_guards,
-        G.key_guard(items, ["order_id", "product_id"], "key_order_items_union"),
-        G.orphan_guard(items.where("_item_set = 'prior'"), ["order_id"],
-                       o.where("eval_set = 'prior'"), ["order_id"],
-                       "prior_items_without_prior_order"),
-        G.orphan_guard(items.where("_item_set = 'train'"), ["order_id"],
-                       o.where("eval_set = 'train'"), ["order_id"],
-                       "train_items_without_train_order"),
-        G.predicate_guards(items, {"items_reordered_allowed": "reordered IN (0, 1)"}),
+        G.key_guard(joined, ["order_id", "product_id"], "key_order_items_union"),
+        G.predicate_guards(joined, {
+            "prior_items_without_prior_order":
+                "NOT (_item_set = 'prior' AND coalesce(_order_set <> 'prior', true))",
+            "train_items_without_train_order":
+                "NOT (_item_set = 'train' AND coalesce(_order_set <> 'train', true))",
+            "items_reordered_allowed": "reordered IN (0, 1)",
+        }),
     ])
     return fact, guards
 
@@ -171,13 +185,26 @@ def build_user_behavior(fact_orders: DataFrame, fact_items: DataFrame) -> DataFr
     )
 
 
-def build_gold(silver: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
-    """All four gold tables from silver datasets, and every builder guard as one frame."""
+def build_gold(silver: dict[str, DataFrame], persist=None
+               ) -> tuple[dict[str, DataFrame], DataFrame]:
+    """All four gold tables from silver datasets, and every builder guard as one frame.
+
+    ``persist``, if given, is applied to the joined basket lines (which feed
+    the item fact, the order fact, the user aggregate and most guards), to the
+    order fact and to the user aggregate, so that guards, reconciliation and
+    writes share one computation of each.
+    """
+    persist = persist or (lambda frame: frame)
     dim, g1 = build_dim_product(silver["products"], silver["aisles"], silver["departments"])
+    attached = attach_orders(silver["order_products_prior"], silver["order_products_train"],
+                             silver["orders"])
+    attached = persist(attached)
     items, g2 = build_fact_order_items(silver["order_products_prior"],
-                                       silver["order_products_train"], silver["orders"])
+                                       silver["order_products_train"], silver["orders"],
+                                       attached)
     orders, g3 = build_fact_orders(silver["orders"], items, guard_inputs=False)
-    users = build_user_behavior(orders, items)
+    orders = persist(orders)
+    users = persist(build_user_behavior(orders, items))
     product_guard = G.orphan_guard(items, ["product_id"], dim, ["product_id"],
                                    "items_without_product")
     all_guards = G.guards([g1, g2, g3, product_guard])
