@@ -66,8 +66,9 @@ def build_dim_product(products: DataFrame, aisles: DataFrame,
         G.orphan_guard(p, ["department_id"], d, ["department_id"],
                        "products_without_department"),
     ])
-    # Aisles and departments are fixed-size lookup tables: broadcast them.
-    dim = p.join(F.broadcast(a), "aisle_id", "left").join(F.broadcast(d), "department_id", "left")
+    # Aisles and departments are small lookup tables: broadcast them behind the bound.
+    dim = p.join(bounded_broadcast(a, CATALOG_BROADCAST_ROWS), "aisle_id", "left") \
+        .join(bounded_broadcast(d, CATALOG_BROADCAST_ROWS), "department_id", "left")
     return dim.select(*DIM_COLUMNS), guards
 
 
