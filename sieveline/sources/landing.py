@@ -67,11 +67,23 @@ def _type_ok(value: Column, dtype) -> Column:
 
 
 def line_ok(line: Column, schema: StructType) -> Column:
-    """A data line splits into exactly the schema's fields, each parsing as its type."""
-    fields = field_values(line)
-    ok = line.rlike(LINE_PATTERN) & (F.size(fields) == len(schema.fields))
-    for i, f in enumerate(schema.fields):
-        ok = ok & _type_ok(unquote(F.get(fields, i)), f.dataType)
+    """A data line splits into exactly the schema's fields, each parsing as its type.
+
+    The field array and the unquoted values are each computed once per line:
+    a one-element array binds them to a lambda variable.
+    """
+    n = len(schema.fields)
+
+    def values_ok(values: Column) -> Column:
+        ok = F.size(values) == n
+        for i, f in enumerate(schema.fields):
+            ok = ok & _type_ok(F.get(values, i), f.dataType)
+        return ok
+
+    def fields_ok(fields: Column) -> Column:
+        return F.forall(F.array(F.transform(fields, unquote)), values_ok)
+
+    ok = line.rlike(LINE_PATTERN) & F.forall(F.array(field_values(line)), fields_ok)
     return F.coalesce(ok, F.lit(False))
 
 
@@ -91,8 +103,7 @@ def header_of(schema: StructType) -> str:
 def file_status(landing: DataFrame, schemas: Mapping[str, StructType],
                 dataset_col: str = "dataset", content_col: str = "content") -> DataFrame:
     """Adds ``status`` (LOADED or REJECTED) and ``rows_read`` (NULL when rejected) per file."""
-    content = F.col(content_col)
-    lines = lines_of(content)
+    lines = F.col("_lines")
 
     def whole_file(schema: StructType) -> Column:
         header_ok = F.get(lines, 0) == F.lit(header_of(schema))
@@ -101,17 +112,18 @@ def file_status(landing: DataFrame, schemas: Mapping[str, StructType],
         return (F.size(lines) > 0) & F.coalesce(header_ok, F.lit(False)) & all_ok
 
     loaded = F.coalesce(_per_dataset(F.col(dataset_col), schemas, whole_file), F.lit(False))
-    return landing.withColumns({
-        "status": F.when(loaded, F.lit(LOADED)).otherwise(F.lit(REJECTED)),
-        "rows_read": F.when(loaded, (F.size(lines) - 1).cast("bigint")),
-    })
+    return landing.withColumn("_lines", lines_of(F.col(content_col))) \
+        .withColumn("_loaded", loaded) \
+        .withColumns({
+            "status": F.when(F.col("_loaded"), F.lit(LOADED)).otherwise(F.lit(REJECTED)),
+            "rows_read": F.when(F.col("_loaded"), (F.size(lines) - 1).cast("bigint")),
+        }).drop("_lines", "_loaded")
 
 
 def file_ready(landing: DataFrame, schemas: Mapping[str, StructType],
                dataset_col: str = "dataset", content_col: str = "content") -> DataFrame:
     """Adds ``ready``: non-empty text, exact header, and a parseable first data line if any."""
-    content = F.col(content_col)
-    lines = lines_of(content)
+    lines = F.col("_lines")
 
     def first_line(schema: StructType) -> Column:
         header_ok = F.get(lines, 0) == F.lit(header_of(schema))
@@ -120,7 +132,8 @@ def file_ready(landing: DataFrame, schemas: Mapping[str, StructType],
             (first.isNull() | line_ok(first, schema))
 
     ready = F.coalesce(_per_dataset(F.col(dataset_col), schemas, first_line), F.lit(False))
-    return landing.withColumn("ready", ready)
+    return landing.withColumn("_lines", lines_of(F.col(content_col))) \
+        .withColumn("ready", ready).drop("_lines")
 
 
 def parse_rows(loaded: DataFrame, schema: StructType, content_col: str = "content",
