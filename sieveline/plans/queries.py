@@ -110,22 +110,22 @@ RULE_FAILURE_COUNTS_SQL = " UNION ALL ".join(
 
 # ---------------------------------------------------------------- dataset checks
 
-def _checks(spark: SparkSession, source_dir: str, selected) -> DataFrame:
+def _selected_checks(spark: SparkSession, source_dir: str, selected) -> DataFrame:
     return C.run_checks(_raw(spark, source_dir), tuple(selected)).select(*CHECK_COLUMNS)
 
 
 def referential_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _checks(spark, source_dir, [c for c in g.REFERENTIAL_CHECKS
+    return _selected_checks(spark, source_dir, [c for c in g.REFERENTIAL_CHECKS
                                        if c.parent_condition is None])
 
 
 def eval_set_match_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _checks(spark, source_dir, [c for c in g.REFERENTIAL_CHECKS
+    return _selected_checks(spark, source_dir, [c for c in g.REFERENTIAL_CHECKS
                                        if c.parent_condition is not None])
 
 
 def uniqueness_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _checks(spark, source_dir, g.UNIQUENESS_CHECKS)
+    return _selected_checks(spark, source_dir, g.UNIQUENESS_CHECKS)
 
 
 def dataset_check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
