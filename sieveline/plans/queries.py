@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieveline.operators import checks as C
-from sieveline.operators.gate import publication_gate
 from sieveline.operators.guards import GuardFailed, guard_row, key_profile
 from sieveline.operators.rules import (ERROR, WARNING, Rule, annotate, quality_summary,
                                        rule_failure_counts, split_valid_invalid, union_all)
