@@ -204,6 +204,27 @@ def hourly_reorder_rate(fact_items: DataFrame) -> DataFrame:
                       safe_divide("reordered_items", "items").alias("reorder_rate"))
 
 
+def reorder_rate_by_cart_position(fact_items: DataFrame) -> DataFrame:
+    """Items, reordered items and reorder rate per add_to_cart_order position.
+
+    Shows whether products put in the basket first are the habitual ones.
+    """
+    agg = fact_items.groupBy("add_to_cart_order").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum(F.col("reordered").cast("bigint")).alias("reordered_items"))
+    return agg.select("add_to_cart_order", "items", "reordered_items",
+                      safe_divide("reordered_items", "items").alias("reorder_rate"))
+
+
+def order_gap_distribution(fact_orders: DataFrame) -> DataFrame:
+    """Orders per eval_set and whole-day gap to the user's previous order.
+
+    First orders have no gap and form their own NULL row rather than a gap of 0.
+    """
+    return fact_orders.groupBy("eval_set", "days_since_prior_order").agg(
+        F.count(F.lit(1)).alias("orders"))
+
+
 # Sketch precision: relative standard deviation of the HyperLogLog++ estimates.
 BUYERS_RSD = 0.02
 HEADLINE_RSD = 0.01
