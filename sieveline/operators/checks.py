@@ -104,24 +104,38 @@ def check_result(metrics: DataFrame, dataset: str, name: str, check_type: str, s
     )
 
 
-def orphan_count(child: DataFrame, keys: Sequence[str], parent: DataFrame,
-                 parent_keys: Sequence[str]) -> DataFrame:
-    """One row (failed_rows, total_rows): child rows whose key is NULL or matches no parent.
+def orphan_key_rows(child: DataFrame, keys: Sequence[str], parent: DataFrame,
+                    parent_keys: Sequence[str]) -> DataFrame:
+    """Per distinct child key: ``_rows`` and ``_failed`` (rows whose key is NULL or has no parent).
 
     Both sides are aggregated to distinct keys before the join, so the join
     sees one row per key and the child's hot keys are combined map-side.
     """
     keys, parent_keys = tuple(keys), tuple(parent_keys)
-    key_cols = [F.col(k) for k in keys]
-    child_keys = child.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_rows"))
+    child_keys = child.groupBy(*[F.col(k) for k in keys]).agg(F.count(F.lit(1)).alias("_rows"))
     present = parent.select(*[F.col(p).alias(k) for p, k in zip(parent_keys, keys)])
     present = present.where(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)).distinct() \
         .withColumn("_found", F.lit(True))
     joined = child_keys.join(present, list(keys), "left")
-    return joined.agg(
-        F.sum(F.when(F.col("_found").isNull(), F.col("_rows")).otherwise(0)).alias("failed_rows"),
-        F.sum("_rows").alias("total_rows"),
-    )
+    return joined.select(
+        "_rows", F.when(F.col("_found").isNull(), F.col("_rows")).otherwise(0).alias("_failed"))
+
+
+def repeated_key_groups(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key group: ``_rows`` and ``_failed`` (all its rows when the group has two or more)."""
+    grouped = frame.groupBy(*[F.col(k) for k in keys]).agg(F.count(F.lit(1)).alias("_rows"))
+    return grouped.select(
+        "_rows", F.when(F.col("_rows") > 1, F.col("_rows")).otherwise(0).alias("_failed"))
+
+
+def _totals(per_key: DataFrame) -> DataFrame:
+    return per_key.agg(F.sum("_failed").alias("failed_rows"), F.sum("_rows").alias("total_rows"))
+
+
+def orphan_count(child: DataFrame, keys: Sequence[str], parent: DataFrame,
+                 parent_keys: Sequence[str]) -> DataFrame:
+    """One row (failed_rows, total_rows): child rows whose key is NULL or matches no parent."""
+    return _totals(orphan_key_rows(child, keys, parent, parent_keys))
 
 
 def referential_check(child: DataFrame, parent: DataFrame, check: ReferentialCheck,
@@ -138,11 +152,7 @@ def referential_check(child: DataFrame, parent: DataFrame, check: ReferentialChe
 
 def repeated_key_rows(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row (failed_rows, total_rows): all rows in key groups of two or more rows."""
-    grouped = frame.groupBy(*[F.col(k) for k in keys]).agg(F.count(F.lit(1)).alias("_rows"))
-    return grouped.agg(
-        F.sum(F.when(F.col("_rows") > 1, F.col("_rows")).otherwise(0)).alias("failed_rows"),
-        F.sum("_rows").alias("total_rows"),
-    )
+    return _totals(repeated_key_groups(frame, keys))
 
 
 def uniqueness_check(frame: DataFrame, check: UniquenessCheck,
@@ -169,12 +179,39 @@ def run_checks(datasets: Mapping[str, DataFrame],
     missing = sorted(needed - set(datasets))
     if missing:
         raise CheckConfigError(f"datasets missing for checks: {missing}")
-    results = []
+    # Every check contributes per-key partial counts tagged with its ordinal; one
+    # aggregation then totals all checks, instead of one global aggregate each.
+    parts = []
     for ordinal, check in enumerate(checks, start=1):
+        child = datasets[check.dataset]
         if isinstance(check, ReferentialCheck):
-            row = referential_check(datasets[check.dataset], datasets[check.parent], check,
-                                    instant)
+            _require_columns(child, check.keys, check.name)
+            parent = datasets[check.parent]
+            _require_columns(parent, check.parent_keys, check.name)
+            if check.parent_condition:
+                parent = parent.where(check.parent_condition)
+            per_key = orphan_key_rows(child, check.keys, parent, check.parent_keys)
         else:
-            row = uniqueness_check(datasets[check.dataset], check, instant)
-        results.append(row.select(F.lit(ordinal).alias("ordinal"), *RESULT_COLUMNS))
-    return union_all(results)
+            _require_columns(child, check.keys, check.name)
+            per_key = repeated_key_groups(child, check.keys)
+        parts.append(per_key.select(F.lit(ordinal).alias("ordinal"), "_rows", "_failed"))
+    totals = union_all(parts).groupBy("ordinal").agg(
+        F.sum("_failed").alias("failed_rows"), F.sum("_rows").alias("total_rows"))
+    spark = parts[0].sparkSession
+    declared = spark.createDataFrame(
+        [(i, c.dataset, c.name,
+          REFERENTIAL_INTEGRITY if isinstance(c, ReferentialCheck) else UNIQUENESS, c.severity)
+         for i, c in enumerate(checks, start=1)],
+        "ordinal int, dataset string, check_name string, check_type string, severity string")
+    # One row per declared check (bounded by the number of checks): broadcast it.
+    j = totals.join(F.broadcast(declared), "ordinal", "right")
+    failed = F.coalesce(F.col("failed_rows"), F.lit(0)).cast("bigint")
+    total = F.coalesce(F.col("total_rows"), F.lit(0)).cast("bigint")
+    return j.select(
+        "ordinal", "dataset", "check_name", "check_type",
+        F.when(failed == 0, "PASS").otherwise("FAIL").alias("status"),
+        failed.alias("failed_rows"), total.alias("total_rows"),
+        zero_safe_rate(failed, total).alias("failure_rate"),
+        "severity",
+        F.lit(instant).cast("timestamp").alias("checked_at"),
+    )
