@@ -140,3 +140,34 @@ def test_sinks_refuse_bad_input_and_skip_empty(spark, scratch):
                        f"{scratch}/s")
     assert ok["written"] and ok["row_count"] == 1
     assert SourceUnavailable({"x": "y"}).failures == {"x": "y"}
+
+
+def test_audits_after_a_clean_run(spark, scratch, tmp_path):
+    from sieveline.plans import audits
+    from sieveline.plans.stages import gold_expected, silver_inputs, silver_stage
+    from sieveline.plans.star import build_gold
+    from sieveline.sources.landing import stamp
+
+    raw = write_raw(str(tmp_path / "raw"))
+    store = LayerStore(spark, scratch)
+    full_run(spark, raw, store)
+    sources = {d: strict_csv_scan(spark, p, s) for d, (p, s) in csv_sources(raw).items()}
+    built, _ = build_gold(silver_inputs({d: store.read("silver", d) for d in g.DATASETS}))
+    keep = {"gold_dim_product": built["gold_dim_product"],
+            "gold_fact_order_items": built["gold_fact_order_items"],
+            "gold_fact_orders": built["gold_fact_orders"], "gold_user_behavior": None}
+    report = audits.publication_report(store, sources, keep, g.DATASETS, f"{scratch}/audit")
+    rows = report.collect()
+    assert len(rows) == 16 and len({r["run_id"] for r in rows}) == 1
+    assert all(r["lost_rows"] in (0, None) and r["multiplied_rows"] in (0, None) for r in rows)
+    assert spark.read.parquet(f"{scratch}/audit").count() == 16
+
+    back = audits.readback_verify(spark, built, f"{scratch}/readback",
+                                  lambda t: t["gold_fact_orders"].count())
+    assert all(all(tuple(r)[1:]) for r in back.collect())
+
+    bronze = {d: stamp(f, F.lit(d), "b1") for d, f in sources.items()}
+    res = silver_stage(spark, bronze, store)
+    audit = audits.silver_publication_audit(spark, bronze, res, store).collect()
+    assert len(audit) == 6 and all(r["passes"] for r in audit)
+    assert gold_expected(silver_inputs(bronze))["gold_fact_orders"].count() == 3
