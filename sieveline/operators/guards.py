@@ -101,6 +101,12 @@ def failed_guards(guard_frame: DataFrame) -> dict[str, int]:
     return {r["guard"]: int(r["rows"]) for r in guard_frame.collect() if not r["passes"]}
 
 
+def assert_no_rows(violations: DataFrame, message: str) -> None:
+    """Raise when a lazy violation set has any row; stops at the first row found."""
+    if not violations.isEmpty():
+        raise GuardFailed({message: 1})
+
+
 def enforce(guard_frame: DataFrame) -> None:
     """Raise GuardFailed naming every failed guard."""
     failed = failed_guards(guard_frame)

@@ -42,17 +42,25 @@ def headline_metrics(fact_orders: DataFrame, fact_items: DataFrame, dim: DataFra
         safe_divide("items", "_eligible_orders").alias("avg_items_per_eligible_order"))
 
 
+def weighted_rate_rollup(frame: DataFrame, grain: Sequence[str], numerator: str,
+                         denominator: str, rate: str, count_as: str | None = None) -> DataFrame:
+    """Roll a rate up to a coarser grain as a ratio of sums, never a mean of rates."""
+    aggs = [F.sum(numerator).alias(numerator), F.sum(denominator).alias(denominator)]
+    if count_as:
+        aggs.insert(0, F.count(F.lit(1)).alias(count_as))
+    out = frame.groupBy(*grain).agg(*aggs)
+    return out.withColumn(rate, safe_divide(numerator, denominator))
+
+
 def eval_set_reorder_rollup(users: DataFrame, fact_items: DataFrame) -> DataFrame:
     """Per set with items: users, item totals, ratio-of-sums reorder rate, recounted distinct products."""
-    u = users.where(F.col("eval_set").isin("prior", "train")).groupBy("eval_set").agg(
-        F.count(F.lit(1)).alias("users"),
-        F.sum("total_items").alias("total_items"),
-        F.sum("reordered_items").alias("reordered_items"))
+    u = weighted_rate_rollup(users.where(F.col("eval_set").isin("prior", "train")),
+                             ["eval_set"], "reordered_items", "total_items", "reorder_rate",
+                             count_as="users")
     d = fact_items.groupBy("eval_set").agg(F.count_distinct("product_id")
                                            .alias("distinct_products"))
     return u.join(d, "eval_set", "left").select(
-        "eval_set", "users", "total_items", "reordered_items",
-        safe_divide("reordered_items", "total_items").alias("reorder_rate"),
+        "eval_set", "users", "total_items", "reordered_items", "reorder_rate",
         "distinct_products")
 
 

@@ -29,7 +29,7 @@ from sieveline.plans.star import (DIM_PRODUCT, FACT_ORDER_ITEMS, FACT_ORDERS, GO
 from sieveline.sources.csv_files import SourceUnavailable, preflight, strict_csv_scan
 from sieveline.sources.landing import stamp
 from sieveline.sources.store import (FAILED, SUCCESS, LayerStore, WriteOutcome, new_run_id,
-                                     publish_layer, write_table)
+                                     publish_layer, read_layer, write_table)
 
 BRONZE_COLUMNS = ("_ingested_at", "_source_file", "_batch_id")
 QUARANTINE_COLUMNS = ("_quarantined_at", "_quarantine_dataset", "_quarantine_batch_id")
@@ -71,6 +71,17 @@ def _guard_columns(frame: DataFrame, required: tuple[str, ...], added: tuple[str
 
 # ---------------------------------------------------------------- bronze
 
+def ingest_dataset(spark: SparkSession, dataset: str, path: str, schema: StructType,
+                   store: LayerStore, batch_id: str, ingested_at: _dt.datetime,
+                   null_value: str = "", writer: Writer | None = None) -> WriteOutcome:
+    """One strict scan, lineage stamp and write of a dataset into the bronze run ``batch_id``."""
+    frame = stamp(strict_csv_scan(spark, path, schema, null_value), F.lit(path), batch_id,
+                  ingested_at)
+    if writer is not None:
+        return writer(frame, "bronze", dataset)
+    return store.write(frame, "bronze", batch_id, dataset)
+
+
 def bronze_stage(spark: SparkSession, sources: Mapping[str, tuple[str, StructType]],
                  store: LayerStore, batch_id: str | None = None, null_value: str = "",
                  writer: Writer | None = None) -> DataFrame:
@@ -84,15 +95,13 @@ def bronze_stage(spark: SparkSession, sources: Mapping[str, tuple[str, StructTyp
     if problems:
         raise SourceUnavailable(problems)
     instant = _dt.datetime.now(_dt.timezone.utc)
-    write = writer or (lambda frame, layer, table: store.write(frame, layer, batch_id, table))
     rows = []
     try:
         for dataset, (path, schema) in sources.items():
-            frame = stamp(strict_csv_scan(spark, path, schema, null_value), F.lit(path),
-                          batch_id, instant)
-            outcome = write(frame, "bronze", dataset)
+            outcome = ingest_dataset(spark, dataset, path, schema, store, batch_id, instant,
+                                     null_value, writer)
             rows.append((dataset, outcome.rows, batch_id))
-    except Exception:
+    except BaseException:
         store.record_run("bronze", batch_id, FAILED)
         raise
     store.record_run("bronze", batch_id, SUCCESS)
@@ -314,7 +323,7 @@ def full_run(spark: SparkSession, raw_dir: str, store: LayerStore, stage: str =
                                    null_value)
                 status[s] = ("SUCCESS", out.count())
             elif s == "silver":
-                bronze = {d: store.read("bronze", d) for d in g.DATASETS}
+                bronze = read_layer(store, "bronze", g.DATASETS)
                 res = silver_stage(spark, bronze, store, run_id, max_error_rate)
                 details["silver"] = {"decisions": res.decisions, "quarantine": res.quarantine}
                 if not res.published:
@@ -323,7 +332,7 @@ def full_run(spark: SparkSession, raw_dir: str, store: LayerStore, stage: str =
                 else:
                     status[s] = ("SUCCESS", len(res.publications))
             else:
-                silver = {d: store.read("silver", d) for d in g.DATASETS}
+                silver = read_layer(store, "silver", g.DATASETS)
                 out = gold_stage(spark, silver, store, run_id)
                 status[s] = ("SUCCESS", out.count())
         except LayerWriteFailed as exc:

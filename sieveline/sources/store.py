@@ -12,7 +12,6 @@ one.  The format is a parameter; Parquet is the default.
 from __future__ import annotations
 
 import datetime as _dt
-import os
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -108,6 +107,18 @@ class LayerStore:
         return top[0]["run_id"] if top else None
 
 
+def read_layer(store: LayerStore, layer: str, tables: Sequence[str],
+               run_id: str | None = None) -> dict[str, DataFrame]:
+    """All tables of one run of a layer (the latest successful run unless pinned).
+
+    The run is resolved once, so every table comes from the same run.
+    """
+    run = run_id or store.latest_run(layer)
+    if run is None:
+        raise FileNotFoundError(f"no successful run in layer {layer!r}")
+    return {t: store.read(layer, t, run) for t in tables}
+
+
 def write_table(frame: DataFrame, dest: str, table: str, fmt: str = "parquet") -> WriteOutcome:
     """Write a new table directory (never over an existing one), counting rows as it writes."""
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
@@ -160,13 +171,3 @@ def publish_layer(spark: SparkSession,
         [(p, t, s, recovery) for p, t, s in states],
         "position int, table_name string, state string, recovery_required boolean")
     return report, done, error
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for plain-Python file access on local folders."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def ensure_local_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path
