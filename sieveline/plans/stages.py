@@ -132,10 +132,12 @@ def quarantine_write(invalid: DataFrame, dataset: str, attempt_id: str, dest: st
 
 
 def gated_publish(valid: DataFrame, dataset: str, decision: Mapping, dest: str,
-                  published_at: _dt.datetime | None = None) -> dict:
+                  published_at: _dt.datetime | None = None,
+                  known_rows: int | None = None) -> dict:
     """Replace a silver table only for an APPROVED decision of the same dataset and non-empty rows.
 
     A refusal reads and writes nothing; the previous table stays as it was.
+    ``known_rows`` skips the emptiness probe when the caller already counted them.
     """
     if decision["dataset"] != dataset:
         raise ValueError(f"decision of {decision['dataset']!r} given for {dataset!r}")
@@ -144,7 +146,8 @@ def gated_publish(valid: DataFrame, dataset: str, decision: Mapping, dest: str,
     base = {"dataset": dataset, "status": decision["status"], "reason": decision["reason"]}
     if decision["status"] != APPROVED:
         return {**base, "row_count": 0, "written": False}
-    if valid.isEmpty():
+    empty = (known_rows == 0) if known_rows is not None else valid.isEmpty()
+    if empty:
         return {**base, "row_count": 0, "written": False}
     frame = valid.withColumns({
         "_published_at": F.lit(published_at or _dt.datetime.now(_dt.timezone.utc))
@@ -224,7 +227,8 @@ def silver_stage(spark: SparkSession, bronze: Mapping[str, DataFrame], store: La
                                      "reason": d["reason"], "row_count": out.rows,
                                      "written": True})
             else:
-                publications.append(gated_publish(valid, d["dataset"], d, dest, published_at))
+                publications.append(gated_publish(valid, d["dataset"], d, dest, published_at,
+                                                  known_rows=d["valid_rows"]))
     except Exception:
         store.record_run("silver", attempt_id, FAILED, "publication stopped")
         raise
