@@ -53,9 +53,14 @@ def quarantine_stream(lines: DataFrame, dataset: str, rules: tuple[Rule, ...],
     to_valid = batch_writer(valid_sink)
 
     def route(frame: DataFrame, batch_id: int) -> None:
-        valid, invalid = split_valid_invalid(frame)
-        to_quarantine(invalid, batch_id)
-        to_valid(valid, batch_id)
+        # Both sinks read the same micro-batch: keep it for the two writes.
+        frame = frame.persist()
+        try:
+            valid, invalid = split_valid_invalid(frame)
+            to_quarantine(invalid, batch_id)
+            to_valid(valid, batch_id)
+        finally:
+            frame.unpersist()
 
     writer = annotated.writeStream.outputMode("append").option("checkpointLocation", checkpoint) \
         .foreachBatch(route).trigger(**(trigger or {"availableNow": True}))
