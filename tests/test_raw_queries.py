@@ -3,6 +3,7 @@
 import math
 
 import duckdb
+from pyspark.sql import functions as F
 import pytest
 
 from sieveline.plans import queries as Q
@@ -151,3 +152,23 @@ def test_landing_monitor_sums_scan(spark, folder):
     assert tot[0] == scan.where("status = 'LOADED'").count()
     assert tot[1] == scan.where("status = 'REJECTED'").count()
     assert tot[2] == scan.groupBy().sum("rows_read").first()[0]
+
+
+def test_landing_ingest_counts_and_types(spark, folder):
+    scan = Q.landing_file_scan(spark, folder).where("status = 'LOADED'")
+    expected = {r["dataset"]: r["n"] for r in scan.groupBy("dataset")
+                .agg(F.sum("rows_read").alias("n")).collect()}
+    products = Q.landing_ingest_products(spark, folder)
+    assert products.count() == (expected.get("products") or 0)
+    assert [f.dataType.simpleString() for f in products.schema.fields] == \
+        ["int", "string", "int", "int", "timestamp", "string", "string"]
+    assert products.select(F.countDistinct("_batch_id")).first()[0] <= 1
+    baskets = Q.landing_ingest_baskets(spark, folder)
+    got = {r["dataset"]: r["n"] for r in baskets.groupBy("dataset").count()
+           .withColumnRenamed("count", "n").collect()}
+    want = {d: n for d, n in expected.items()
+            if d in ("order_products_prior", "order_products_train") and n}
+    assert got == want
+    ready = Q.source_preflight(spark, folder).collect()
+    loaded_ids = {r["file_id"] for r in scan.collect()}
+    assert all(r["ready"] for r in ready if r["file_id"] in loaded_ids)
