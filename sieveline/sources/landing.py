@@ -30,7 +30,10 @@ _QUOTED = '"(?:[^"]++|"")*+"'
 _BARE = '[^,"]*+'
 FIELD_PATTERN = f"(?:{_QUOTED}|{_BARE})"
 LINE_PATTERN = f"^{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+$"
-FIELDS_PATTERN = f"(?:^|,)({FIELD_PATTERN})"
+# Applied to the line with a comma put in front, so every field match starts
+# with its own comma and is never empty (an empty match at the start of the
+# line would make the matcher step over the following comma).
+FIELDS_PATTERN = f",({FIELD_PATTERN})"
 INT_PATTERN = "^-?[0-9]+$"
 DOUBLE_PATTERN = r"^-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
 
@@ -45,7 +48,7 @@ def lines_of(content: Column) -> Column:
 
 def field_values(line: Column) -> Column:
     """Raw field texts of one line (quotes still on)."""
-    return F.regexp_extract_all(line, F.lit(FIELDS_PATTERN), F.lit(1))
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELDS_PATTERN), F.lit(1))
 
 
 def unquote(field: Column) -> Column:

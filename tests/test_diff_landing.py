@@ -43,6 +43,10 @@ CASES = [
     ("orders", "order_id,user_id,eval_set,order_number,order_dow,order_hour_of_day,"
                "days_since_prior_order\n1,2,prior,1,0,8,x\n", "REJECTED", None),
     ("aisles", "aisle_id,aisle\n1,a\n2,b\nbad\n", "REJECTED", None),
+    ("aisles", "aisle_id,aisle\n,a\n,\n\"\",b\n", "LOADED", 3),
+    ("orders", "order_id,user_id,eval_set,order_number,order_dow,order_hour_of_day,"
+               "days_since_prior_order\n,,,,,,\n", "LOADED", 1),
+    ("aisles", "aisle_id,aisle\n,,\n", "REJECTED", None),
 ]
 
 
@@ -54,13 +58,16 @@ def test_file_status_cases(spark):
         assert got[i] == (status, rows), CASES[i]
     ready = {r["file_id"]: r["ready"] for r in file_ready(files, g.CSV_SCHEMAS).collect()}
     assert ready[13] is True  # only the first data line is examined
+    assert ready[14] is True and ready[16] is False
     assert ready[3] is False and ready[1] is True
 
 
 def test_parse_rows_unquotes(spark):
-    files = _files(spark, [("aisles", "aisle_id,aisle\n-3,\"say \"\"hi\"\"\"\n4,\"\"\n5, sp \n")])
+    files = _files(spark, [("aisles",
+                            "aisle_id,aisle\n-3,\"say \"\"hi\"\"\"\n4,\"\"\n5, sp \n,x\n\"6\",\n")])
     rows = parse_rows(file_status(files, g.CSV_SCHEMAS), g.CSV_SCHEMAS["aisles"]).collect()
-    assert [tuple(r) for r in rows] == [(-3, 'say "hi"'), (4, None), (5, " sp ")]
+    assert [tuple(r) for r in rows] == [(-3, 'say "hi"'), (4, None), (5, " sp "), (None, "x"),
+                                        (6, None)]
 
 
 def _brute(content, schema):
