@@ -1,4 +1,5 @@
 import csv
+import random
 import re
 from collections import Counter
 
@@ -111,3 +112,59 @@ def test_file_status_matches_brute_force_on_odd_tables(spark, data_dir):
     sums = {r["dataset"]: r["n"] for r in loaded.groupBy("dataset")
             .agg(F.sum("rows_read").alias("n")).collect()}
     assert dict(per) == {k: v for k, v in sums.items() if v}
+
+
+def _random_field(rnd, kind):
+    pick = rnd.random()
+    if pick < 0.1:
+        return ""
+    if pick < 0.15:
+        return '""'
+    if kind == "int":
+        return rnd.choice(["0", "-7", "12", "2147483647", "2147483648", "1e3", "+4", " 5",
+                           '"42"', "x"])
+    if kind == "double":
+        return rnd.choice(["0.0", "3.5", "-1", ".5", "7.", "1e2", "NaN", "abc", '"2.0"'])
+    text = rnd.choice(["plain", "with space ", "a,b", 'say "hi"', "back\\slash", "", "é 漢"])
+    if "," in text or '"' in text or rnd.random() < 0.3:
+        return '"' + text.replace('"', '""') + '"'
+    return text
+
+
+def test_random_files_match_plain_python(spark):
+    # Made-up files mixing valid and malformed lines, to compare with a plain-Python reading.
+    rnd = random.Random(7)
+    contents = []
+    for _ in range(150):
+        dataset = rnd.choice(["aisles", "orders", "products"])
+        schema = g.CSV_SCHEMAS[dataset]
+        kinds = [f.dataType.simpleString() for f in schema.fields]
+        lines = [",".join(f.name for f in schema.fields)]
+        for _ in range(rnd.randint(0, 4)):
+            fields = [_random_field(rnd, k) for k in kinds]
+            if rnd.random() < 0.1:
+                fields = fields[:-1]
+            if rnd.random() < 0.05:
+                fields.append("extra")
+            lines.append(",".join(fields))
+        text = "\n".join(lines) + ("\n" if rnd.random() < 0.5 else "")
+        contents.append((dataset, text))
+    files = _files(spark, contents)
+    got = {r["file_id"]: (r["status"], r["rows_read"])
+           for r in file_status(files, g.CSV_SCHEMAS).collect()}
+    want = {i: _brute(c, g.CSV_SCHEMAS[d]) for i, (d, c) in enumerate(contents)}
+    assert got == want
+    loaded = file_status(files, g.CSV_SCHEMAS).where("status = 'LOADED'")
+    for name, schema in g.CSV_SCHEMAS.items():
+        parsed = parse_rows(loaded.where(F.col("dataset") == name), schema, keep=("file_id",))
+        for r in parsed.collect():
+            assert r["file_id"] in got
+    aisles = [(i, c) for i, (d, c) in enumerate(contents)
+              if d == "aisles" and want[i][0] == "LOADED"]
+    expected = []
+    for i, c in aisles:
+        for ln in [x for x in c.split("\n")[1:] if x != "" or not c.endswith("\n")][:want[i][1]]:
+            v = next(csv.reader([ln]))
+            expected.append((None if v[0] == "" else int(v[0]), None if v[1] == "" else v[1]))
+    rows = parse_rows(loaded.where(F.col("dataset") == "aisles"), g.CSV_SCHEMAS["aisles"])
+    assert sorted(map(tuple, rows.collect()), key=repr) == sorted(expected, key=repr)
