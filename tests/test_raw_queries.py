@@ -172,3 +172,25 @@ def test_landing_ingest_counts_and_types(spark, folder):
     ready = Q.source_preflight(spark, folder).collect()
     loaded_ids = {r["file_id"] for r in scan.collect()}
     assert all(r["ready"] for r in ready if r["file_id"] in loaded_ids)
+
+
+def _summary_sql():
+    from sieveline.plans import grocery as g
+
+    parts = []
+    for d in g.DATASETS:
+        ok = " AND ".join(f"coalesce(({r.predicate.replace('`', '')}), false)"
+                          for r in g.RULES[d]).replace("trim(BOTH ' ' FROM ", "trim(' ' FROM ")
+        parts.append(f"SELECT '{d}', count(*), count(*) FILTER (WHERE {ok}), "
+                     f"count(*) FILTER (WHERE NOT ({ok})), 0 FROM {g.RAW_TABLES[d]}")
+    return " UNION ALL ".join(parts)
+
+
+def test_quality_summary_matches_duckdb(spark, folder):
+    got = [(r["dataset"], r["total_rows"], r["valid_rows"], r["invalid_rows"], r["warning_rows"])
+           for r in Q.quality_summaries(spark, folder).collect()]
+    exp = [tuple(int(v) if not isinstance(v, str) else v for v in r)
+           for r in duck(folder).execute(_summary_sql()).fetchall()]
+    assert norm(got) == norm(exp)
+    rates = {r["dataset"]: r["error_rate"] for r in Q.quality_summaries(spark, folder).collect()}
+    assert all(rates[d] == pytest.approx(i / t) for d, t, _, i, _ in got)
