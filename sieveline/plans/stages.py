@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from sieveline.operators.checks import run_checks
 from sieveline.operators.gate import APPROVED, DEFAULT_MAX_ERROR_RATE, publication_gate
-from sieveline.operators.guards import enforce, guards
+from sieveline.operators.guards import GuardFailed, enforce, guards
 from sieveline.operators.rules import (ANNOTATION_COLUMNS, annotate, quality_summary,
                                        split_valid_invalid, union_all)
 from sieveline.plans import grocery as g
@@ -276,10 +276,14 @@ def gold_stage(spark: SparkSession, silver: Mapping[str, DataFrame], store: Laye
     try:
         # Keys of the dimension, item fact and order fact are already guarded by
         # the builders; the reconciliation adds counts, totals and the user key.
-        enforce(guards([builder_guards,
-                        validation_guards(gold, gold_expected(inputs),
-                                          keys_guarded=(DIM_PRODUCT, FACT_ORDER_ITEMS,
-                                                        FACT_ORDERS))]))
+        try:
+            enforce(guards([builder_guards,
+                            validation_guards(gold, gold_expected(inputs),
+                                              keys_guarded=(DIM_PRODUCT, FACT_ORDER_ITEMS,
+                                                            FACT_ORDERS))]))
+        except GuardFailed as exc:
+            store.record_run("gold", run_id, FAILED, str(exc)[:1000])
+            raise
         dests = {t: (destinations or {}).get(t) or store.path("gold", run_id, t)
                  for t in GOLD_TABLES}
         report, done, error = publish_layer(
