@@ -1,9 +1,10 @@
 """Guards: lazy violation counts that a stage enforces with one action before it writes.
 
 A guard is a named count of offending rows.  Builders return their guards as
-a small DataFrame (one row per guard); ``enforce`` evaluates all of them in a
-single job and raises with every failed guard named.  Only the guard rows,
-never data rows, reach the driver.
+a frame of partial counts (guard, rows): per key for key and orphan guards,
+one row for predicate guards.  ``enforce`` totals all of them in a single
+aggregation of a single job and raises with every failed guard named.  Only
+the totals, one row per guard, reach the driver.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sieveline.operators.checks import orphan_count
+from sieveline.operators.checks import orphan_key_rows
 from sieveline.operators.rules import union_all
 
 GUARD_COLUMNS = ("guard", "rows", "passes")
@@ -80,25 +81,38 @@ def key_profile(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def key_guard(frame: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Guard refusing any NULL key part and any repeated key (counts offending rows)."""
-    prof = key_profile(frame, keys)
-    return guard_row(name, prof.select((F.col("null_key_rows") + F.col("repeated_key_rows"))
-                                       .alias("rows")))
+    """Partial counts refusing any NULL key part and any repeated key (offending rows per key)."""
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    grouped = frame.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    offending = F.when(any_null | (F.col("_rows") > 1), F.col("_rows")).otherwise(0)
+    return grouped.select(F.lit(name).alias("guard"), offending.cast("bigint").alias("rows"))
 
 
 def orphan_guard(child: DataFrame, keys: Sequence[str], parent: DataFrame,
                  parent_keys: Sequence[str], name: str) -> DataFrame:
-    """Guard counting child rows whose key is NULL or absent from the parent."""
-    return guard_row(name, orphan_count(child, keys, parent, parent_keys), "failed_rows")
+    """Partial counts of child rows whose key is NULL or absent from the parent, per key."""
+    return orphan_key_rows(child, keys, parent, parent_keys).select(
+        F.lit(name).alias("guard"), F.col("_failed").cast("bigint").alias("rows"))
 
 
 def guards(frames: Sequence[DataFrame]) -> DataFrame:
-    return union_all(frames)
+    """Partial guard counts of several sources as one frame (guard, rows)."""
+    return union_all([f.select("guard", F.col("rows").cast("bigint").alias("rows"))
+                      for f in frames])
+
+
+def totals(guard_frame: DataFrame) -> DataFrame:
+    """One row per guard that saw any input: (guard, rows, passes)."""
+    return guard_frame.groupBy("guard").agg(F.sum("rows").alias("rows")) \
+        .withColumn("passes", F.col("rows") == 0)
 
 
 def failed_guards(guard_frame: DataFrame) -> dict[str, int]:
     """Evaluate all guards in one action; return the failed ones (bounded: one row per guard)."""
-    return {r["guard"]: int(r["rows"]) for r in guard_frame.collect() if not r["passes"]}
+    return {r["guard"]: int(r["rows"]) for r in totals(guard_frame).collect()
+            if not r["passes"]}
 
 
 def assert_no_rows(violations: DataFrame, message: str) -> None:
