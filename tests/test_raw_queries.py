@@ -194,3 +194,50 @@ def test_quality_summary_matches_duckdb(spark, folder):
     assert norm(got) == norm(exp)
     rates = {r["dataset"]: r["error_rate"] for r in Q.quality_summaries(spark, folder).collect()}
     assert all(rates[d] == pytest.approx(i / t) for d, t, _, i, _ in got)
+
+
+CUSTOM_SQL = """
+SELECT o.*, list_filter([
+  CASE WHEN NOT coalesce(order_hour_of_day BETWEEN 0 AND 23, false) THEN 'order_hour_range' END,
+  CASE WHEN NOT coalesce(days_since_prior_order IS NULL OR days_since_prior_order <= 30, false)
+       THEN 'gap_within_month' END], lambda x: x IS NOT NULL) AS f,
+  CASE WHEN NOT coalesce(order_hour_of_day BETWEEN 0 AND 23, false) THEN 1 ELSE 0 END AS e,
+  CASE WHEN NOT coalesce(days_since_prior_order IS NULL OR days_since_prior_order <= 30, false)
+       THEN 1 ELSE 0 END AS w
+FROM shop_orders o
+"""
+
+
+def test_custom_rules_match_duckdb(spark, folder):
+    got = [tuple(r)[:-1] for r in Q.custom_rule_annotate(spark, folder).collect()]
+    exp = [tuple(r) for r in duck(folder).execute(CUSTOM_SQL).fetchall()]
+    assert norm(got) == norm(exp)
+
+
+def test_split_queries_match_duckdb(spark, folder):
+    invalid = [tuple(r)[:-1] for r in Q.invalid_orders(spark, folder).collect()]
+    exp = [tuple(r[:-1]) + (r[-1], len(r[-1]), 0) for r in
+           duck(folder).execute(ANNOTATE_ORDERS_SQL).fetchall() if len(r[-1]) > 0]
+    assert norm(invalid) == norm(exp)
+    valid = Q.valid_prior_items(spark, folder)
+    total = duck(folder).execute(
+        "SELECT count(*) FROM order_products_prior WHERE order_id > 0 AND product_id > 0 "
+        "AND add_to_cart_order >= 1 AND reordered IN (0, 1)").fetchone()[0]
+    assert valid.count() == total
+    assert valid.where("size(_dq_failed_rules) > 0 OR _dq_error_count > 0").count() == 0
+
+
+def test_sink_queries_follow_the_gate(spark, folder):
+    summary = {r["dataset"]: r for r in Q.quality_summaries(spark, folder).collect()}
+    quarantine = {r["dataset"]: r for r in Q.quarantine_writes(spark, folder).collect()}
+    for d, r in quarantine.items():
+        assert r["quarantined_rows"] == summary[d]["invalid_rows"]
+        assert r["written"] == (summary[d]["invalid_rows"] > 0)
+    decisions = {r["dataset"]: r for r in Q.publication_gate_decisions(spark, folder).collect()}
+    for r in Q.gated_publishes(spark, folder).collect():
+        assert r["status"] == decisions[r["dataset"]]["status"]
+        assert r["reason"] == decisions[r["dataset"]]["reason"]
+        if r["status"] != "APPROVED":
+            assert (r["written"], r["row_count"]) == (False, 0)
+        else:
+            assert r["written"] and r["row_count"] == summary[r["dataset"]]["valid_rows"]
