@@ -171,3 +171,19 @@ def test_audits_after_a_clean_run(spark, scratch, tmp_path):
     audit = audits.silver_publication_audit(spark, bronze, res, store).collect()
     assert len(audit) == 6 and all(r["passes"] for r in audit)
     assert gold_expected(silver_inputs(bronze))["gold_fact_orders"].count() == 3
+
+
+def test_single_stage_runs_alone(spark, scratch, tmp_path):
+    raw = write_raw(str(tmp_path / "raw"))
+    store = LayerStore(spark, scratch)
+    full_run(spark, raw, store)
+    first = store.latest_run("gold")
+    stages, _ = full_run(spark, raw, store, stage="gold")
+    got = {r["stage"]: (r["status"], r["tables_written"]) for r in stages.collect()}
+    assert got == {"bronze": ("NOT_RUN", 0), "silver": ("NOT_RUN", 0), "gold": ("SUCCESS", 4)}
+    second = store.latest_run("gold")
+    assert second != first
+    for t in ("gold_dim_product", "gold_fact_order_items", "gold_fact_orders",
+              "gold_user_behavior"):
+        a, b = store.read("gold", t, first), store.read("gold", t, second)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
