@@ -18,8 +18,10 @@ from sieveline.operators.diff import diff_counts
 from sieveline.operators.guards import key_profile
 from sieveline.operators.rules import side_by_side, union_all
 from sieveline.plans.grocery import ITEM_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS
-from sieveline.plans.star import (DIM_PRODUCT, FACT_ORDER_ITEMS, FACT_ORDERS, GOLD_KEYS,
-                                  GOLD_TABLES, USER_BEHAVIOR, basket_rollup)
+from sieveline.operators.joins import bounded_broadcast
+from sieveline.plans.star import (CATALOG_BROADCAST_ROWS, DIM_PRODUCT, FACT_ORDER_ITEMS,
+                                  FACT_ORDERS, GOLD_KEYS, GOLD_TABLES, USER_BEHAVIOR,
+                                  basket_rollup)
 
 
 def row_count_reconciliation(gold: Mapping[str, DataFrame],
@@ -159,7 +161,10 @@ def item_fact_audit(fact_items: DataFrame, prior: DataFrame, train: DataFrame,
     o = orders.select(*ORDER_COLUMNS).dropDuplicates(["order_id"])
     renamed = o.select("order_id", *[F.col(c).alias(f"_o_{c}") for c in ORDER_COLUMNS
                                      if c != "order_id"], F.lit(True).alias("_order_found"))
-    p = products.select("product_id").distinct().withColumn("_product_found", F.lit(True))
+    # The catalog is bounded: broadcast it, so the hot products of the item fact
+    # are never gathered into one shuffle partition.
+    p = bounded_broadcast(products.select("product_id").distinct()
+                          .withColumn("_product_found", F.lit(True)), CATALOG_BROADCAST_ROWS)
     j = fact_items.join(renamed, "order_id", "left").join(p, "product_id", "left")
     differs = F.lit(False)
     for c in ORDER_COLUMNS:
