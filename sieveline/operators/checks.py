@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sieveline.functions.ratios import zero_safe_rate
-from sieveline.operators.rules import ERROR, SEVERITIES, union_all
+from sieveline.operators.frames import union_all
+from sieveline.operators.rules import ERROR, SEVERITIES
 
 REFERENTIAL_INTEGRITY = "REFERENTIAL_INTEGRITY"
 UNIQUENESS = "UNIQUENESS"

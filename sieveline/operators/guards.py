@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sieveline.operators.checks import orphan_key_rows
-from sieveline.operators.rules import union_all
+from sieveline.operators.frames import union_all
 
 GUARD_COLUMNS = ("guard", "rows", "passes")
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sieveline.functions.ratios import safe_divide
-from sieveline.operators.rules import side_by_side
+from sieveline.operators.frames import side_by_side
 from sieveline.operators.joins import bounded_broadcast
 from sieveline.plans.star import CATALOG_BROADCAST_ROWS, join_catalog
 

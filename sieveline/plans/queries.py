@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from sieveline.operators import checks as C
 from sieveline.operators.guards import GuardFailed, guard_row, key_profile
+from sieveline.operators.frames import union_all
 from sieveline.operators.rules import (ERROR, WARNING, Rule, annotate, quality_summary,
-                                       rule_failure_counts, split_valid_invalid, union_all)
+                                       rule_failure_counts, split_valid_invalid)
 from sieveline.plans import grocery as g
 from sieveline.plans.stages import (decide, gated_publish, gold_stage, quarantine_write,
                                     silver_stage)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sieveline.functions.ratios import safe_divide
 from sieveline.operators.diff import diff_counts
 from sieveline.operators.guards import key_profile
-from sieveline.operators.rules import side_by_side, union_all
+from sieveline.operators.frames import side_by_side, union_all
 from sieveline.plans.grocery import ITEM_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS
 from sieveline.operators.joins import bounded_broadcast
 from sieveline.plans.star import (CATALOG_BROADCAST_ROWS, DIM_PRODUCT, FACT_ORDER_ITEMS,

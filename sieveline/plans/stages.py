@@ -20,8 +20,9 @@ from pyspark.sql.types import StructType
 from sieveline.operators.checks import run_checks
 from sieveline.operators.gate import APPROVED, DEFAULT_MAX_ERROR_RATE, publication_gate
 from sieveline.operators.guards import GuardFailed, enforce, guards
+from sieveline.operators.frames import union_all
 from sieveline.operators.rules import (ANNOTATION_COLUMNS, annotate, quality_summary,
-                                       split_valid_invalid, union_all)
+                                       split_valid_invalid)
 from sieveline.plans import grocery as g
 from sieveline.plans.reconcile import validation_guards
 from sieveline.plans.star import (DIM_PRODUCT, FACT_ORDER_ITEMS, FACT_ORDERS, GOLD_TABLES,

@@ -4,8 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sieveline.operators.rules import (ERROR, WARNING, Rule, RuleConfigError, annotate,
-                                       quality_summary, rule_failure_counts,
-                                       split_valid_invalid)
+                                       quality_summary, rule_failure_counts, split_valid_invalid)
 from sieveline.plans import grocery as g
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
