@@ -23,7 +23,7 @@ from sieveline.plans import grocery as g
 from sieveline.plans.stages import (decide, gated_publish, gold_stage, quarantine_write,
                                     silver_stage)
 from sieveline.sources.landing import file_ready, file_status, parse_rows, stamp
-from sieveline.sources.store import LayerStore, new_run_id, scratch_dir, work_root, write_table
+from sieveline.sources.store import LayerStore, new_run_id, scratch_dir, work_root
 from sieveline.streaming.jobs import landing_monitor_stream, quarantine_stream
 from sieveline.streaming.sinks import latest_per_key, read_batches
 
@@ -335,9 +335,10 @@ def landing_ingest_baskets(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_id()
     frame = rows.select("dataset", *g.ITEM_COLUMNS, F.col("file_name").alias("_source_file"),
                         F.lit(run).alias("_batch_id"))
-    dest = f"{work_root(spark)}/landing/bronze/{run}/order_products"
-    write_table(frame, dest, "order_products")
-    return spark.read.parquet(dest)
+    store = LayerStore(spark, f"{work_root(spark)}/landing")
+    store.write(frame, "bronze", run, "order_products")
+    store.record_run("bronze", run, "SUCCESS")
+    return store.read("bronze", "order_products", run)
 
 
 LANDING_MONITOR_SCHEMA = ("dataset string, batch_date date, files_loaded bigint, "
