@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Bag union by column name of one or more frames."""
     frames = list(frames)
     out = frames[0]
     for f in frames[1:]:

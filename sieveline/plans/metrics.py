@@ -22,6 +22,7 @@ ELIGIBLE = "items_available"
 
 
 def orders_by_eval_set(fact_orders: DataFrame) -> DataFrame:
+    """Order fact rows per evaluation set."""
     return fact_orders.groupBy("eval_set").agg(F.count(F.lit(1)).alias("orders"))
 
 
@@ -95,6 +96,7 @@ def top_departments(fact_items: DataFrame, dim: DataFrame, k: int = 10) -> DataF
 
 
 def catalog_by_category(dim: DataFrame) -> DataFrame:
+    """Catalog products per (department, aisle) pair, ordered or not."""
     return dim.groupBy("department_id", "aisle_id").agg(
         F.first("department").alias("department"), F.first("aisle").alias("aisle"),
         F.count(F.lit(1)).alias("products")) \
@@ -137,6 +139,7 @@ def product_item_kpis(fact_items: DataFrame) -> DataFrame:
 
 
 def aisle_item_kpis(fact_items: DataFrame, dim: DataFrame) -> DataFrame:
+    """Item KPIs per aisle, each item taking its product's aisle."""
     tagged = join_catalog(fact_items.select("product_id", "user_id", "order_id", "reordered"),
                           dim, ["aisle_id"])
     k = item_kpis(tagged, ["aisle_id"])
@@ -147,6 +150,7 @@ def aisle_item_kpis(fact_items: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def department_item_kpis(fact_items: DataFrame, dim: DataFrame) -> DataFrame:
+    """Item KPIs per department, recounted at that grain."""
     tagged = join_catalog(fact_items.select("product_id", "user_id", "order_id", "reordered"),
                           dim, ["department_id"])
     k = item_kpis(tagged, ["department_id"])
@@ -159,16 +163,19 @@ def department_item_kpis(fact_items: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def orders_by_time(fact_orders: DataFrame) -> DataFrame:
+    """Orders per weekday code and hour of day."""
     return fact_orders.groupBy("order_dow", "order_hour_of_day").agg(
         F.count(F.lit(1)).alias("orders"))
 
 
 def basket_size_distribution(fact_orders: DataFrame) -> DataFrame:
+    """Eligible orders per (set, basket size); test orders excluded."""
     return fact_orders.where(F.col(ELIGIBLE)).groupBy("eval_set", "item_count").agg(
         F.count(F.lit(1)).alias("orders"))
 
 
 def basket_kpis(fact_orders: DataFrame) -> DataFrame:
+    """Eligible orders, mean basket size and share of baskets with a reorder, per set."""
     agg = fact_orders.where(F.col(ELIGIBLE)).groupBy("eval_set").agg(
         F.count(F.lit(1)).alias("eligible_orders"),
         F.sum("item_count").alias("_items"),
@@ -184,10 +191,12 @@ def _prior(users: DataFrame) -> DataFrame:
 
 
 def users_by_order_count(users: DataFrame) -> DataFrame:
+    """Prior-set users by how many prior orders they placed."""
     return _prior(users).groupBy("orders_observed").agg(F.count(F.lit(1)).alias("users"))
 
 
 def users_by_variety(users: DataFrame) -> DataFrame:
+    """Prior-set users by how many distinct products they bought."""
     return _prior(users).groupBy("distinct_products").agg(F.count(F.lit(1)).alias("users"))
 
 
@@ -205,6 +214,7 @@ def users_by_reorder_rate(users: DataFrame) -> DataFrame:
 
 
 def hourly_reorder_rate(fact_items: DataFrame) -> DataFrame:
+    """Items, reordered items and their ratio per hour of the order."""
     agg = fact_items.groupBy("order_hour_of_day").agg(
         F.count(F.lit(1)).alias("items"),
         F.sum(F.col("reordered").cast("bigint")).alias("reordered_items"))

@@ -41,26 +41,32 @@ def _annotated(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
 # ---------------------------------------------------------------- row rules
 
 def annotate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with the nine catalog rules evaluated on every row."""
     return _annotated(spark, source_dir, g.ORDERS)
 
 
 def annotate_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products with the six catalog rules evaluated on every row."""
     return _annotated(spark, source_dir, g.PRODUCTS)
 
 
 def annotate_aisles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Aisles with the four catalog rules evaluated on every row."""
     return _annotated(spark, source_dir, g.AISLES)
 
 
 def annotate_departments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Departments with the four catalog rules evaluated on every row."""
     return _annotated(spark, source_dir, g.DEPARTMENTS)
 
 
 def annotate_prior_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prior basket lines with the six catalog rules evaluated on every row."""
     return _annotated(spark, source_dir, g.PRIOR)
 
 
 def annotate_train_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train basket lines with the six catalog rules evaluated on every row."""
     return _annotated(spark, source_dir, g.TRAIN)
 
 
@@ -75,18 +81,22 @@ CUSTOM_ORDER_RULES = (
 
 
 def custom_rule_annotate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders annotated by a caller rule set that replaces the catalog."""
     return annotate(_raw(spark, source_dir)[g.ORDERS], g.ORDERS, CUSTOM_ORDER_RULES)
 
 
 def invalid_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Annotated orders with at least one failed ERROR rule (the quarantine half)."""
     return split_valid_invalid(_annotated(spark, source_dir, g.ORDERS))[1]
 
 
 def valid_prior_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Annotated prior basket lines with no failed ERROR rule."""
     return split_valid_invalid(_annotated(spark, source_dir, g.PRIOR))[0]
 
 
 def quality_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total, valid, invalid and warned rows and the error rate of all six datasets."""
     raw = _raw(spark, source_dir)
     instant = _dt.datetime.now(_dt.timezone.utc)
     return union_all([quality_summary(annotate(raw[d], d, g.rules_for(d), instant), d)
@@ -94,6 +104,7 @@ def quality_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rule_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows failing each of the 35 catalog rules, rules no row fails included."""
     raw = _raw(spark, source_dir)
     return union_all([rule_failure_counts(raw[d], d, g.rules_for(d)) for d in g.DATASETS])
 
@@ -115,24 +126,29 @@ def _selected_checks(spark: SparkSession, source_dir: str, selected) -> DataFram
 
 
 def referential_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The six catalog foreign-key checks against unfiltered parents."""
     return _selected_checks(spark, source_dir, [c for c in g.REFERENTIAL_CHECKS
                                        if c.parent_condition is None])
 
 
 def eval_set_match_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Basket lines whose order is missing from the orders of their own set."""
     return _selected_checks(spark, source_dir, [c for c in g.REFERENTIAL_CHECKS
                                        if c.parent_condition is not None])
 
 
 def uniqueness_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows in repeated primary-key groups, per source table."""
     return _selected_checks(spark, source_dir, g.UNIQUENESS_CHECKS)
 
 
 def dataset_check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All fourteen catalog dataset checks with their declared ordinal."""
     return C.run_checks(_raw(spark, source_dir), g.CHECKS)
 
 
 def publication_gate_decisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The gate decision of every dataset from its summary and checks."""
     instant = _dt.datetime.now(_dt.timezone.utc)
     return decide(_raw(spark, source_dir), instant)[2]
 
@@ -143,6 +159,7 @@ ITEMS_UNION = "order_items_union"
 
 
 def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL-key and repeated-key rows per table and for both basket tables together."""
     raw = _raw(spark, source_dir)
     inputs = dict(raw)
     inputs[ITEMS_UNION] = raw[g.PRIOR].select("order_id", "product_id").unionByName(
@@ -163,6 +180,7 @@ def _orphans(child: DataFrame, keys, parent: DataFrame, parent_keys, name: str)
 
 
 def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows the star-model builders would refuse as orphans, per guard."""
     raw = _raw(spark, source_dir)
     p, a, d = raw[g.PRODUCTS], raw[g.AISLES], raw[g.DEPARTMENTS]
     o, prior, train = raw[g.ORDERS], raw[g.PRIOR], raw[g.TRAIN]
@@ -273,6 +291,7 @@ def silver_stage_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_writes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each dataset's invalid rows stored in quarantine under one attempt id."""
     root = scratch_dir(spark, "quarantine")
     attempt = new_run_id()
     bronze = _as_bronze(spark, source_dir, attempt)
@@ -285,6 +304,7 @@ def quarantine_writes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gated_publishes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each dataset's valid rows published only under its own APPROVED decision."""
     root = scratch_dir(spark, "publish")
     bronze = _as_bronze(spark, source_dir, new_run_id())
     annotated, _, decisions = decide(bronze, _dt.datetime.now(_dt.timezone.utc))
@@ -305,11 +325,13 @@ def _landing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def landing_file_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """LOADED or REJECTED and rows read for every landed drop."""
     return file_status(_landing(spark, source_dir), g.CSV_SCHEMAS) \
         .select("file_id", "dataset", "status", "rows_read")
 
 
 def source_preflight(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the header and first data line of every landed drop can be read."""
     return file_ready(_landing(spark, source_dir), g.CSV_SCHEMAS) \
         .select("file_id", "dataset", "ready")
 

@@ -100,6 +100,7 @@ def _per_dataset(dataset: Column, schemas: Mapping[str, StructType], build) -> C
 
 
 def header_of(schema: StructType) -> str:
+    """The declared header line of a schema."""
     return ",".join(f.name for f in schema.fields)
 
 

@@ -28,6 +28,7 @@ RUN_LOG_SCHEMA = ("layer string, run_id string, status string, finished_at times
 
 
 def new_run_id() -> str:
+    """A fresh run identifier."""
     return uuid.uuid4().hex
 
 
@@ -74,6 +75,7 @@ class LayerStore:
         self.fmt = fmt
 
     def path(self, layer: str, run_id: str, table: str) -> str:
+        """Folder of one table of one run."""
         return f"{self.root}/{layer}/{run_id}/{table}"
 
     def write(self, frame: DataFrame, layer: str, run_id: str, table: str) -> WriteOutcome:
@@ -82,6 +84,7 @@ class LayerStore:
         return write_table(frame, dest, table, self.fmt)
 
     def read(self, layer: str, table: str, run_id: str | None = None) -> DataFrame:
+        """One table of a pinned run, or of the latest successful run."""
         run = run_id or self.latest_run(layer)
         if run is None:
             raise FileNotFoundError(f"no successful run in layer {layer!r}")
@@ -94,6 +97,7 @@ class LayerStore:
             .parquet(f"{self.root}/{RUN_LOG}")
 
     def runs(self) -> DataFrame:
+        """The run log (empty when no run finished yet)."""
         log = f"{self.root}/{RUN_LOG}"
         if not _exists(self.spark, log):
             return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
