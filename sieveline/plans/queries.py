@@ -363,6 +363,55 @@ def landing_ingest_baskets(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read("bronze", "order_products", run)
 
 
+# DuckDB statements of the two landing jobs over a ``landing_files`` view: the same
+# dialect, written with DuckDB list lambdas and RE2 patterns.
+_FIELD = '(?:"(?:[^"]|"")*"|[^,"]*)'
+_LINE = f"{_FIELD}(?:,{_FIELD})*"
+_FIELDS = f"regexp_extract_all(',' || ln, ',({_FIELD})', 1)"
+_VALUE = (f"(CASE WHEN {_FIELDS}[i] = '' THEN NULL WHEN starts_with({_FIELDS}[i], '\"') "
+          f"THEN nullif(replace({_FIELDS}[i][2:-2], '\"\"', '\"'), '') ELSE {_FIELDS}[i] END)")
+_TYPE_OK = (f"({_VALUE} IS NULL OR types[i] = 'string' OR (types[i] = 'int' AND "
+            f"regexp_full_match({_VALUE}, '-?[0-9]+') AND TRY_CAST({_VALUE} AS INTEGER) IS NOT NULL)"
+            f" OR (types[i] = 'double' AND "
+            f"regexp_full_match({_VALUE}, '-?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)')))")
+_LINE_OK = (f"(regexp_full_match(ln, '{_LINE}') AND len({_FIELDS}) = len(types) AND "
+            f"coalesce(list_bool_and(list_transform(range(1, len(types) + 1), "
+            f"lambda i: {_TYPE_OK})), true))")
+_DECLARED = ",\n    ".join(
+    "('{}', '{}', [{}])".format(d, ",".join(f.name for f in sch.fields),
+                                ", ".join(f"'{f.dataType.simpleString()}'" for f in sch.fields))
+    for d, sch in g.CSV_SCHEMAS.items())
+_LANDING_LINES = f"""
+WITH s AS (SELECT * FROM (VALUES
+    {_DECLARED}) t(dataset, header, types)),
+f AS (
+  SELECT l.file_id, l.dataset, s.header, s.types,
+    CASE WHEN l.content = '' THEN []::VARCHAR[]
+         WHEN suffix(l.content, chr(10))
+           THEN list_slice(string_split(l.content, chr(10)), 1,
+                           len(string_split(l.content, chr(10))) - 1)
+         ELSE string_split(l.content, chr(10)) END AS lines
+  FROM landing_files l LEFT JOIN s ON l.dataset = s.dataset)"""
+
+LANDING_FILE_SCAN_SQL = _LANDING_LINES + f""",
+j AS (
+  SELECT file_id, dataset, lines,
+    coalesce(len(lines) > 0 AND lines[1] = header AND coalesce(list_bool_and(list_transform(
+      list_slice(lines, 2, len(lines)), lambda ln: {_LINE_OK})), true), false) AS loaded
+  FROM f)
+SELECT file_id, dataset, CASE WHEN loaded THEN 'LOADED' ELSE 'REJECTED' END AS status,
+       CASE WHEN loaded THEN (len(lines) - 1)::BIGINT END AS rows_read
+FROM j
+"""
+
+SOURCE_PREFLIGHT_SQL = _LANDING_LINES + f"""
+SELECT file_id, dataset,
+  coalesce(len(lines) > 0 AND lines[1] = header AND (len(lines) < 2 OR list_bool_and(
+    list_transform(list_slice(lines, 2, 2), lambda ln: {_LINE_OK}))), false) AS ready
+FROM f
+"""
+
+
 LANDING_MONITOR_SCHEMA = ("dataset string, batch_date date, files_loaded bigint, "
                           "files_rejected bigint, rows_loaded bigint")
 

@@ -9,7 +9,7 @@ import pytest
 from sieveline.plans import queries as Q
 
 TABLES = ("shop_orders", "products", "aisles", "departments", "order_products_prior",
-          "order_products_train")
+          "order_products_train", "landing_files")
 
 
 def duck(folder):
@@ -38,6 +38,8 @@ def folder(request, data_dir):
     (Q.rule_failures, Q.RULE_FAILURE_COUNTS_SQL),
     (Q.key_violations, Q.KEY_VIOLATIONS_SQL),
     (Q.orphan_rows, Q.ORPHAN_ROWS_SQL),
+    (Q.landing_file_scan, Q.LANDING_FILE_SCAN_SQL),
+    (Q.source_preflight, Q.SOURCE_PREFLIGHT_SQL),
 ])
 def test_job_matches_duckdb(spark, folder, job, sql):
     got = [tuple(r) for r in job(spark, folder).collect()]
