@@ -1,7 +1,7 @@
 """Star model of the grocery data: product dimension, item fact, order fact, user aggregate.
 
-Each builder returns ``(table, guards)``: the lazy table and a small guard
-DataFrame that ``sieveline.operators.guards.enforce`` evaluates in one job.
+Each builder returns ``(table, guards)``: the lazy table and a frame of guard
+partial counts that ``sieveline.operators.guards.enforce`` totals in one job.
 Grain is explicit: items are aggregated to orders before joining orders, and
 orders and items are aggregated to (user, set) apart before they meet, so no
 join ever fans out.  Withheld test baskets stay NULL, never zero.
