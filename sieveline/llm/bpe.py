@@ -23,7 +23,7 @@ from sieveline.llm.words import running_sums, span_hashes
 # contractions, and what white space is left: the split of byte-level BPE vocabularies.
 SPACE, LETTER, DIGIT, OTHER = range(4)
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-MAX_KNOWN_WORDS = 400_000
+MAX_KNOWN_WORDS = 200_000
 SLOTS = 1 << 20
 NO_RANK = np.iinfo(np.int64).max
 
@@ -242,7 +242,7 @@ def encode(text: Column, definition: str) -> Column:
             batch = batch.fill_null("")
             found, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
             sizes = np.array(pc.binary_length(batch), np.int64)
-            for a, b in _portions(sizes, 1_000_000):
+            for a, b in _portions(sizes, 500_000):
                 some, each = encoder.encode(batch.slice(a, b - a).to_pylist())
                 found.append(some.astype(np.int32))
                 counts.append(each)
@@ -264,7 +264,7 @@ def decode(ids: Column, definition: str) -> Column:
         for batch in batches:
             sizes = np.array(pc.fill_null(pc.list_value_length(batch), 0), np.int64)
             out: list[str] = []
-            for a, b in _portions(sizes, 1_000_000):
+            for a, b in _portions(sizes, 500_000):
                 numbers = batch.slice(a, b - a).flatten().to_numpy(zero_copy_only=False).astype(np.int64)
                 if len(numbers) and (numbers.min() < 0 or numbers.max() >= vocabulary.size):
                     raise ValueError("token id outside the vocabulary")

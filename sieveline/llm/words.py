@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 _FACTOR = 0x9E3779B97F4A7C15  # odd, so that its powers can be inverted modulo 2**64
 _INVERSE = pow(_FACTOR, -1, 2**64)
 
