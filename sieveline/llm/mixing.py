@@ -105,8 +105,7 @@ def mix(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text"
     open_ = placed.where("part > 0").select("source", "documents", F.struct(
         F.xxhash64("doc_id", "size").alias("id"), F.col("size").cast("double").alias("size"), "part").alias("member"))
     rounded = _reduce(open_, int(targets.agg(F.coalesce(F.max("documents"), F.lit(0))).first()[0]), seed)
-    key = F.when(F.col("part") > 0, F.xxhash64("doc_id", "size"))
-    return placed.withColumn("key", key).join(rounded, F.col("key") == F.col("id"), "left") \
+    return placed.withColumn("key", F.xxhash64("doc_id", "size")).join(rounded, F.col("key") == F.col("id"), "left") \
         .select("doc_id", "size", "source_size", "target",
                 (F.col("least") + F.coalesce("settled", F.lit(0.0))).alias("copies"))
 
