@@ -105,7 +105,7 @@ def near_pairs(fingerprints: DataFrame, max_bits: int = 3, seed: int = 5) -> Dat
             .select("fingerprint", (F.col("own") + F.col("shift")).alias("shard"), F.lit(False).alias("home"))
         rows = own.unionByName(away).withColumn("half", F.lit(half))
         found = rows if found is None else found.unionByName(rows)
-    return _linked(found, max_bits)
+    return _linked(found, max_bits).checkpoint()
 
 
 def _linked(visits: DataFrame, max_bits: int) -> DataFrame:
