@@ -175,7 +175,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_id
     evidence = F.log((toxic / size[1]) / (clean / size[0])) / F.sqrt(1 / toxic + 1 / clean)
     chosen = sample.select("label", F.explode(feature_column(F.col("text"))).alias("bucket")) \
         .groupBy("bucket").agg(evidence.alias("evidence"), F.count("*").alias("n")) \
-        .where((F.col("n") >= 3) & (F.abs("evidence") > 2)) \
+        .where((F.col("n") >= 3) & (F.abs("evidence") > 3)) \
         .orderBy(F.abs("evidence").desc(), "bucket").limit(max_features).collect()
     buckets = np.array([r["bucket"] for r in chosen], np.int64)
     marks = np.array([r["evidence"] > 0 for r in chosen], bool)

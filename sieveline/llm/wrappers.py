@@ -156,21 +156,20 @@ def fold(paths: list[str]) -> tuple[list[tuple[str, ...]], list[int]]:
 
 class Wrapper:
     """Groups of paths in page order.  Of each: the number of pages that have it, and the
-    checksum of its text if that is the same in all of them (else None)."""
+    checksums of the short texts that it holds in all of them."""
 
     def __init__(self, groups: Iterable = (), pages: int = 0):
-        self.groups = [(tuple(g), n, same) for g, n, same in groups]
+        self.groups = [(tuple(g), n, frozenset(same)) for g, n, same in groups]
         self.pages = pages
 
     @classmethod
     def of_page(cls, blocks: list[tuple[str, str]]) -> Wrapper:
         groups, group_of = fold([path for path, _ in blocks])
-        texts: list[list[str]] = [[] for _ in groups]
+        texts: list[set[int]] = [set() for _ in groups]
         for group, (_, text) in zip(group_of, blocks, strict=True):
-            texts[group].append(text)
-        sums = [zlib.crc32(t[0].encode(errors="replace")) if len(t) == 1 and len(t[0]) <= MAX_TEMPLATE_TEXT
-                else None for t in texts]
-        return cls([(g, 1, s) for g, s in zip(groups, sums, strict=True)], 1)
+            if len(text) <= MAX_TEMPLATE_TEXT:
+                texts[group].add(_checksum(text))
+        return cls([(g, 1, same) for g, same in zip(groups, texts, strict=True)], 1)
 
     def matches(self, groups: list[tuple[str, ...]]) -> list[tuple[int, int, int]]:
         return difflib.SequenceMatcher(None, [g for g, _, _ in self.groups], groups, autojunk=False) \
@@ -186,7 +185,7 @@ class Wrapper:
         for a, b, size in [*blocks, (len(self.groups), len(other.groups), 0)]:
             out += self.groups[i:a] + other.groups[j:b]
             for (group, n, one), (_, m, two) in zip(self.groups[a:a + size], other.groups[b:b + size], strict=True):
-                out.append((group, n + m, one if one == two else None))
+                out.append((group, n + m, one & two))
             i, j = a + size, b + size
         return Wrapper(out, self.pages + other.pages)
 
@@ -195,34 +194,46 @@ class Wrapper:
         return " ".join(f"({' '.join(g)})+" + ("?" if n < self.pages else "") for g, n, _ in self.groups)
 
     def to_json(self) -> str:
-        return json.dumps([self.pages, self.groups])
+        return json.dumps([self.pages, [(g, n, sorted(same)) for g, n, same in self.groups]])
 
     @classmethod
     def from_json(cls, text: str | None) -> Wrapper:
         pages, groups = json.loads(text) if text else (0, [])
         return cls(groups, pages)
 
-    def kept(self, groups: list[tuple[str, ...]]) -> list[tuple[bool, ...]]:
-        """For a page with these groups: which paths of each hold its main text."""
-        own: list[bool] = [False] * len(groups)
+    def own_texts(self, groups: list[tuple[str, ...]]) -> list[frozenset[int]]:
+        """For each group of a page: checksums of texts that belong to the host, not to the page."""
+        own: list[frozenset[int]] = [frozenset()] * len(groups)
         for a, b, size in self.matches(groups):
             for k in range(size):
                 _, pages, same = self.groups[a + k]
-                own[b + k] = same is not None and pages >= MIN_PAGES
-        best = max((_standing(path) for group in groups for path in group), default=0)
-        return [tuple(_standing(path) == best >= 0 and (best > 0 or not (template or path.endswith("/a")))
-                      for path in group) for group, template in zip(groups, own, strict=True)]
+                if pages >= MIN_PAGES:
+                    own[b + k] = same
+        return own
+
+
+def _checksum(text: str) -> int:
+    return zlib.crc32(text.encode(errors="replace"))
 
 
 def extract(page: str, wrapper: Wrapper, known: dict) -> str:
-    """The main text of a page; ``known`` remembers what the wrapper says of pages built alike."""
+    """The main text of a page; ``known`` remembers what the wrapper says of pages built alike.
+
+    If a page has no article and all of its text belongs to the host, the host's pages are copies of each
+    other and that text is kept.
+    """
     blocks = text_blocks(page)
-    groups, group_of = fold([path for path, _ in blocks])
-    key = tuple(groups)
-    if key not in known:
-        known[key] = [dict(zip(g, keep, strict=True)) for g, keep in zip(groups, wrapper.kept(groups), strict=True)]
-    keep = known[key]
-    return "\n".join(text for group, (path, text) in zip(group_of, blocks, strict=True) if keep[group][path])
+    best = max((_standing(path) for path, _ in blocks), default=0)
+    inside = [(path, text) for path, text in blocks if _standing(path) == best >= 0]
+    if best == 0:
+        groups, group_of = fold([path for path, _ in blocks])
+        key = tuple(groups)
+        if key not in known:
+            known[key] = wrapper.own_texts(groups)
+        own = known[key]
+        inside = [(path, text) for group, (path, text) in zip(group_of, blocks, strict=True)
+                  if _standing(path) == 0 and not path.endswith("/a") and _checksum(text) not in own[group]] or inside
+    return "\n".join(text for _, text in inside)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
