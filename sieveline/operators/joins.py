@@ -1,4 +1,4 @@
-"""Join helpers: tag-and-union, and broadcasting only behind a proven size bound."""
+"""Tag-and-union of several frames."""
 
 from __future__ import annotations
 
@@ -7,22 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count we are willing to ship to every executor.  The product
-# catalog (tens of thousands of rows) fits; order or item tables never do.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(frame: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``frame`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    The bound is checked with a ``limit(max_rows + 1).count()`` probe, which
-    stops reading once the bound is exceeded.  Beyond the bound the frame is
-    returned unchanged and the join falls back to a shuffle join, where
-    adaptive execution handles skewed keys.
-    """
-    n = frame.limit(max_rows + 1).count()
-    return F.broadcast(frame) if n <= max_rows else frame
-
 
 def tagged_union(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     """Bag union by column name, each row tagged with the name of its input."""

@@ -146,14 +146,19 @@ def split_valid_invalid(annotated: DataFrame) -> tuple[DataFrame, DataFrame]:
     return annotated.where(ok), annotated.where(~ok)
 
 
-def quality_summary(annotated: DataFrame, dataset: str) -> DataFrame:
-    """One row of total, valid, invalid and warned rows; error_rate is 0.0 on an empty table."""
+def quality_summary(annotated: DataFrame, dataset: str,
+                    checked_at: _dt.datetime | None = None) -> DataFrame:
+    """One row of total, valid, invalid and warned rows; error_rate is 0.0 on an empty table.
+
+    An empty table has no row to tell when it was annotated: ``checked_at`` does, or the present time.
+    """
+    instant = checked_at or _dt.datetime.now(_dt.timezone.utc)
     agg = annotated.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(F.col(ERROR_COUNT) == 0).alias("valid_rows"),
         F.count_if(F.col(ERROR_COUNT) > 0).alias("invalid_rows"),
         F.count_if(F.col(WARNING_COUNT) > 0).alias("warning_rows"),
-        F.max(CHECKED_AT).alias("checked_at"),
+        F.coalesce(F.max(CHECKED_AT), F.lit(instant).cast("timestamp")).alias("checked_at"),
     )
     return agg.select(
         F.lit(dataset).alias("dataset"),

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from sieveline.functions.ratios import safe_divide
 from sieveline.operators.frames import side_by_side
-from sieveline.operators.joins import bounded_broadcast
-from sieveline.plans.star import CATALOG_BROADCAST_ROWS, join_catalog
+from sieveline.plans.star import join_catalog
 
 ELIGIBLE = "items_available"
 
@@ -143,8 +142,7 @@ def aisle_item_kpis(fact_items: DataFrame, dim: DataFrame) -> DataFrame:
     tagged = join_catalog(fact_items.select("product_id", "user_id", "order_id", "reordered"),
                           dim, ["aisle_id"])
     k = item_kpis(tagged, ["aisle_id"])
-    names = bounded_broadcast(dim.select("aisle_id", "aisle").dropDuplicates(["aisle_id"]),
-                              CATALOG_BROADCAST_ROWS)
+    names = dim.select("aisle_id", "aisle").dropDuplicates(["aisle_id"])
     return k.join(names, "aisle_id", "left").select(
         "aisle_id", "aisle", "items", "orders", "buyers", "reordered_items", "reorder_rate")
 
@@ -154,9 +152,7 @@ def department_item_kpis(fact_items: DataFrame, dim: DataFrame) -> DataFrame:
     tagged = join_catalog(fact_items.select("product_id", "user_id", "order_id", "reordered"),
                           dim, ["department_id"])
     k = item_kpis(tagged, ["department_id"])
-    names = bounded_broadcast(
-        dim.select("department_id", "department").dropDuplicates(["department_id"]),
-        CATALOG_BROADCAST_ROWS)
+    names = dim.select("department_id", "department").dropDuplicates(["department_id"])
     return k.join(names, "department_id", "left").select(
         "department_id", "department", "items", "orders", "buyers", "reordered_items",
         "reorder_rate")

@@ -99,7 +99,7 @@ def quality_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total, valid, invalid and warned rows and the error rate of all six datasets."""
     raw = _raw(spark, source_dir)
     instant = _dt.datetime.now(_dt.timezone.utc)
-    return union_all([quality_summary(annotate(raw[d], d, g.rules_for(d), instant), d)
+    return union_all([quality_summary(annotate(raw[d], d, g.rules_for(d), instant), d, instant)
                       for d in g.DATASETS])
 
 

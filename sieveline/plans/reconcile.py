@@ -18,8 +18,7 @@ from sieveline.operators.diff import diff_counts
 from sieveline.operators.guards import key_profile
 from sieveline.operators.frames import side_by_side, union_all
 from sieveline.plans.grocery import ITEM_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS
-from sieveline.operators.joins import bounded_broadcast
-from sieveline.plans.star import (CATALOG_BROADCAST_ROWS, DIM_PRODUCT, FACT_ORDER_ITEMS,
+from sieveline.plans.star import (DIM_PRODUCT, FACT_ORDER_ITEMS,
                                   FACT_ORDERS, GOLD_KEYS, GOLD_TABLES, USER_BEHAVIOR,
                                   basket_rollup)
 
@@ -161,19 +160,23 @@ def item_fact_audit(fact_items: DataFrame, prior: DataFrame, train: DataFrame,
     o = orders.select(*ORDER_COLUMNS).dropDuplicates(["order_id"])
     renamed = o.select("order_id", *[F.col(c).alias(f"_o_{c}") for c in ORDER_COLUMNS
                                      if c != "order_id"], F.lit(True).alias("_order_found"))
-    # The catalog is bounded: broadcast it, so the hot products of the item fact
-    # are never gathered into one shuffle partition.
-    p = bounded_broadcast(products.select("product_id").distinct()
-                          .withColumn("_product_found", F.lit(True)), CATALOG_BROADCAST_ROWS)
-    j = fact_items.join(renamed, "order_id", "left").join(p, "product_id", "left")
+    j = fact_items.join(renamed, "order_id", "left")
+    # Items are counted per product, and per order found or not, before products are looked up:
+    # a product in most baskets is a few rows there.
+    p = products.select("product_id").distinct().withColumn("_product_found", F.lit(True))
     differs = F.lit(False)
     for c in ORDER_COLUMNS:
         if c != "order_id":
             differs = differs | _differs(F.col(c), F.col(f"_o_{c}"))
-    checks = j.agg(
-        F.count_if(F.col("_order_found").isNotNull() & differs).alias("context_mismatches"),
-        F.count_if(F.col("_order_found").isNull() | F.col("_product_found").isNull())
-        .alias("orphan_rows"))
+    counted = j.groupBy("product_id").agg(
+        F.count_if(F.col("_order_found").isNotNull() & differs).alias("mismatches"),
+        F.count_if(F.col("_order_found").isNull()).alias("without_order"),
+        F.count(F.lit(1)).alias("items"))
+    orphans = F.when(F.col("_product_found").isNull(), F.col("items")) \
+        .otherwise(F.col("without_order"))
+    checks = counted.join(p, "product_id", "left").agg(
+        F.coalesce(F.sum("mismatches"), F.lit(0)).alias("context_mismatches"),
+        F.coalesce(F.sum(orphans), F.lit(0)).alias("orphan_rows"))
     out = side_by_side(domain, diff, checks)
     counts = ("domain_failures", "missing_rows", "extra_rows", "context_mismatches", "orphan_rows")
     passes = F.lit(True)

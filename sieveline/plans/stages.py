@@ -230,7 +230,7 @@ def silver_stage(spark: SparkSession, bronze: Mapping[str, DataFrame], store: La
             else:
                 publications.append(gated_publish(valid, d["dataset"], d, dest, published_at,
                                                   known_rows=d["valid_rows"]))
-    except Exception:
+    except BaseException:
         store.record_run("silver", attempt_id, FAILED, "publication stopped")
         raise
     store.record_run("silver", attempt_id, SUCCESS)
@@ -283,7 +283,7 @@ def gold_stage(spark: SparkSession, silver: Mapping[str, DataFrame], store: Laye
                                               keys_guarded=(DIM_PRODUCT, FACT_ORDER_ITEMS,
                                                             FACT_ORDERS))]))
         except GuardFailed as exc:
-            store.record_run("gold", run_id, FAILED, str(exc)[:1000])
+            store.record_run("gold", run_id, FAILED, str(exc))
             raise
         dests = {t: (destinations or {}).get(t) or store.path("gold", run_id, t)
                  for t in GOLD_TABLES}

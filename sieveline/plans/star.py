@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sieveline.functions.ratios import safe_divide
 from sieveline.operators import guards as G
-from sieveline.operators.joins import bounded_broadcast, tagged_union
+from sieveline.operators.joins import tagged_union
 from sieveline.plans.grocery import ITEM_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS
 
 DIM_PRODUCT = "gold_dim_product"
@@ -36,10 +36,6 @@ USER_COLUMNS = ("user_id", "eval_set", "orders_observed", "orders_with_items", "
 
 ITEM_SETS = ("prior", "train")
 
-# The catalog is bounded (tens of thousands of products); it is broadcast
-# behind this row bound and shuffled beyond it.
-CATALOG_BROADCAST_ROWS = 1_000_000
-
 
 def prepare_orders(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The seven order columns, with guards for a unique non-NULL order_id, a user and a known set."""
@@ -67,8 +63,8 @@ def build_dim_product(products: DataFrame, aisles: DataFrame,
                        "products_without_department"),
     ])
     # Aisles and departments are small lookup tables: broadcast them behind the bound.
-    dim = p.join(bounded_broadcast(a, CATALOG_BROADCAST_ROWS), "aisle_id", "left") \
-        .join(bounded_broadcast(d, CATALOG_BROADCAST_ROWS), "department_id", "left")
+    dim = p.join(a, "aisle_id", "left") \
+        .join(d, "department_id", "left")
     return dim.select(*DIM_COLUMNS), guards
 
 
@@ -214,6 +210,5 @@ def build_gold(silver: dict[str, DataFrame], persist=None
 
 
 def join_catalog(fact_items: DataFrame, dim: DataFrame, columns) -> DataFrame:
-    """Attach dimension columns to item rows, broadcasting the bounded catalog."""
-    d = bounded_broadcast(dim.select("product_id", *columns), CATALOG_BROADCAST_ROWS)
-    return fact_items.join(d, "product_id", "inner")
+    """Attach dimension columns to item rows; Spark picks the join from the catalog's size."""
+    return fact_items.join(dim.select("product_id", *columns), "product_id", "inner")

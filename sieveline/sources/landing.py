@@ -29,13 +29,13 @@ REJECTED = "REJECTED"
 _QUOTED = '"(?:[^"]++|"")*+"'
 _BARE = '[^,"]*+'
 FIELD_PATTERN = f"(?:{_QUOTED}|{_BARE})"
-LINE_PATTERN = f"^{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+$"
+LINE_PATTERN = f"^{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+\\z"
 # Applied to the line with a comma put in front, so every field match starts
 # with its own comma and is never empty (an empty match at the start of the
 # line would make the matcher step over the following comma).
 FIELDS_PATTERN = f",({FIELD_PATTERN})"
-INT_PATTERN = "^-?[0-9]+$"
-DOUBLE_PATTERN = r"^-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
+INT_PATTERN = r"^-?[0-9]+\z"
+DOUBLE_PATTERN = r"^-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def lines_of(content: Column) -> Column:

@@ -9,27 +9,29 @@ from sieveline.operators.gate import publication_gate
 from sieveline.plans import grocery as g
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
-FK = ReferentialCheck("key_exists", "child", ("id",), "parent", ("key",))
-
-
-def test_referential_null_and_repeated_parents(spark):
-    child = spark.createDataFrame([(1,), (2,), (2,), (None,)], "id int")
-    parent = spark.createDataFrame([(1,), (1,), (None,)], "key int")
-    r = referential_check(child, parent, FK, T0).first()
-    assert (r["failed_rows"], r["total_rows"], r["status"]) == (3, 4, "FAIL")
-    empty = spark.createDataFrame([], "key int")
-    assert referential_check(child, empty, FK, T0).first()["failed_rows"] == 4
-
-
-def test_uniqueness_counts_all_rows_of_repeated_groups(spark):
-    chk = UniquenessCheck("primary_key_unique", "t", ("id",))
-    df = spark.createDataFrame([(None,), (None,), (1,)], "id int")
-    assert uniqueness_check(df, chk, T0).first()["failed_rows"] == 2
-    df = spark.createDataFrame([(1,), (1,), (2,)], "id int")
-    r = uniqueness_check(df, chk, T0).first()
-    assert (r["failed_rows"], r["total_rows"]) == (2, 3)
-    one_null = spark.createDataFrame([(None,), (1,)], "id int")
-    assert uniqueness_check(one_null, chk, T0).first()["status"] == "PASS"
+BERTH = ReferentialCheck("berth_known", "boats", ("pier", "berth"), "berths", ("pier", "number"))
+
+
+def test_a_boat_needs_its_own_piers_berth(spark):
+    berths = spark.createDataFrame([("north", 1), ("north", 2), ("north", 2), ("south", 7),
+                                    (None, 4)], "pier string, number int")
+    boats = spark.createDataFrame(
+        [("north", 2)] * 3 + [("south", 2), ("south", 7), (None, 4), ("north", None)],
+        "pier string, berth int")
+    r = referential_check(boats, berths, BERTH, T0).first()
+    # Berth 2 is not on the south pier, and half a key finds nothing.
+    assert (r["failed_rows"], r["total_rows"], r["status"]) == (3, 7, "FAIL")
+    moored = boats.where("pier = 'north' and berth = 2")
+    assert referential_check(moored, berths, BERTH, T0).first()["status"] == "PASS"
+
+
+def test_every_boat_with_a_taken_sail_number_counts(spark):
+    unique = UniquenessCheck("sail_number_unique", "boats", ("nation", "sail"))
+    boats = spark.createDataFrame([("DK", 5), ("DK", 5), ("DK", 5), ("SE", 5), ("SE", 8),
+                                   ("SE", None), ("SE", None)], "nation string, sail int")
+    r = uniqueness_check(boats, unique, T0).first()
+    assert (r["failed_rows"], r["total_rows"], r["status"]) == (5, 7, "FAIL")
+    assert uniqueness_check(boats.where("sail = 8"), unique, T0).first()["status"] == "PASS"
 
 
 def test_suite_on_empty_tables_passes_with_zero_rate(spark):

@@ -60,11 +60,13 @@ def test_checks_read_only_key_columns(spark, data_dir):
     assert all("add_to_cart_order" not in s for s in schemas)
 
 
-def test_catalog_join_is_broadcast_behind_its_bound(spark, data_dir):
+def test_catalog_joins_give_the_same_without_broadcast(spark, data_dir):
     raw = g.load_raw(spark, f"{data_dir}/sf0.01")
     items = raw[g.PRIOR].select("order_id", "product_id", "reordered")
     dim = raw[g.PRODUCTS].selectExpr("product_id", "department_id",
-                                     "product_name AS department")
+                                     "concat('department ', department_id) AS department")
+    want = M.top_departments(items, dim).collect()
     with static_plans(spark):
-        p = plan(M.top_departments(items, dim))
-    assert "BroadcastHashJoin" in p
+        top = M.top_departments(items, dim)
+        assert "BroadcastHashJoin" not in plan(top)
+        assert top.collect() == want

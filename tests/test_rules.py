@@ -8,30 +8,41 @@ from sieveline.operators.rules import (ERROR, WARNING, Rule, RuleConfigError, an
 from sieveline.plans import grocery as g
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
-RULES = (Rule("positive", "sample", "amount > 0", severity=ERROR),
-         Rule("label_present", "sample", "length(trim(label)) > 0", severity=WARNING))
-
-
-def sample(spark):
-    return spark.createDataFrame([(1, 10, "ok"), (2, -1, "ok"), (3, -1, ""), (4, 10, "")],
-                                 "id int, amount int, label string")
+CRATES = (Rule("weighed", "crates", "kilos is not null", severity=ERROR),
+          Rule("liftable", "crates", "kilos <= 25", severity=ERROR),
+          Rule("sealed_before_dispatch", "crates", "sealed or not dispatched", severity=WARNING))
+
+
+def crates(spark):
+    return spark.createDataFrame(
+        [("A", 12.5, True, True), ("B", 25.0, False, True), ("C", 31.0, True, False),
+         ("D", None, None, True), ("E", 3.0, None, False)],
+        "crate string, kilos double, sealed boolean, dispatched boolean")
+
+
+def test_crates_are_annotated_split_and_summed(spark):
+    frame = crates(spark)
+    out = annotate(frame, "crates", CRATES, T0)
+    assert out.columns[:4] == frame.columns
+    found = {r["crate"]: (r["_dq_failed_rules"], r["_dq_error_count"], r["_dq_warning_count"])
+             for r in out.collect()}
+    assert found == {"A": ([], 0, 0), "B": (["sealed_before_dispatch"], 0, 1),
+                     "C": (["liftable"], 1, 0),
+                     "D": (["weighed", "liftable", "sealed_before_dispatch"], 2, 1),
+                     "E": ([], 0, 0)}
+    valid, invalid = split_valid_invalid(out)
+    assert {r["crate"] for r in valid.collect()} == {"A", "B", "E"}
+    assert {r["crate"] for r in invalid.collect()} == {"C", "D"}
+    s = quality_summary(out, "crates").first()
+    assert (s["total_rows"], s["valid_rows"], s["invalid_rows"], s["warning_rows"],
+            s["error_rate"]) == (5, 3, 2, 2, 0.4)
 
 
-def test_annotation_names_counts_and_split(spark):
-    out = annotate(sample(spark), "sample", RULES, T0)
-    rows = {r["id"]: r for r in out.collect()}
-    assert rows[1]["_dq_failed_rules"] == [] and rows[1]["_dq_error_count"] == 0
-    assert rows[2]["_dq_failed_rules"] == ["positive"]
-    assert rows[3]["_dq_failed_rules"] == ["positive", "label_present"]
-    assert (rows[3]["_dq_error_count"], rows[3]["_dq_warning_count"]) == (1, 1)
-    assert (rows[4]["_dq_error_count"], rows[4]["_dq_warning_count"]) == (0, 1)
-    assert out.columns[:3] == ["id", "amount", "label"]
-    valid, invalid = split_valid_invalid(out)
-    assert sorted(r["id"] for r in valid.collect()) == [1, 4]
-    assert sorted(r["id"] for r in invalid.collect()) == [2, 3]
-    s = quality_summary(out, "sample").first()
-    assert (s["total_rows"], s["valid_rows"], s["invalid_rows"], s["warning_rows"]) == (4, 2, 2, 2)
-    assert s["error_rate"] == 0.5
+def test_summary_of_an_empty_table_tells_its_instant(spark):
+    empty = spark.createDataFrame([], "crate string, kilos double, sealed boolean, dispatched boolean")
+    s = quality_summary(annotate(empty, "crates", CRATES, T0), "crates", T0).first()
+    assert s["total_rows"] == 0 and s["error_rate"] == 0.0
+    assert s["checked_at"] is not None
 
 
 def test_null_fails_both_required_and_positive(spark):
@@ -74,29 +85,23 @@ def test_item_rules(spark):
     assert out == [["reordered_allowed"], ["add_to_cart_order_min"], ["reordered_allowed"]]
 
 
-def test_empty_input_summary_is_zero(spark):
-    df = spark.createDataFrame([], "id int, amount int, label string")
-    s = quality_summary(annotate(df, "sample", RULES, T0), "sample").first()
-    assert (s["total_rows"], s["invalid_rows"], s["error_rate"]) == (0, 0, 0.0)
-
-
 def test_rule_failure_counts_count_rows_per_rule(spark):
     out = {r["rule_name"]: r["failed_rows"]
-           for r in rule_failure_counts(sample(spark), "sample", RULES).collect()}
-    assert out == {"positive": 2, "label_present": 2}
+           for r in rule_failure_counts(crates(spark), "crates", CRATES).collect()}
+    assert out == {"weighed": 1, "liftable": 2, "sealed_before_dispatch": 2}
 
 
 def test_bad_configuration_is_refused(spark):
     with pytest.raises(RuleConfigError):
-        annotate(sample(spark), "sample", ())
+        annotate(crates(spark), "crates", ())
     with pytest.raises(RuleConfigError):
-        annotate(sample(spark), "sample", RULES + RULES)
+        annotate(crates(spark), "crates", CRATES + CRATES)
     with pytest.raises(RuleConfigError):
-        annotate(sample(spark), "other", RULES)
+        annotate(crates(spark), "other", CRATES)
     with pytest.raises(RuleConfigError):
-        annotate(annotate(sample(spark), "sample", RULES), "sample", RULES)
+        annotate(annotate(crates(spark), "crates", CRATES), "crates", CRATES)
     with pytest.raises(RuleConfigError):
-        Rule("x", "sample", "  ")
+        Rule("x", "crates", "  ")
     with pytest.raises(RuleConfigError):
         g.rules_for("unknown")
 
@@ -107,5 +112,5 @@ def test_catalog_has_35_error_rules():
 
 
 def test_instant_is_shared(spark):
-    out = annotate(sample(spark), "sample", RULES)
+    out = annotate(crates(spark), "crates", CRATES)
     assert out.select(F.countDistinct("_dq_checked_at")).first()[0] == 1
