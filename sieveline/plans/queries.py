@@ -22,7 +22,7 @@ from sieveline.operators.rules import (ERROR, WARNING, Rule, annotate, quality_s
 from sieveline.plans import grocery as g
 from sieveline.plans.stages import (decide, gated_publish, gold_stage, quarantine_write,
                                     silver_stage)
-from sieveline.sources.landing import file_ready, file_status, parse_rows, stamp
+from sieveline.sources.landing import faulty_lines, file_ready, file_status, parse_rows, stamp
 from sieveline.sources.store import LayerStore, new_run_id, scratch_dir, work_root
 from sieveline.streaming.jobs import landing_monitor_stream, quarantine_stream
 from sieveline.streaming.sinks import latest_per_key, read_batches
@@ -305,14 +305,13 @@ def quarantine_writes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gated_publishes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each dataset's valid rows published only under its own APPROVED decision."""
-    root = scratch_dir(spark, "publish")
+    store = LayerStore(spark, f"{work_root(spark)}/publish")
     bronze = _as_bronze(spark, source_dir, new_run_id())
     annotated, _, decisions = decide(bronze, _dt.datetime.now(_dt.timezone.utc))
     rows = []
     for dec in decisions.collect():  # one decision row per dataset
         d = dec["dataset"]
-        out = gated_publish(split_valid_invalid(annotated[d])[0], d, dec.asDict(),
-                            f"{root}/{d}")
+        out = gated_publish(split_valid_invalid(annotated[d])[0], d, dec.asDict(), store)
         rows.append((d, out["status"], out["reason"], out["row_count"], out["written"]))
     return spark.createDataFrame(
         rows, "dataset string, status string, reason string, row_count bigint, written boolean")
@@ -336,6 +335,11 @@ def source_preflight(spark: SparkSession, source_dir: str) -> DataFrame:
         .select("file_id", "dataset", "ready")
 
 
+def landing_reject_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every faulty line of the rejected drops with what is wrong, for the sender to correct."""
+    return faulty_lines(_landing(spark, source_dir), g.CSV_SCHEMAS)
+
+
 def landing_ingest_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loaded product drops as one bronze table in a new run directory, read back."""
     loaded = file_status(_landing(spark, source_dir).where(F.col("dataset") == g.PRODUCTS),
@@ -345,7 +349,7 @@ def landing_ingest_products(spark: SparkSession, source_dir: str) -> DataFrame:
     frame = stamp(rows, "file_name", run).drop("file_name")
     store = LayerStore(spark, f"{work_root(spark)}/landing")
     store.write(frame, "bronze", run, g.PRODUCTS)
-    store.record_run("bronze", run, "SUCCESS")
+    store.record_run("bronze", run, "SUCCESS", tables=[g.PRODUCTS])
     return store.read("bronze", g.PRODUCTS, run)
 
 
@@ -359,7 +363,7 @@ def landing_ingest_baskets(spark: SparkSession, source_dir: str) -> DataFrame:
                         F.lit(run).alias("_batch_id"))
     store = LayerStore(spark, f"{work_root(spark)}/landing")
     store.write(frame, "bronze", run, "order_products")
-    store.record_run("bronze", run, "SUCCESS")
+    store.record_run("bronze", run, "SUCCESS", tables=["order_products"])
     return store.read("bronze", "order_products", run)
 
 

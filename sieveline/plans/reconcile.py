@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sieveline.functions.ratios import safe_divide
@@ -222,9 +222,10 @@ def order_fact_audit(fact_orders: DataFrame, orders: DataFrame, fact_source_item
 
 def user_behavior_audit(users: DataFrame, fact_orders: DataFrame,
                         fact_items: DataFrame) -> DataFrame:
-    """Bounds, NULL rules, ratio formulas and a recount of the user aggregate."""
-    from sieveline.plans.star import build_user_behavior
+    """Bounds, NULL rules, ratio formulas and a recount of the user aggregate.
 
+    The recount takes basket measures from the items themselves, not from the order fact.
+    """
     c = F.col
     eligible = c("eval_set").isin("prior", "train")
 
@@ -248,9 +249,19 @@ def user_behavior_audit(users: DataFrame, fact_orders: DataFrame,
                                "days_since_prior_count")).alias("formula_mismatches"))
     base = ["orders_observed", "orders_with_items", "total_items", "reordered_items",
             "days_since_prior_sum", "days_since_prior_count", "distinct_products"]
-    recount = build_user_behavior(fact_orders, fact_items).select(
-        "user_id", "eval_set", *[c(b).alias(f"_r_{b}") for b in base],
-        F.lit(True).alias("_found"))
+    grain = ["user_id", "eval_set"]
+    placed = fact_orders.groupBy(*grain).agg(
+        F.count("order_id").alias("_r_orders_observed"),
+        F.sum("days_since_prior_order").alias("_r_days_since_prior_sum"),
+        F.count("days_since_prior_order").alias("_r_days_since_prior_count"))
+    baskets = fact_items.groupBy(*grain, "order_id").agg(
+        F.count("product_id").alias("n"), F.sum("reordered").alias("again")).groupBy(*grain).agg(
+        F.count("order_id").alias("_orders"), F.sum("n").alias("_r_total_items"),
+        F.sum("again").alias("_r_reordered_items"))
+    bought = fact_items.select(*grain, "product_id").distinct().groupBy(*grain) \
+        .agg(F.count("product_id").alias("_r_distinct_products"))
+    recount = placed.join(baskets, grain, "left").join(bought, grain, "left") \
+        .withColumn("_r_orders_with_items", F.coalesce("_orders", F.lit(0)))
     j = users.join(recount, ["user_id", "eval_set"], "full")
     differs = F.lit(False)
     for b in base:
@@ -264,6 +275,21 @@ def user_behavior_audit(users: DataFrame, fact_orders: DataFrame,
     return out.select(*[c(n).cast("bigint").alias(n) for n in counts], passes.alias("passes"))
 
 
+def reorder_flag_audit(fact_items: DataFrame) -> DataFrame:
+    """Item rows whose ``reordered`` flag disagrees with the user's earlier orders of the product.
+
+    ``earlier_orders`` counts the user's orders of any set that hold the product and have a smaller
+    order_number.  An item fact has one row per order and product, so rows are orders here, and
+    a window holds no more rows than a user has orders.
+    """
+    before = Window.partitionBy("user_id", "product_id").orderBy("order_number") \
+        .rangeBetween(Window.unboundedPreceding, -1)
+    counted = fact_items.withColumn("earlier_orders", F.count("order_id").over(before))
+    right = F.when(F.col("earlier_orders") > 0, 1).otherwise(0)
+    return counted.where(_differs(F.col("reordered"), right)) \
+        .select("order_id", "product_id", "user_id", "eval_set", "reordered", "earlier_orders")
+
+
 def validation_guards(gold: Mapping[str, DataFrame],
                       expected: Mapping[str, DataFrame | None],
                       keys_guarded: Sequence[str] = ()) -> DataFrame:

@@ -29,8 +29,8 @@ from sieveline.plans.star import (DIM_PRODUCT, FACT_ORDER_ITEMS, FACT_ORDERS, GO
                                   build_gold)
 from sieveline.sources.csv_files import SourceUnavailable, preflight, strict_csv_scan
 from sieveline.sources.landing import stamp
-from sieveline.sources.store import (FAILED, SUCCESS, LayerStore, WriteOutcome, new_run_id,
-                                     publish_layer, read_layer, write_table)
+from sieveline.sources.store import (FAILED, LAYERS, SUCCESS, LayerStore, WriteOutcome, new_run_id,
+                                     publish_layer, read_layer, require_apart, write_table)
 
 BRONZE_COLUMNS = ("_ingested_at", "_source_file", "_batch_id")
 QUARANTINE_COLUMNS = ("_quarantined_at", "_quarantine_dataset", "_quarantine_batch_id")
@@ -90,7 +90,13 @@ def bronze_stage(spark: SparkSession, sources: Mapping[str, tuple[str, StructTyp
 
     ``sources`` maps dataset to (CSV path, declared schema).  Rows are kept as
     read; lineage columns are appended.  Returns (dataset, row_count, batch_id).
+    A store whose layer folders overlap each other or a source folder is refused before any write.
     """
+    raw = sorted({path.rstrip("/").rpartition("/")[0] or "." for path, _ in sources.values()})
+    layers = {layer: store.folder(layer) for layer in LAYERS}
+    require_apart(spark, layers)
+    for folder in raw:
+        require_apart(spark, {"raw": folder, **layers})
     batch_id = batch_id or new_run_id()
     problems = {d: e for d, e in preflight(spark, sources, null_value).items() if e}
     if problems:
@@ -105,7 +111,7 @@ def bronze_stage(spark: SparkSession, sources: Mapping[str, tuple[str, StructTyp
     except BaseException:
         store.record_run("bronze", batch_id, FAILED)
         raise
-    store.record_run("bronze", batch_id, SUCCESS)
+    store.record_run("bronze", batch_id, SUCCESS, tables=list(sources))
     return spark.createDataFrame(rows, "dataset string, row_count bigint, batch_id string")
 
 
@@ -132,12 +138,13 @@ def quarantine_write(invalid: DataFrame, dataset: str, attempt_id: str, dest: st
             "path": dest}
 
 
-def gated_publish(valid: DataFrame, dataset: str, decision: Mapping, dest: str,
-                  published_at: _dt.datetime | None = None,
+def gated_publish(valid: DataFrame, dataset: str, decision: Mapping, store: LayerStore,
+                  run_id: str | None = None, published_at: _dt.datetime | None = None,
                   known_rows: int | None = None) -> dict:
     """Replace a silver table only for an APPROVED decision of the same dataset and non-empty rows.
 
-    A refusal reads and writes nothing; the previous table stays as it was.
+    A refusal reads and writes nothing; the previous table stays as it was.  Without a ``run_id``
+    the table is published by itself, at once; with one it is part of a run that the caller records.
     ``known_rows`` skips the emptiness probe when the caller already counted them.
     """
     if decision["dataset"] != dataset:
@@ -155,7 +162,10 @@ def gated_publish(valid: DataFrame, dataset: str, decision: Mapping, dest: str,
         .cast("timestamp"),
         "_publication_status": F.lit(decision["status"]),
         "_publication_reason": F.lit(decision["reason"])})
-    out = write_table(frame, dest, dataset)
+    run = run_id or new_run_id()
+    out = store.write(frame, "silver", run, dataset)
+    if run_id is None:
+        store.record_run("silver", run, SUCCESS, tables=[dataset])
     return {**base, "row_count": out.rows, "written": True}
 
 
@@ -203,7 +213,7 @@ def silver_stage(spark: SparkSession, bronze: Mapping[str, DataFrame], store: La
         invalid = split_valid_invalid(annotated[d["dataset"]])[1]
         quarantine.append(quarantine_write(
             invalid, d["dataset"], attempt_id,
-            f"{store.root}/quarantine/{d['dataset']}/{attempt_id}", known_rows=d["invalid_rows"]))
+            f"{store.folder('quarantine')}/{d['dataset']}/{attempt_id}", known_rows=d["invalid_rows"]))
 
     if any(d["status"] != APPROVED for d in decisions):
         store.record_run("silver", attempt_id, FAILED, "gate refused")
@@ -217,7 +227,6 @@ def silver_stage(spark: SparkSession, bronze: Mapping[str, DataFrame], store: La
     try:
         for d in decisions:
             valid = split_valid_invalid(annotated[d["dataset"]])[0]
-            dest = store.path("silver", attempt_id, d["dataset"])
             if writer is not None:
                 frame = valid.withColumns({
                     "_published_at": F.lit(published_at).cast("timestamp"),
@@ -228,12 +237,12 @@ def silver_stage(spark: SparkSession, bronze: Mapping[str, DataFrame], store: La
                                      "reason": d["reason"], "row_count": out.rows,
                                      "written": True})
             else:
-                publications.append(gated_publish(valid, d["dataset"], d, dest, published_at,
-                                                  known_rows=d["valid_rows"]))
+                publications.append(gated_publish(valid, d["dataset"], d, store, attempt_id,
+                                                  published_at, known_rows=d["valid_rows"]))
     except BaseException:
         store.record_run("silver", attempt_id, FAILED, "publication stopped")
         raise
-    store.record_run("silver", attempt_id, SUCCESS)
+    store.record_run("silver", attempt_id, SUCCESS, tables=[d["dataset"] for d in decisions])
     return SilverResult(attempt_id, decisions, quarantine, True, publications)
 
 
@@ -292,7 +301,7 @@ def gold_stage(spark: SparkSession, silver: Mapping[str, DataFrame], store: Laye
         if error is not None:
             store.record_run("gold", run_id, FAILED, "layer write stopped")
             raise LayerWriteFailed([r.asDict() for r in report.collect()], error)
-        store.record_run("gold", run_id, SUCCESS)
+        store.record_run("gold", run_id, SUCCESS, tables=GOLD_TABLES)
     finally:
         for frame in held:
             frame.unpersist()

@@ -62,7 +62,6 @@ def build_dim_product(products: DataFrame, aisles: DataFrame,
         G.orphan_guard(p, ["department_id"], d, ["department_id"],
                        "products_without_department"),
     ])
-    # Aisles and departments are small lookup tables: broadcast them behind the bound.
     dim = p.join(a, "aisle_id", "left") \
         .join(d, "department_id", "left")
     return dim.select(*DIM_COLUMNS), guards

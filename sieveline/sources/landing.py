@@ -140,6 +140,49 @@ def file_ready(landing: DataFrame, schemas: Mapping[str, StructType],
         .withColumn("ready", ready).drop("_lines")
 
 
+def _line_fault(line: Column, schema: StructType) -> Column:
+    """``fault`` and ``column_name`` of a data line; both NULL if the line is right."""
+    def made(fault: str | None, column: str | None = None) -> Column:
+        return F.struct(F.lit(fault).cast("string").alias("fault"),
+                        F.lit(column).cast("string").alias("column_name"))
+
+    def judged(values: Column) -> Column:
+        fault = F.when(~line.rlike(LINE_PATTERN) | (F.size(values) != len(schema.fields)),
+                       made("FIELD_COUNT"))
+        for i, f in enumerate(schema.fields):
+            fault = fault.when(~_type_ok(F.get(values, i), f.dataType), made("BAD_VALUE", f.name))
+        return fault.otherwise(made(None))
+
+    return F.get(F.transform(F.array(F.transform(field_values(line), unquote)), judged), 0)
+
+
+def faulty_lines(landing: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
+    """One row per faulty line: file_id, line_number (from 1), fault, column_name, line.
+
+    HEADER: line 1 is not the declared header, and the other lines are not judged; a file without
+    text has one empty line, and a data set without a schema no right header.  FIELD_COUNT: the line does
+    not split into as many fields as the header, stray quotes included.  BAD_VALUE: a field does not
+    parse as its type; ``column_name`` is the first such column.  Files that load give no row.
+    """
+    lines = F.col("_lines")
+
+    def data_faults(schema: StructType) -> Column:
+        data = F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))
+        found = F.transform(data, lambda line, i: F.struct(
+            (i + 2).alias("line_number"), _line_fault(line, schema).alias("why"), line.alias("line")))
+        return F.when(F.get(lines, 0) == header_of(schema), found)
+
+    header = F.array(F.struct(F.lit(1).alias("line_number"), F.struct(
+        F.lit("HEADER").alias("fault"), F.lit(None).cast("string").alias("column_name")).alias("why"),
+        F.get(lines, 0).alias("line")))
+    faults = F.coalesce(_per_dataset(F.col("dataset"), schemas, data_faults), header)
+    content = F.coalesce("content", F.lit(""))
+    return landing.select("file_id", "dataset", F.when(content == "", F.array(F.lit("")))
+                          .otherwise(lines_of(content)).alias("_lines")) \
+        .select("file_id", F.explode(F.filter(faults, lambda x: x["why"]["fault"].isNotNull())).alias("f")) \
+        .select("file_id", "f.line_number", "f.why.fault", "f.why.column_name", "f.line")
+
+
 def parse_rows(loaded: DataFrame, schema: StructType, content_col: str = "content",
                keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per data line of already validated files (``keep`` columns carried along)."""

@@ -1,8 +1,8 @@
 """File manifests (size and SHA-256 of every file under a folder) and their comparison.
 
-Listing uses the Hadoop file system of the path, so hidden names (``_SUCCESS``,
-``.crc`` files) and empty files are included, which a ``binaryFile`` scan
-would skip.  Hashing is spread over tasks, one file per row, streaming each
+Listing uses the Hadoop file system of the path, for local paths the one that
+shows checksum files too, so hidden names (``_SUCCESS``, ``.crc`` files) and empty
+files are included, which a ``binaryFile`` scan would skip.  Hashing is spread over tasks, one file per row, streaming each
 file in chunks; only the file list (metadata) passes through the driver.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from urllib.parse import urlparse
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,10 @@ def list_files(spark: SparkSession, directory: str) -> list[tuple[str, str, int]
     """(relative name, full path, size) of every file under ``directory``, recursively."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(directory)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    fs = root.getFileSystem(conf)
+    if fs.getUri().getScheme() == "file":
+        fs = jvm.org.apache.hadoop.fs.FileSystem.getLocal(conf).getRawFileSystem()
     if not fs.exists(root):
         return []
     base = fs.makeQualified(root).toString().rstrip("/")
@@ -39,10 +42,10 @@ def list_files(spark: SparkSession, directory: str) -> list[tuple[str, str, int]
 
 def _open(path: str):
     if path.startswith("file:"):
-        return open(urlparse(path).path, "rb")
+        return open("/" + path[5:].lstrip("/"), "rb")
     import pyarrow.fs as pafs
 
-    fs, inner = pafs.FileSystem.from_uri(path)
+    fs, inner = pafs.FileSystem.from_uri(quote(path, safe=":/@"))
     return fs.open_input_stream(inner)
 
 

@@ -3,18 +3,21 @@
 Layout: ``<root>/<layer>/<run_id>/<table>`` holds one table of one run, written
 with ``errorifexists`` so nothing is ever overwritten in place, and
 ``<root>/_runs`` is an append-only log of finished runs.  A run becomes
-visible only when its SUCCESS row is appended after all its tables are
-written, so a failed, stopped or refused run leaves the previous tables
+visible only when its SUCCESS row, which names its tables, is appended after all of
+them are written, so a failed, stopped or refused run leaves the previous tables
 readable and whole.  Readers name a run id, or take the latest successful
-one.  The format is a parameter; Parquet is the default.
+run that wrote the table, so replacing one table hides no other.  The format is
+a parameter; Parquet is the default.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import itertools
+import posixpath
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,7 +27,12 @@ SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 RUN_LOG = "_runs"
 RUN_LOG_SCHEMA = ("layer string, run_id string, status string, finished_at timestamp, "
-                  "detail string")
+                  "detail string, tables array<string>")
+LAYERS = ("bronze", "silver", "gold", "quarantine")
+
+
+class OverlappingFolders(ValueError):
+    """Two folders of a run are equal or one lies inside the other."""
 
 
 def new_run_id() -> str:
@@ -59,6 +67,38 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}/{new_run_id()}"
 
 
+def stored(spark: SparkSession, purpose: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that writes a frame to a fresh folder and reads it back.
+
+    What several jobs use is then computed once and survives lost executors.
+    """
+    def keep(frame: DataFrame) -> DataFrame:
+        path = scratch_dir(spark, purpose)
+        frame.write.parquet(path)
+        return spark.read.parquet(path)
+
+    return keep
+
+
+def require_apart(spark: SparkSession, folders: Mapping[str, str]) -> None:
+    """Raise ``OverlappingFolders`` if any two folders are equal or nested.
+
+    '.', '..' and trailing slashes are resolved first; nothing is read or written.
+    """
+    resolved = {name: _resolved(spark, path) for name, path in folders.items()}
+    for (one, a), (other, b) in itertools.combinations(resolved.items(), 2):
+        if f"{a}/".startswith(f"{b}/") or f"{b}/".startswith(f"{a}/"):
+            raise OverlappingFolders(f"{one} ({a}) and {other} ({b}) overlap")
+
+
+def _resolved(spark: SparkSession, path: str) -> str:
+    """The path with its file system's name in front and without '.', '..' or a last slash."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    full = fs.makeQualified(hpath).toUri()
+    return f"{full.getScheme()}://{full.getAuthority() or ''}{posixpath.normpath(full.getPath())}".rstrip("/")
+
+
 @dataclass
 class WriteOutcome:
     table: str
@@ -67,16 +107,25 @@ class WriteOutcome:
 
 
 class LayerStore:
-    """Tables of one storage root, by layer, run and table name."""
+    """Tables of one storage root, by layer, run and table name.
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    ``folders`` may place layers elsewhere than in ``<root>/<layer>``; the run log stays in the root.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
+                 folders: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self.folders = dict(folders or {})
+
+    def folder(self, layer: str) -> str:
+        """Folder of all runs of a layer."""
+        return self.folders.get(layer, f"{self.root}/{layer}").rstrip("/")
 
     def path(self, layer: str, run_id: str, table: str) -> str:
         """Folder of one table of one run."""
-        return f"{self.root}/{layer}/{run_id}/{table}"
+        return f"{self.folder(layer)}/{run_id}/{table}"
 
     def write(self, frame: DataFrame, layer: str, run_id: str, table: str) -> WriteOutcome:
         """Write one table of one run; the row count is observed during the write itself."""
@@ -84,15 +133,16 @@ class LayerStore:
         return write_table(frame, dest, table, self.fmt)
 
     def read(self, layer: str, table: str, run_id: str | None = None) -> DataFrame:
-        """One table of a pinned run, or of the latest successful run."""
-        run = run_id or self.latest_run(layer)
+        """One table of a pinned run, or of the latest successful run that wrote it."""
+        run = run_id or self.latest_run(layer, [table])
         if run is None:
-            raise FileNotFoundError(f"no successful run in layer {layer!r}")
+            raise FileNotFoundError(f"no successful run wrote {table!r} in layer {layer!r}")
         return self.spark.read.format(self.fmt).load(self.path(layer, run, table))
 
-    def record_run(self, layer: str, run_id: str, status: str, detail: str = "") -> None:
-        """Append one row to the run log; SUCCESS makes the run's tables the latest."""
-        row = [(layer, run_id, status, _dt.datetime.now(_dt.timezone.utc), detail)]
+    def record_run(self, layer: str, run_id: str, status: str, detail: str = "",
+                   tables: Sequence[str] = ()) -> None:
+        """Append one row to the run log; SUCCESS makes the ``tables`` of the run the latest."""
+        row = [(layer, run_id, status, _dt.datetime.now(_dt.timezone.utc), detail, list(tables))]
         self.spark.createDataFrame(row, RUN_LOG_SCHEMA).coalesce(1).write.mode("append") \
             .parquet(f"{self.root}/{RUN_LOG}")
 
@@ -101,11 +151,14 @@ class LayerStore:
         log = f"{self.root}/{RUN_LOG}"
         if not _exists(self.spark, log):
             return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
-        return self.spark.read.parquet(log)
-
-    def latest_run(self, layer: str) -> str | None:
-        """Run id of the last successful run of a layer (reads the tiny run log only)."""
-        top = self.runs().where((F.col("layer") == layer) & (F.col("status") == SUCCESS)) \
+        return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(log)
+
+    def latest_run(self, layer: str, tables: Sequence[str] = ()) -> str | None:
+        """Run id of a layer's last successful run that wrote all ``tables`` (reads the run log only)."""
+        wrote = F.lit(True)
+        for table in tables:
+            wrote = wrote & F.array_contains("tables", table)
+        top = self.runs().where((F.col("layer") == layer) & (F.col("status") == SUCCESS) & wrote) \
             .orderBy(F.col("finished_at").desc(), F.col("run_id").desc()).select("run_id") \
             .limit(1).collect()
         return top[0]["run_id"] if top else None
@@ -113,13 +166,13 @@ class LayerStore:
 
 def read_layer(store: LayerStore, layer: str, tables: Sequence[str],
                run_id: str | None = None) -> dict[str, DataFrame]:
-    """All tables of one run of a layer (the latest successful run unless pinned).
+    """All tables of one run of a layer (unless pinned, the latest successful run that wrote them all).
 
     The run is resolved once, so every table comes from the same run.
     """
-    run = run_id or store.latest_run(layer)
+    run = run_id or store.latest_run(layer, tables)
     if run is None:
-        raise FileNotFoundError(f"no successful run in layer {layer!r}")
+        raise FileNotFoundError(f"no successful run wrote {list(tables)} in layer {layer!r}")
     return {t: store.read(layer, t, run) for t in tables}
 
 

@@ -11,6 +11,7 @@
   (dataset, day), so it stays small.
 
 Every job returns the started ``StreamingQuery``; callers choose the trigger.
+State is kept in RocksDB, on the executors' disks, as it may outgrow their memory.
 """
 
 from __future__ import annotations
@@ -26,13 +27,26 @@ from sieveline.operators.rules import Rule, annotate, split_valid_invalid
 from sieveline.sources.landing import LOADED, REJECTED, file_status
 from sieveline.streaming.sinks import batch_writer
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _start(frame: DataFrame, sink: str, checkpoint: str, mode: str,
            trigger: Mapping | None) -> StreamingQuery:
     writer = frame.writeStream.outputMode(mode).option("checkpointLocation", checkpoint) \
         .foreachBatch(batch_writer(sink))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    # A query takes its settings when it starts; the session gets its own back.
+    conf = frame.sparkSession.conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        if before is None:
+            conf.unset(STATE_STORE)
+        else:
+            conf.set(STATE_STORE, before)
 
 
 def basket_rollup_stream(lines: DataFrame, sink: str, checkpoint: str,
