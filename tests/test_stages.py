@@ -131,13 +131,13 @@ def test_sinks_refuse_bad_input_and_skip_empty(spark, scratch):
     bronze = annotated.withColumns({"_ingested_at": F.current_timestamp(),
                                     "_source_file": F.lit("x"), "_batch_id": F.lit("b")})
     refused = gated_publish(bronze, "d", {"dataset": "d", "status": "BLOCKED", "reason": "r"},
-                            f"{scratch}/s")
+                            LayerStore(spark, scratch))
     assert refused["written"] is False and refused["row_count"] == 0
     with pytest.raises(ValueError):
         gated_publish(bronze, "d", {"dataset": "e", "status": "APPROVED", "reason": "r"},
-                      f"{scratch}/s")
+                      LayerStore(spark, scratch))
     ok = gated_publish(bronze, "d", {"dataset": "d", "status": "APPROVED", "reason": "r"},
-                       f"{scratch}/s")
+                       LayerStore(spark, scratch))
     assert ok["written"] and ok["row_count"] == 1
     assert SourceUnavailable({"x": "y"}).failures == {"x": "y"}
 
@@ -153,9 +153,9 @@ def test_audits_after_a_clean_run(spark, scratch, tmp_path):
     full_run(spark, raw, store)
     sources = {d: strict_csv_scan(spark, p, s) for d, (p, s) in csv_sources(raw).items()}
     built, _ = build_gold(silver_inputs({d: store.read("silver", d) for d in g.DATASETS}))
-    keep = {"gold_dim_product": built["gold_dim_product"],
-            "gold_fact_order_items": built["gold_fact_order_items"],
-            "gold_fact_orders": built["gold_fact_orders"], "gold_user_behavior": None}
+    items = sources[g.PRIOR].unionByName(sources[g.TRAIN])
+    keep = {"gold_dim_product": sources[g.PRODUCTS], "gold_fact_order_items": items,
+            "gold_fact_orders": sources[g.ORDERS], "gold_user_behavior": None}
     report = audits.publication_report(store, sources, keep, g.DATASETS, f"{scratch}/audit")
     rows = report.collect()
     assert len(rows) == 16 and len({r["run_id"] for r in rows}) == 1

@@ -5,123 +5,137 @@ from sieveline.functions.ratios import safe_divide
 from sieveline.operators.guards import GuardFailed, enforce
 from sieveline.plans import grocery as g
 from sieveline.plans import metrics as M
-from sieveline.plans.star import (build_dim_product, build_fact_order_items, build_fact_orders,
-                                  build_gold, build_user_behavior)
-
-ORDERS = [(1, 1, "prior", 1, 0, 8, None), (2, 1, "prior", 2, 1, 9, 4.0),
-          (3, 2, "prior", 1, 2, 10, None), (4, 1, "train", 3, 3, 11, 8.0),
-          (5, 2, "test", 2, 4, 12, 12.0), (6, 3, "test", 1, 5, 13, None)]
-PRIOR = [(1, 10, 1, 0), (1, 20, 2, 0), (1, 30, 3, 0), (2, 10, 1, 1), (3, 20, 1, 1)]
-TRAIN = [(4, 10, 1, 1), (4, 30, 2, 0)]
-PRODUCTS = [(10, "a", 1, 8), (20, "b", 1, 8), (30, "c", 2, 9), (40, "never sold", 2, 9)]
-AISLES = [(1, "aisle one"), (2, "aisle two")]
-DEPARTMENTS = [(8, "dep eight"), (9, "dep nine")]
-
-
-def silver(spark, **over):
-    data = {g.ORDERS: ORDERS, g.PRIOR: PRIOR, g.TRAIN: TRAIN, g.PRODUCTS: PRODUCTS,
+from sieveline.plans.reconcile import reorder_flag_audit, user_behavior_audit
+from sieveline.plans.star import build_gold
+
+# A made-up shop with two customers: 71 comes back after two weeks and after a month, 72 orders twice
+# on one day, again a week later, and has a last order whose basket is withheld.  Nobody buys candles.
+ORDERS = [(501, 71, "prior", 1, 6, 20, None), (502, 71, "prior", 2, 6, 21, 14.0),
+          (503, 71, "train", 3, 2, 7, 30.0),
+          (610, 72, "prior", 1, 0, 0, None), (611, 72, "prior", 2, 0, 23, 0.0),
+          (612, 72, "prior", 3, 3, 12, 7.0), (613, 72, "test", 4, 3, 12, 9.0)]
+MILK, BREAD, SOAP, CANDLES = 900, 901, 902, 903
+PRIOR = [(501, MILK, 1, 0), (501, BREAD, 2, 0), (502, BREAD, 1, 1), (610, SOAP, 1, 0),
+         (611, SOAP, 1, 1), (611, MILK, 2, 0), (612, SOAP, 1, 1), (612, MILK, 2, 1), (612, BREAD, 3, 0)]
+TRAIN = [(503, MILK, 1, 1), (503, BREAD, 2, 1)]
+PRODUCTS = [(MILK, "oat milk", 31, 4), (BREAD, "rye bread", 32, 4), (SOAP, "soap", 33, 5),
+            (CANDLES, "candles", 33, 5)]
+AISLES = [(31, "drinks"), (32, "bakery"), (33, "bathroom")]
+DEPARTMENTS = [(4, "pantry"), (5, "home")]
+
+
+def shop(spark, **more):
+    """The shop's tables, each with ``more`` rows of its own."""
+    rows = {g.ORDERS: ORDERS, g.PRIOR: PRIOR, g.TRAIN: TRAIN, g.PRODUCTS: PRODUCTS,
             g.AISLES: AISLES, g.DEPARTMENTS: DEPARTMENTS}
-    data.update(over)
-    return {d: spark.createDataFrame(rows, g.TABLE_SCHEMAS[d]) for d, rows in data.items()}
-
-
-def test_user_aggregate_by_hand(spark):
-    gold, guards = build_gold(silver(spark))
-    enforce(guards)
-    rows = {(r["user_id"], r["eval_set"]): r.asDict()
-            for r in gold["gold_user_behavior"].collect()}
-    assert len(rows) == 5
-    u1p = rows[(1, "prior")]
-    assert (u1p["orders_observed"], u1p["orders_with_items"], u1p["total_items"],
-            u1p["reordered_items"], u1p["days_since_prior_sum"], u1p["days_since_prior_count"],
-            u1p["distinct_products"], u1p["reorder_rate"]) == (2, 2, 4, 1, 4.0, 1, 3, 0.25)
-    u2t = rows[(2, "test")]
-    assert (u2t["orders_with_items"], u2t["total_items"], u2t["distinct_products"],
-            u2t["reorder_rate"], u2t["avg_days_since_prior_order"]) == (0, None, None, None, 12.0)
-    u3t = rows[(3, "test")]
-    assert (u3t["days_since_prior_sum"], u3t["days_since_prior_count"]) == (None, 0)
-    prior = M.eval_set_reorder_rollup(gold["gold_user_behavior"], gold["gold_fact_order_items"]) \
-        .where("eval_set = 'prior'").first()
-    assert prior["reorder_rate"] == pytest.approx(0.4)  # ratio of sums, not the 0.625 mean
-
-
-def test_order_fact_keeps_test_baskets_unknown(spark):
-    s = silver(spark)
-    items, _ = build_fact_order_items(s[g.PRIOR], s[g.TRAIN], s[g.ORDERS])
-    orders, guards = build_fact_orders(s[g.ORDERS], items)
-    enforce(guards)
-    got = {r["order_id"]: (r["item_count"], r["reordered_item_count"], r["items_available"])
-           for r in orders.collect()}
-    assert got == {1: (3, 0, True), 2: (1, 1, True), 3: (1, 1, True), 4: (2, 1, True),
-                   5: (None, None, False), 6: (None, None, False)}
-
-
-def test_dimension_keeps_unsold_products(spark):
-    s = silver(spark)
-    dim, guards = build_dim_product(s[g.PRODUCTS], s[g.AISLES], s[g.DEPARTMENTS])
-    enforce(guards)
-    assert dim.where("product_id = 40").first()["department"] == "dep nine"
-
-
-@pytest.mark.parametrize("change,guard", [
-    ({g.PRIOR: PRIOR + [(4, 20, 3, 0)]}, "prior_items_without_prior_order"),
-    ({g.TRAIN: TRAIN + [(1, 40, 3, 0)]}, "train_items_without_train_order"),
-    ({g.PRIOR: PRIOR + [(1, 10, 9, 0)]}, "key_order_items_union"),
-    ({g.TRAIN: TRAIN + [(1, 10, 4, 0)]}, "key_order_items_union"),
-    ({g.PRIOR: PRIOR + [(3, 30, 2, 2)]}, "items_reordered_allowed"),
-    ({g.PRIOR: PRIOR + [(3, 30, 2, None)]}, "items_reordered_allowed"),
-    ({g.ORDERS: ORDERS + [(7, 4, "prior", 1, 0, 1, None)]}, "prior_orders_without_items"),
-    ({g.PRIOR: PRIOR + [(5, 30, 1, 0)]}, "test_orders_with_items"),
-    ({g.ORDERS: ORDERS + [ORDERS[0]]}, "key_orders"),
-    ({g.PRODUCTS: PRODUCTS + [(None, "x", 1, 8)]}, "key_products"),
-    ({g.AISLES: AISLES + [AISLES[0]]}, "key_aisles"),
-    ({g.AISLES: []}, "products_without_aisle"),
-    ({g.DEPARTMENTS: []}, "products_without_department"),
-    ({g.PRIOR: PRIOR + [(3, 99, 2, 0)]}, "items_without_product"),
-])
-def test_bad_inputs_are_refused(spark, change, guard):
-    _, guards = build_gold(silver(spark, **change))
-    with pytest.raises(GuardFailed) as err:
-        enforce(guards)
-    assert guard in err.value.failed
-
-
-def test_safe_divide_under_ansi(spark):
-    df = spark.createDataFrame([(1, 0), (0, 0), (1, None), (1, 2), (1, -1)], "n int, d int")
-    assert [r[0] for r in df.select(safe_divide("n", "d")).collect()] == \
-        [None, None, None, 0.5, None]
-
-
-def test_metrics_on_small_gold(spark):
-    gold, guards = build_gold(silver(spark))
-    enforce(guards)
-    items, dim = gold["gold_fact_order_items"], gold["gold_dim_product"]
-    orders, users = gold["gold_fact_orders"], gold["gold_user_behavior"]
-    top = [tuple(r) for r in M.top_products(items, dim).orderBy("rank").collect()]
-    assert top == [(1, 10, 3, "a"), (2, 20, 2, "b"), (3, 30, 2, "c")]
-    dep = [tuple(r) for r in M.top_departments(items, dim).orderBy("rank").collect()]
-    assert dep == [(1, 8, "dep eight", 5), (2, 9, "dep nine", 2)]
-    aisle = {r["aisle_id"]: (r["items"], r["orders"], r["buyers"])
-             for r in M.aisle_item_kpis(items, dim).collect()}
-    assert aisle == {1: (5, 4, 2), 2: (2, 2, 1)}
-    kpis = {r["eval_set"]: (r["eligible_orders"], r["mean_basket_size"])
-            for r in M.basket_kpis(orders).collect()}
-    assert kpis == {"prior": (3, 5 / 3), "train": (1, 2.0)}
-    h = M.headline_metrics(orders, items, dim).first()
-    assert (h["orders"], h["items"], h["users"], h["products"]) == (6, 7, 3, 4)
-    assert h["avg_items_per_eligible_order"] == pytest.approx(7 / 4)
-
-
-def test_reorder_rate_buckets_are_exact_on_tenths(spark):
-    rates = [0.0, 0.3, 0.29999, 0.7, 1.0, 0.95, None]
-    users = spark.createDataFrame([(i, "prior", r) for i, r in enumerate(rates)],
+    return {d: spark.createDataFrame(r + more.get(d, []), g.TABLE_SCHEMAS[d]) for d, r in rows.items()}
+
+
+@pytest.fixture(scope="module")
+def gold(spark):
+    tables, found = build_gold(shop(spark))
+    enforce(found)
+    return {name: frame.cache() for name, frame in tables.items()}
+
+
+def test_user_measures(gold):
+    rows = {tuple(r)[:2]: tuple(r)[2:] for r in gold["gold_user_behavior"].collect()}
+    assert rows == {
+        (71, "prior"): (2, 2, 3, 1, 14.0, 1, 2, 1 / 3, 1.5, 14.0),
+        (71, "train"): (1, 1, 2, 2, 30.0, 1, 2, 1.0, 2.0, 30.0),
+        (72, "prior"): (3, 3, 6, 3, 7.0, 2, 3, 0.5, 2.0, 3.5),
+        (72, "test"): (1, 0, None, None, 9.0, 1, None, None, None, 9.0)}
+
+
+def test_withheld_baskets_stay_unknown(gold):
+    rows = {r["order_id"]: (r["item_count"], r["reordered_item_count"], r["has_reordered_item"],
+                            r["items_available"]) for r in gold["gold_fact_orders"].collect()}
+    assert rows == {501: (2, 0, False, True), 502: (1, 1, True, True), 503: (2, 2, True, True),
+                    610: (1, 0, False, True), 611: (2, 1, True, True), 612: (3, 2, True, True),
+                    613: (None, None, None, False)}
+
+
+def test_dimension_has_every_product(gold):
+    names = {r["product_id"]: (r["aisle"], r["department"]) for r in gold["gold_dim_product"].collect()}
+    assert names == {MILK: ("drinks", "pantry"), BREAD: ("bakery", "pantry"),
+                     SOAP: ("bathroom", "home"), CANDLES: ("bathroom", "home")}
+
+
+# Several faults at once, each of which has to be named.
+FAULTS = {
+    "catalog": (
+        {g.PRODUCTS: [(None, "no number", 31, 4), (904, "no shelf", 39, 4), (905, "no home", 31, 9)],
+         g.AISLES: [(32, "bread")], g.DEPARTMENTS: [(5, "household")]},
+        {"key_products", "key_aisles", "key_departments", "products_without_aisle",
+         "products_without_department"}),
+    "baskets": (
+        {g.PRIOR: [(503, SOAP, 3, 0), (610, SOAP, 2, 0), (612, 999, 4, 0), (613, MILK, 1, 0),
+                   (502, MILK, 2, None)],
+         g.ORDERS: [(614, 72, "prior", 5, 1, 1, 2.0)]},
+        {"prior_items_without_prior_order", "key_order_items_union", "items_without_product",
+         "items_reordered_allowed", "prior_orders_without_items", "test_orders_with_items"}),
+    "orders": (
+        {g.ORDERS: [ORDERS[-1], (615, None, "test", 5, 1, 1, 2.0), (616, 72, "later", 6, 1, 1, 2.0),
+                    (617, 71, "train", 4, 1, 1, 2.0)],
+         g.TRAIN: [(501, CANDLES, 3, 0)]},
+        {"key_orders", "orders_user_present", "orders_eval_set_known",
+         "train_items_without_train_order", "train_orders_without_items"}),
+}
+
+
+@pytest.mark.parametrize("where", FAULTS)
+def test_all_faults_are_named(spark, where):
+    more, expected = FAULTS[where]
+    with pytest.raises(GuardFailed) as refusal:
+        enforce(build_gold(shop(spark, **more))[1])
+    assert expected <= set(refusal.value.failed)
+
+
+def test_rates_have_no_value_without_a_positive_base(spark):
+    pairs = spark.createDataFrame([(3, 4), (0, 5), (3, 0), (3, -4), (3, None), (None, 4)], "a int, b int")
+    assert [r[0] for r in pairs.select(safe_divide("a", "b")).collect()] == [0.75, 0.0, None, None, None, None]
+
+
+def test_metrics(gold):
+    items, dim, orders = (gold[f"gold_{t}"] for t in ("fact_order_items", "dim_product", "fact_orders"))
+    # Milk and bread are in four orders each: the smaller number comes first.
+    assert [tuple(r) for r in M.top_products(items, dim).orderBy("rank").collect()] == \
+        [(1, MILK, 4, "oat milk"), (2, BREAD, 4, "rye bread"), (3, SOAP, 3, "soap")]
+    assert [tuple(r) for r in M.top_departments(items, dim).orderBy("rank").collect()] == \
+        [(1, 4, "pantry", 8), (2, 5, "home", 3)]
+    assert {r["aisle"]: (r["items"], r["orders"], r["buyers"])
+            for r in M.aisle_item_kpis(items, dim).collect()} == \
+        {"drinks": (4, 4, 2), "bakery": (4, 4, 2), "bathroom": (3, 3, 1)}
+    assert {r["eval_set"]: (r["eligible_orders"], r["mean_basket_size"])
+            for r in M.basket_kpis(orders).collect()} == {"prior": (5, 1.8), "train": (1, 2.0)}
+    total = M.headline_metrics(orders, items, dim).first()
+    assert (total["orders"], total["items"], total["users"], total["products"]) == (7, 11, 2, 4)
+    assert total["avg_items_per_eligible_order"] == pytest.approx(11 / 6)
+    rates = {r["eval_set"]: r["reorder_rate"]
+             for r in M.eval_set_reorder_rollup(gold["gold_user_behavior"], items).collect()}
+    assert rates == {"prior": pytest.approx(4 / 9), "train": 1.0}  # sums first, then the ratio
+
+
+def test_rates_fall_into_exact_tenths(spark):
+    users = spark.createDataFrame([(n, "prior", n / 10) for n in range(11)] + [(11, "prior", 0.5999999),
+                                                                             (12, "test", None)],
                                   "user_id long, eval_set string, reorder_rate double")
     got = {r["bucket"]: r["users"] for r in M.users_by_reorder_rate(users).collect()}
-    assert got == {0: 1, 3: 1, 2: 1, 7: 1, 9: 2}
+    assert got == {**dict.fromkeys(range(9), 1), 5: 2, 9: 2}
+
+
+def test_user_audit_finds_a_builder_that_loses_orders(gold):
+    users, orders, items = (gold[f"gold_{t}"] for t in ("user_behavior", "fact_orders", "fact_order_items"))
+    assert user_behavior_audit(users, orders, items).first()["passes"]
+    # As a builder would count that leaves out the first order of each user.
+    short = users.withColumn("orders_with_items", F.greatest(F.col("orders_with_items") - 1, F.lit(0)))
+    assert user_behavior_audit(short, orders, items).first()["recount_mismatches"] == 3
 
 
-def test_user_behavior_recount_matches(spark):
-    gold, _ = build_gold(silver(spark))
-    again = build_user_behavior(gold["gold_fact_orders"], gold["gold_fact_order_items"])
-    assert again.exceptAll(gold["gold_user_behavior"]).count() == 0
-    assert gold["gold_fact_order_items"].where(F.col("item_count") != 1).count() == 0
+def test_wrong_reorder_flags(spark, gold):
+    items = gold["gold_fact_order_items"]
+    assert reorder_flag_audit(items).count() == 0
+    flags = F.when(F.col("order_id") == 612, 0).when(F.col("order_id") == 610, 1).otherwise(F.col("reordered"))
+    wrong = reorder_flag_audit(items.withColumn("reordered", flags)).collect()
+    assert {(r["order_id"], r["product_id"], r["reordered"], r["earlier_orders"]) for r in wrong} == \
+        {(610, SOAP, 1, 0), (612, SOAP, 0, 2), (612, MILK, 0, 1)}
