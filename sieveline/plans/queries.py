@@ -23,6 +23,7 @@ from sieveline.plans import grocery as g
 from sieveline.plans.stages import (decide, gated_publish, gold_stage, quarantine_write,
                                     silver_stage)
 from sieveline.sources.landing import faulty_lines, file_ready, file_status, parse_rows, stamp
+from sieveline.sources.landing_days import ingest_days
 from sieveline.sources.store import LayerStore, new_run_id, scratch_dir, work_root
 from sieveline.streaming.jobs import landing_monitor_stream, quarantine_stream
 from sieveline.streaming.sinks import latest_per_key, read_batches
@@ -367,6 +368,11 @@ def landing_ingest_baskets(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read("bronze", "order_products", run)
 
 
+def landing_day_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All loaded drops of every business day as bronze runs by day, re-sent copies kept and flagged."""
+    return ingest_days(_landing(spark, source_dir), g.CSV_SCHEMAS, f"{work_root(spark)}/landing-days")
+
+
 # DuckDB statements of the two landing jobs over a ``landing_files`` view: the same
 # dialect, written with DuckDB list lambdas and RE2 patterns.
 _FIELD = '(?:"(?:[^"]|"")*"|[^,"]*)'

@@ -25,8 +25,8 @@ from sieveline.operators.rules import (ANNOTATION_COLUMNS, annotate, quality_sum
                                        split_valid_invalid)
 from sieveline.plans import grocery as g
 from sieveline.plans.reconcile import validation_guards
-from sieveline.plans.star import (DIM_PRODUCT, FACT_ORDER_ITEMS, FACT_ORDERS, GOLD_TABLES,
-                                  build_gold)
+from sieveline.plans.star import (DIM_PRODUCT, FACT_ORDER_ITEMS, FACT_ORDERS, GOLD_SOURCES,
+                                  GOLD_TABLES, build_gold)
 from sieveline.sources.csv_files import SourceUnavailable, preflight, strict_csv_scan
 from sieveline.sources.landing import stamp
 from sieveline.sources.store import (FAILED, LAYERS, SUCCESS, LayerStore, WriteOutcome, new_run_id,
@@ -35,6 +35,7 @@ from sieveline.sources.store import (FAILED, LAYERS, SUCCESS, LayerStore, WriteO
 BRONZE_COLUMNS = ("_ingested_at", "_source_file", "_batch_id")
 QUARANTINE_COLUMNS = ("_quarantined_at", "_quarantine_dataset", "_quarantine_batch_id")
 PUBLICATION_COLUMNS = ("_published_at", "_publication_status", "_publication_reason")
+LINEAGE = "lineage"  # table of each gold run that names the files and runs behind its tables
 
 Writer = Callable[[DataFrame, str, str], WriteOutcome]
 
@@ -262,16 +263,31 @@ def gold_expected(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame | None
             FACT_ORDERS: silver[g.ORDERS]}
 
 
+def table_lineage(silver: Mapping[str, DataFrame], silver_run: str, gold_run: str) -> DataFrame:
+    """One row per gold table, dataset behind it, source file and bronze batch, with the rows from there."""
+    tables = [F.struct(F.lit(t).alias("table_name"), F.lit(d).alias("dataset"))
+              for t, datasets in GOLD_SOURCES.items() for d in datasets]
+    sources = union_all([
+        silver[d].groupBy(F.element_at(F.split("_source_file", "/"), -1).alias("source_file"),
+                          F.col("_batch_id").alias("bronze_batch_id"))
+        .agg(F.count(F.lit(1)).alias("source_rows")).withColumn("dataset", F.lit(d)) for d in g.DATASETS])
+    behind = sources.sparkSession.range(1).select(F.inline(F.array(*tables)))
+    return behind.join(sources, "dataset").select(
+        "table_name", "dataset", "source_file", "source_rows", "bronze_batch_id",
+        F.lit(silver_run).alias("silver_run_id"), F.lit(gold_run).alias("gold_run_id"))
+
+
 def gold_stage(spark: SparkSession, silver: Mapping[str, DataFrame], store: LayerStore,
-               run_id: str | None = None, destinations: Mapping[str, str] | None = None
-               ) -> DataFrame:
+               run_id: str | None = None, destinations: Mapping[str, str] | None = None,
+               silver_run: str | None = None) -> DataFrame:
     """Build the four gold tables, validate all of them, then write them in order.
 
     Every builder guard and reconciliation is evaluated in one job before the
     first write; any failure raises ``GuardFailed`` and writes nothing.  The
     joined basket lines feed three of the four tables and most guards, and are
     persisted for the stage (memory, spilling to disk; recomputed from lineage if
-    an executor is lost).
+    an executor is lost).  If ``silver_run`` names the run that wrote ``silver``, the run
+    also stores the lineage of its tables.
     Returns (table_name, row_count).
     """
     run_id = run_id or new_run_id()
@@ -301,7 +317,10 @@ def gold_stage(spark: SparkSession, silver: Mapping[str, DataFrame], store: Laye
         if error is not None:
             store.record_run("gold", run_id, FAILED, "layer write stopped")
             raise LayerWriteFailed([r.asDict() for r in report.collect()], error)
-        store.record_run("gold", run_id, SUCCESS, tables=GOLD_TABLES)
+        if silver_run is not None:
+            store.write(table_lineage(silver, silver_run, run_id), "gold", run_id, LINEAGE)
+        store.record_run("gold", run_id, SUCCESS,
+                         tables=GOLD_TABLES if silver_run is None else (*GOLD_TABLES, LINEAGE))
     finally:
         for frame in held:
             frame.unpersist()
@@ -350,8 +369,9 @@ def full_run(spark: SparkSession, raw_dir: str, store: LayerStore, stage: str =
                 else:
                     status[s] = ("SUCCESS", len(res.publications))
             else:
-                silver = read_layer(store, "silver", g.DATASETS)
-                out = gold_stage(spark, silver, store, run_id)
+                silver_run = store.latest_run("silver", g.DATASETS)
+                silver = read_layer(store, "silver", g.DATASETS, silver_run)
+                out = gold_stage(spark, silver, store, run_id, silver_run=silver_run)
                 status[s] = ("SUCCESS", out.count())
         except LayerWriteFailed as exc:
             details[s] = {"error": str(exc), "report": exc.report}

@@ -24,6 +24,9 @@ USER_BEHAVIOR = "gold_user_behavior"
 GOLD_TABLES = (DIM_PRODUCT, FACT_ORDER_ITEMS, FACT_ORDERS, USER_BEHAVIOR)
 GOLD_KEYS = {DIM_PRODUCT: ("product_id",), FACT_ORDER_ITEMS: ("order_id", "product_id"),
              FACT_ORDERS: ("order_id",), USER_BEHAVIOR: ("user_id", "eval_set")}
+_BASKET_SOURCES = ("orders", "order_products_prior", "order_products_train")
+GOLD_SOURCES = {DIM_PRODUCT: ("products", "aisles", "departments"), FACT_ORDER_ITEMS: _BASKET_SOURCES,
+                FACT_ORDERS: _BASKET_SOURCES, USER_BEHAVIOR: _BASKET_SOURCES}
 
 DIM_COLUMNS = ("product_id", "product_name", "aisle_id", "aisle", "department_id", "department")
 ITEM_FACT_COLUMNS = ORDER_COLUMNS + ("product_id", "add_to_cart_order", "reordered", "item_count")
