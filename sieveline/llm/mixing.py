@@ -87,12 +87,12 @@ def _settle(members: Column, seed: int) -> Column:
 def mix(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
         weights: tuple[float, ...] = WEIGHTS, total_share: float = 1.5, most: float = 2.0,
         seed: int = 17) -> DataFrame:
-    """``doc_id``, ``size``, ``source_size``, ``target`` and ``copies`` (a double) of every document.
+    """``doc_id``, ``size``, ``source_size``, ``target``, ``copies`` (a double) and ``source`` of every document.
 
     ``copies`` is whole except for at most one document per source, of which the mix takes
     a part, so that each source's words meet its target.  Documents without words get 0 copies.  Chances
-    come from hashes of the ids, so a rerun gives the same mix.  Rows that repeat an id are
-    mixed as one document and all get its copies, if their sizes are equal too.
+    come from hashes of the ids, so a rerun gives the same mix.  Rows that repeat an id, size and source
+    settle as one document with the words of all, and each gets its copies.
     """
     sized = docs.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
                         word_count(F.col(text_column)).alias("size")).checkpoint()
@@ -102,12 +102,14 @@ def mix(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text"
     placed = sized.alias("sized").join(targets.alias("targets"), same) \
         .select("doc_id", "sized.source", "size", "source_size", "target", "documents", expected.alias("expected")) \
         .withColumn("least", F.floor("expected")).withColumn("part", F.col("expected") - F.col("least"))
-    open_ = placed.where("part > 0").select("source", "documents", F.struct(
-        F.xxhash64("doc_id", "size").alias("id"), F.col("size").cast("double").alias("size"), "part").alias("member"))
+    placed = placed.withColumn("key", F.xxhash64("doc_id", "size", "source"))
+    open_ = placed.where("part > 0").groupBy("source", "documents", "key", "part") \
+        .agg(F.sum("size").cast("double").alias("size")) \
+        .select("source", "documents", F.struct(F.col("key").alias("id"), "size", "part").alias("member"))
     rounded = _reduce(open_, int(targets.agg(F.coalesce(F.max("documents"), F.lit(0))).first()[0]), seed)
-    return placed.withColumn("key", F.xxhash64("doc_id", "size")).join(rounded, F.col("key") == F.col("id"), "left") \
+    return placed.join(rounded, F.col("key") == F.col("id"), "left") \
         .select("doc_id", "size", "source_size", "target",
-                (F.col("least") + F.coalesce("settled", F.lit(0.0))).alias("copies"))
+                (F.col("least") + F.coalesce("settled", F.lit(0.0))).alias("copies"), "source")
 
 
 def _reduce(members: DataFrame, largest: int, seed: int) -> DataFrame:
@@ -130,25 +132,27 @@ def _reduce(members: DataFrame, largest: int, seed: int) -> DataFrame:
                                 .alias("m")).select("m.id", F.col("m.part").alias("settled"))
         done = closed if done is None else done.unionByName(closed)
         if last:
-            return done.dropDuplicates(["id"])
+            return done
         members = settled.select("source", "documents", F.element_at("members", -1).alias("member"))
         largest = -(-largest // GROUP)
 
 
-def take(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+def take(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
+         **options) -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it, all columns kept.
 
     Of a document that is taken in part, the last copy ends after its share of the words.
     """
-    mixed = mix(docs, id_column=id_column, text_column=text_column, **options)
+    mixed = mix(docs, id_column=id_column, text_column=text_column, source_column=source_column, **options)
     name = "_copies"
     while name in docs.columns:
         name += "_"
     copies = mixed.select(F.col("doc_id").alias("mixed_id"), F.col("size").alias("mixed_size"),
-                          F.col("copies").alias(name)).where(F.col(name) > 0) \
-        .dropDuplicates(["mixed_id", "mixed_size"])
+                          F.col("source").alias("mixed_source"), F.col("copies").alias(name)).where(F.col(name) > 0) \
+        .dropDuplicates(["mixed_id", "mixed_size", "mixed_source"])
     size = word_count(F.col(text_column))
-    same = F.col(id_column).eqNullSafe(F.col("mixed_id")) & (size == F.col("mixed_size"))
+    same = F.col(id_column).eqNullSafe(F.col("mixed_id")) & (size == F.col("mixed_size")) \
+        & F.col(source_column).eqNullSafe(F.col("mixed_source"))
     each = F.explode(F.transform(F.sequence(F.lit(0), F.ceil(name).cast("int") - 1),
                                  lambda i: F.least(F.lit(1.0), F.col(name) - i)))
     words = F.round(F.col("mixed_size") * F.col(f"{name}part")).cast("int")

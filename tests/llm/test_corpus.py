@@ -40,7 +40,7 @@ def test_mix_meets_targets_with_whole_copies(spark):
     draw = random.Random(3)
     rows = [(i, "w " * draw.randint(1, 400), None if i % 11 == 0 else f"s{i % 4 if i % 2 else 0}") for i in range(2000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    got = mixing.mix(docs).join(docs, "doc_id").toPandas()
+    got = mixing.mix(docs).drop("source").join(docs, "doc_id").toPandas()
     assert len(got) == 2000 and got["copies"].max() <= 2
     again = {r["doc_id"]: r["copies"] for r in mixing.mix(docs.repartition(7)).collect()}
     assert again == dict(zip(got["doc_id"], got["copies"], strict=True))
@@ -49,6 +49,19 @@ def test_mix_meets_targets_with_whole_copies(spark):
         assert (own["copies"] * own["size"]).sum() == pytest.approx(own["target"].iloc[0], abs=1e-3)
 
 
+def test_repeated_rows_are_mixed_alike(spark):
+    rows = [(i // 3, "w " * (5 + i // 3 % 90), f"s{i % 2}") for i in range(1500)] + [(None, "w w", "s1")] * 400
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixing.mix(docs).toPandas()
+    assert len(got) == len(rows)
+    assert (got.groupby(["doc_id", "size", "source"], dropna=False)["copies"].nunique() == 1).all()
+    for _, own in got.groupby("source"):
+        assert (own["copies"] * own["size"]).sum() == pytest.approx(own["target"].iloc[0], abs=1e-3)
+    assert sorted(got["copies"]) == sorted(r["copies"] for r in mixing.mix(docs.repartition(5)).collect())
+    words = sum(len(r["text"].split()) for r in mixing.take(docs).collect())
+    assert words == pytest.approx(got["copies"] @ got["size"], abs=900)
+
+
 def test_targets_share_what_full_sources_leave(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), ("c", 100), (None, 90)], "source string, size long")
     got = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
