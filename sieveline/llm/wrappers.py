@@ -4,14 +4,16 @@ A page is read as a stream of text blocks, each named by the path of elements ar
 it.  Streams of one host are aligned one after the other: runs that repeat become
 repeated groups, what only some pages have becomes optional, and texts become slots.  The
 result is a regular expression without unions, the host's wrapper, which also knows which slots always
-hold the same text.  Page furniture is told from the article by the elements around a slot
-and, where pages have no element for the article, by what the wrapper knows of the slot.
+hold the same text and which texts most pages have, wherever they stand.  Such text is the host's own;
+what varies is the page's.  The elements around a block add to
+that: some name page furniture, others the main part of a page.
 """
 
 from __future__ import annotations
 
 import difflib
 import functools
+import hashlib
 import html as html_
 import json
 import re
@@ -23,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sieveline.sources.store import scratch_dir
+from sieveline.sources.store import scratch_dir, stored
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
@@ -49,6 +51,9 @@ WORDS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 SALTS = 32
 MIN_PAGES, MAX_TEMPLATE_TEXT = 5, 300  # a text is the host's own if so many pages have it and it is this short
+# Shares of a host's pages: those that have a text of the host's own, and those that have an optional slot
+# or an item of a menu, which may differ between the parts of a site.
+MOST, SOME = 0.8, 0.1
 
 
 @functools.lru_cache(100_000)
@@ -156,19 +161,23 @@ def fold(paths: list[str]) -> tuple[list[tuple[str, ...]], list[int]]:
 
 class Wrapper:
     """Groups of paths in page order.  Of each: the number of pages that have it, and the
-    checksums of the short texts that it holds in all of them."""
+    checksums of the short texts that it holds in all of them.
 
-    def __init__(self, groups: Iterable = (), pages: int = 0):
+    ``common`` has the number of pages for texts that many pages have, by ``_checksum`` of path and text.
+    """
+
+    def __init__(self, groups: Iterable = (), pages: int = 0, common: dict[int, int] | None = None):
         self.groups = [(tuple(g), n, frozenset(same)) for g, n, same in groups]
         self.pages = pages
+        self.common = common or {}
 
     @classmethod
     def of_page(cls, blocks: list[tuple[str, str]]) -> Wrapper:
         groups, group_of = fold([path for path, _ in blocks])
         texts: list[set[int]] = [set() for _ in groups]
-        for group, (_, text) in zip(group_of, blocks, strict=True):
+        for group, (path, text) in zip(group_of, blocks, strict=True):
             if len(text) <= MAX_TEMPLATE_TEXT:
-                texts[group].add(_checksum(text))
+                texts[group].add(_checksum(path, text))
         return cls([(g, 1, same) for g, same in zip(groups, texts, strict=True)], 1)
 
     def matches(self, groups: list[tuple[str, ...]]) -> list[tuple[int, int, int]]:
@@ -197,77 +206,116 @@ class Wrapper:
         return json.dumps([self.pages, [(g, n, sorted(same)) for g, n, same in self.groups]])
 
     @classmethod
-    def from_json(cls, text: str | None) -> Wrapper:
+    def from_json(cls, text: str | None, common: str | None = None) -> Wrapper:
         pages, groups = json.loads(text) if text else (0, [])
-        return cls(groups, pages)
+        return cls(groups, pages, {int(text): n for text, n in json.loads(common or "{}").items()})
 
-    def own_texts(self, groups: list[tuple[str, ...]]) -> list[frozenset[int]]:
-        """For each group of a page: checksums of texts that belong to the host, not to the page."""
-        own: list[frozenset[int]] = [frozenset()] * len(groups)
+    def constant_texts(self, groups: list[tuple[str, ...]]) -> list[frozenset[int]]:
+        """For each group of a page: the texts that its slot holds on all pages of the host that have it."""
+        constant: list[frozenset[int]] = [frozenset()] * len(groups)
         for a, b, size in self.matches(groups):
             for k in range(size):
                 _, pages, same = self.groups[a + k]
-                if pages >= MIN_PAGES:
-                    own[b + k] = same
-        return own
+                if pages >= max(MIN_PAGES, SOME * self.pages):
+                    constant[b + k] = same
+        return constant
+
+    def is_common(self, path: str, checksum: int) -> bool:
+        """Whether so many pages have a text that it is the host's own, or an item of a menu if it is a link."""
+        share = SOME if path.endswith("/a") else MOST
+        return self.common.get(checksum, 0) >= max(MIN_PAGES, share * self.pages)
 
 
-def _checksum(text: str) -> int:
-    return zlib.crc32(text.encode(errors="replace"))
+def _checksum(path: str, text: str) -> int:
+    return zlib.crc32(f"{path} {text}".encode(errors="replace"))
+
+
+def _candidates(page: str) -> list[tuple[str, str]]:
+    """The blocks of a page that no element around them marks as furniture."""
+    return [(path, text) for path, text in text_blocks(page) if _standing(path) >= 0]
 
 
 def extract(page: str, wrapper: Wrapper, known: dict) -> str:
     """The main text of a page; ``known`` remembers what the wrapper says of pages built alike.
 
-    If a page has no article and all of its text belongs to the host, the host's pages are copies of each
-    other and that text is kept.
+    Text of the host's own is left out first, then what stands outside the article or main part of the page.
     """
-    blocks = text_blocks(page)
-    best = max((_standing(path) for path, _ in blocks), default=0)
-    inside = [(path, text) for path, text in blocks if _standing(path) == best >= 0]
-    if best == 0:
-        groups, group_of = fold([path for path, _ in blocks])
-        key = tuple(groups)
-        if key not in known:
-            known[key] = wrapper.own_texts(groups)
-        own = known[key]
-        inside = [(path, text) for group, (path, text) in zip(group_of, blocks, strict=True)
-                  if _standing(path) == 0 and not path.endswith("/a") and _checksum(text) not in own[group]] or inside
-    return "\n".join(text for _, text in inside)
+    blocks = _candidates(page)
+    groups, group_of = fold([path for path, _ in blocks])
+    key = tuple(groups)
+    if key not in known:
+        known[key] = wrapper.constant_texts(groups)
+    rest = []
+    for group, (path, text) in zip(group_of, blocks, strict=True):
+        checksum = _checksum(path, text) if len(text) <= MAX_TEMPLATE_TEXT else -1
+        if checksum not in known[key][group] and not wrapper.is_common(path, checksum) \
+                and (_standing(path) > 0 or not path.endswith("/a")):
+            rest.append((path, text))
+    best = max((_standing(path) for path, _ in rest), default=0)
+    return "\n".join(text for path, text in rest if _standing(path) == best)
+
+
+def _page_wrappers(pages: DataFrame) -> DataFrame:
+    """``host``, ``page`` (a hash of its text), ``wrapper`` of that page alone (JSON) and its short ``texts``.
+
+    Pages without text have no row.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for host, page in zip(*batch.columns, strict=True):
+                blocks = _candidates(page.as_py())
+                if blocks:
+                    text = "\n".join(text for _, text in blocks).encode(errors="replace")
+                    new = Wrapper.of_page(blocks)
+                    rows.append((host.as_py(), hashlib.blake2b(text, digest_size=16).digest(), new.to_json(),
+                                 list(frozenset().union(*(same for _, _, same in new.groups)))))
+            columns = zip(*rows, strict=True) if rows else [()] * 4
+            types = [pa.string(), pa.binary(), pa.string(), pa.list_(pa.int64())]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                                             names=["host", "page", "wrapper", "texts"])
+
+    return pages.select("host", "html") \
+        .mapInArrow(read, "host string, page binary, wrapper string, texts array<long>")
+
+
+def _common_texts(distinct: DataFrame) -> DataFrame:
+    """``host`` and ``common`` (JSON): texts that at least the share ``SOME`` of its pages have, with the number of pages.
+
+    At most as many texts for a host as ``1 / SOME`` pages hold.
+    """
+    total = distinct.groupBy("host").agg(F.count("*").alias("total"))
+    return distinct.select("host", F.explode("texts").alias("text")).groupBy("host", "text") \
+        .agg(F.count("*").alias("n")).where(F.col("n") >= MIN_PAGES) \
+        .join(total, "host").where(F.col("n") >= SOME * F.col("total")) \
+        .groupBy("host").agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("text", "n")))).alias("common"))
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and ``wrapper`` (JSON) from all ``host`` and ``html``.
+    """``host``, ``wrapper`` and its ``common`` texts (JSON) from all ``host`` and ``html``.
 
     A task aligns its own pages and hands on one wrapper per host; those are aligned in two steps, so
     that a host with a large part of all pages is spread over many tasks.
     """
     schema = "host string, salt int, wrapper string"
 
-    def rows(wrappers: dict[str, Wrapper], salt: int) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(wrappers, pa.string()), pa.array([salt] * len(wrappers), pa.int32()),
-             pa.array([w.to_json() for w in wrappers.values()], pa.string())], names=["host", "salt", "wrapper"])
-
-    def of_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, Wrapper] = {}
-        for batch in batches:
-            for host, page in zip(*batch.columns, strict=True):
-                host, new = host.as_py(), Wrapper.of_page(text_blocks(page.as_py()))
-                found[host] = found[host].merge(new) if host in found else new
-        yield rows(found, TaskContext.get().partitionId() % SALTS)
-
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, Wrapper] = {}
         for batch in batches:
-            for host, text in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True):
+            for host, text in zip(batch["host"].to_pylist(), batch["wrapper"].to_pylist(), strict=True):
                 new = Wrapper.from_json(text)
                 found[host] = found[host].merge(new) if host in found else new
-        yield rows(found, 0)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(found, pa.string()), pa.array([TaskContext.get().partitionId() % SALTS] * len(found), pa.int32()),
+             pa.array([w.to_json() for w in found.values()], pa.string())], names=["host", "salt", "wrapper"])
 
-    return pages.select("host", "html").mapInArrow(of_pages, schema) \
+    # Stored, as both the alignment and the counts read it.
+    distinct = stored(pages.sparkSession, "page-wrappers")(_page_wrappers(pages))
+    return distinct.select("host", "wrapper").mapInArrow(merged, schema) \
         .repartition("host", "salt").mapInArrow(merged, schema) \
-        .repartition("host").mapInArrow(merged, schema).select("host", "wrapper")
+        .repartition("host").mapInArrow(merged, schema).select("host", "wrapper") \
+        .join(_common_texts(distinct), "host", "left")
 
 
 def main_text(pages: DataFrame, *, id_column: str = "page_id", url_column: str = "url",
@@ -283,19 +331,20 @@ def main_text(pages: DataFrame, *, id_column: str = "page_id", url_column: str =
     # Stored as a table so that its size is known: seldom is it too large to go to every task.
     path = scratch_dir(pages.sparkSession, "wrappers")
     infer_wrappers(rows).write.parquet(path)
-    wrappers = pages.sparkSession.read.schema("host string, wrapper string").parquet(path)
+    wrappers = pages.sparkSession.read.schema("host string, wrapper string, common string").parquet(path)
 
     @F.arrow_udf("string")
-    def text(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        known: dict[str, tuple[Wrapper, dict]] = {}
-        for html, wrapper in batches:
+    def text(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        known: dict[tuple[str, str], tuple[Wrapper, dict]] = {}
+        for html, wrapper, common in batches:
             out = []
-            for page, own in zip(html, wrapper.to_pylist(), strict=True):
+            for page, own in zip(html, zip(wrapper.to_pylist(), common.to_pylist(), strict=True), strict=True):
                 if own not in known:
                     if len(known) >= 1000:
                         known.clear()
-                    known[own] = Wrapper.from_json(own), {}
+                    known[own] = Wrapper.from_json(*own), {}
                 out.append(extract(page.as_py(), *known[own]))
             yield pa.array(out, pa.string())
 
-    return rows.join(wrappers, "host", "left").select("page_id", "url", text("html", "wrapper").alias("text"))
+    return rows.join(wrappers, "host", "left") \
+        .select("page_id", "url", text("html", "wrapper", "common").alias("text"))

@@ -102,6 +102,22 @@ def test_wrapper_tells_the_hosts_own_text_from_articles(spark):
         {i: f"Story {i} begins\nIt ends {i}" for i in range(12)}
 
 
+def _main_texts(spark, pages):
+    rows = [(i, f"https://made-up.example/{i}", page) for i, page in enumerate(pages)]
+    got = wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3))
+    return [r["text"] for r in got.orderBy("page_id").collect()]
+
+
+def test_text_that_a_host_repeats_inside_articles_is_left_out(spark):
+    # The notice stands after another number of paragraphs each time, and one page lacks it.
+    pages = ["<article><h1>Story {0}</h1>{1}{2}</article>".format(
+        i, "".join(f"<p>Part {i}.{k}</p><h2>Head {i}.{k}</h2>" for k in range(i % 4 + 1)),
+        "<p>Get our letter</p>" if i else "") for i in range(12)]
+    assert _main_texts(spark, pages) == [
+        "\n".join([f"Story {i}", *(f"{what} {i}.{k}" for k in range(i % 4 + 1) for what in ("Part", "Head"))])
+        for i in range(12)]
+
+
 def test_wrapper_groups_are_optional_or_repeated():
     one = wrappers.Wrapper.of_page([("h1", "a"), ("p", "b"), ("p", "c"), ("footer", "d")])
     two = wrappers.Wrapper.of_page([("h1", "x"), ("ul", "y"), ("p", "z"), ("footer", "d")])
