@@ -121,7 +121,7 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
 
 @functools.lru_cache(100_000)
 def _standing(path: str) -> int:
-    """-1 for page furniture, 2 inside an article, 1 inside the main part of a page, else 0."""
+    """-1 for page furniture, 1 inside an article or the main part of a page, else 0."""
     standing = 0
     for label in path.split("/"):
         name, *words = label.split(".")
@@ -132,11 +132,11 @@ def _standing(path: str) -> int:
         if name in ("article", "main"):
             if READER_WORDS.intersection(words):
                 return -1
-            standing = max(standing, 2 if name == "article" else 1)
+            standing = 1
         elif FURNITURE_WORDS.intersection(words) or (standing == 0 and "header" in words):
             return -1
         elif ARTICLE_WORDS.intersection(words):
-            standing = max(standing, 1)
+            standing = 1
     return standing
 
 
@@ -238,7 +238,8 @@ def _candidates(page: str) -> list[tuple[str, str]]:
 def extract(page: str, wrapper: Wrapper, known: dict) -> str:
     """The main text of a page; ``known`` remembers what the wrapper says of pages built alike.
 
-    Text of the host's own is left out first, then what stands outside the article or main part of the page.
+    Text of the host's own is left out first.  If most of the rest is inside an article or the main part of the
+    page, what stands outside is left out too; else those elements hold only teasers or the like.
     """
     blocks = _candidates(page)
     groups, group_of = fold([path for path, _ in blocks])
@@ -251,8 +252,9 @@ def extract(page: str, wrapper: Wrapper, known: dict) -> str:
         if checksum not in known[key][group] and not wrapper.is_common(path, checksum) \
                 and (_standing(path) > 0 or not path.endswith("/a")):
             rest.append((path, text))
-    best = max((_standing(path) for path, _ in rest), default=0)
-    return "\n".join(text for path, text in rest if _standing(path) == best)
+    inside = [text for path, text in rest if _standing(path) > 0]
+    every = [text for _, text in rest]
+    return "\n".join(inside if 2 * sum(map(len, inside)) >= sum(map(len, every)) else every)
 
 
 def _page_wrappers(pages: DataFrame) -> DataFrame:

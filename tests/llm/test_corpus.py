@@ -118,6 +118,15 @@ def test_text_that_a_host_repeats_inside_articles_is_left_out(spark):
         for i in range(12)]
 
 
+def test_text_around_an_article_is_kept(spark):
+    lead = [f"<main><h1>Title {i}</h1><p>Lead {i}</p><article><p>Text {i}</p></article></main>" for i in range(8)]
+    assert _main_texts(spark, lead) == [f"Title {i}\nLead {i}\nText {i}" for i in range(8)]
+    for start in ("<div class='content'>", "<div>"):
+        teaser = [f"{start}<p>A long enough text {i}</p></div><article><a href='/'>Also read</a></article>"
+                  for i in range(8)]
+        assert _main_texts(spark, teaser) == [f"A long enough text {i}" for i in range(8)]
+
+
 def test_wrapper_groups_are_optional_or_repeated():
     one = wrappers.Wrapper.of_page([("h1", "a"), ("p", "b"), ("p", "c"), ("footer", "d")])
     two = wrappers.Wrapper.of_page([("h1", "x"), ("ul", "y"), ("p", "z"), ("footer", "d")])
