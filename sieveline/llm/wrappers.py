@@ -5,7 +5,7 @@ it.  Streams of one host are aligned one after the other: runs that repeat becom
 repeated groups, what only some pages have becomes optional, and texts become slots.  The
 result is a regular expression without unions, the host's wrapper, which also knows which slots always
 hold the same text and which texts most pages have, wherever they stand.  Such text is the host's own;
-what varies is the page's.  The elements around a block add to
+what varies is the page's.  Copies of a page count once.  The elements around a block add to
 that: some name page furniture, others the main part of a page.
 """
 
@@ -249,18 +249,17 @@ def extract(page: str, wrapper: Wrapper, known: dict) -> str:
     rest = []
     for group, (path, text) in zip(group_of, blocks, strict=True):
         checksum = _checksum(path, text) if len(text) <= MAX_TEMPLATE_TEXT else -1
-        if checksum not in known[key][group] and not wrapper.is_common(path, checksum) \
-                and (_standing(path) > 0 or not path.endswith("/a")):
+        if checksum not in known[key][group] and not wrapper.is_common(path, checksum):
             rest.append((path, text))
     inside = [text for path, text in rest if _standing(path) > 0]
     every = [text for _, text in rest]
     return "\n".join(inside if 2 * sum(map(len, inside)) >= sum(map(len, every)) else every)
 
 
-def _page_wrappers(pages: DataFrame) -> DataFrame:
+def _distinct_pages(pages: DataFrame) -> DataFrame:
     """``host``, ``page`` (a hash of its text), ``wrapper`` of that page alone (JSON) and its short ``texts``.
 
-    Pages without text have no row.
+    Pages of a host with the same text, furniture aside, are one row; pages without text have none.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -279,7 +278,9 @@ def _page_wrappers(pages: DataFrame) -> DataFrame:
                                              names=["host", "page", "wrapper", "texts"])
 
     return pages.select("host", "html") \
-        .mapInArrow(read, "host string, page binary, wrapper string, texts array<long>")
+        .mapInArrow(read, "host string, page binary, wrapper string, texts array<long>") \
+        .groupBy("host", "page").agg(F.min(F.struct("wrapper", "texts")).alias("one")) \
+        .select("host", "page", "one.*")
 
 
 def _common_texts(distinct: DataFrame) -> DataFrame:
@@ -313,7 +314,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
              pa.array([w.to_json() for w in found.values()], pa.string())], names=["host", "salt", "wrapper"])
 
     # Stored, as both the alignment and the counts read it.
-    distinct = stored(pages.sparkSession, "page-wrappers")(_page_wrappers(pages))
+    distinct = stored(pages.sparkSession, "distinct-pages")(_distinct_pages(pages))
     return distinct.select("host", "wrapper").mapInArrow(merged, schema) \
         .repartition("host", "salt").mapInArrow(merged, schema) \
         .repartition("host").mapInArrow(merged, schema).select("host", "wrapper") \

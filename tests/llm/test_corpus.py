@@ -127,6 +127,18 @@ def test_text_around_an_article_is_kept(spark):
         assert _main_texts(spark, teaser) == [f"A long enough text {i}" for i in range(8)]
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    copies = ["<h1>Title</h1><p>Short</p><p>" + "long " * 80 + "</p>"] * 9
+    assert _main_texts(spark, copies) == ["Title\nShort\n" + ("long " * 80).strip()] * 9
+
+
+def test_linked_text_is_kept_unless_it_is_a_menu(spark):
+    menus = ["<ul><li><a href='/'>Home</a><li><a href='/n'>News</a></ul>", "<ul><li><a href='/s'>Sport</a></ul>"]
+    pages = [f"{menus[i % 2]}<h1><a href='/{i}'>Title {i}</a></h1><p><a href='/x'>Linked {i}</a></p><p>Text {i}</p>"
+             for i in range(12)]
+    assert _main_texts(spark, pages) == [f"Title {i}\nLinked {i}\nText {i}" for i in range(12)]
+
+
 def test_wrapper_groups_are_optional_or_repeated():
     one = wrappers.Wrapper.of_page([("h1", "a"), ("p", "b"), ("p", "c"), ("footer", "d")])
     two = wrappers.Wrapper.of_page([("h1", "x"), ("ul", "y"), ("p", "z"), ("footer", "d")])
