@@ -8,21 +8,21 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLES_PER_RANGE = 32
 ROWS_PER_RANGE = 2_000_000
 
 
-def _splitters(keys: DataFrame, ranges: int) -> np.ndarray:
-    """Boundaries that cut the keys into about ``ranges`` ranges of equal bytes.
+def _splitters(keys: DataFrame, ranges: int, weight: Column) -> np.ndarray:
+    """Boundaries that cut the keys into about ``ranges`` ranges of equal weight.
 
-    Keys are drawn with chances in proportion to their size: each gets an exponential waiting
-    time with its size as rate, and those that come first are drawn.
+    Keys are drawn with chances in proportion to their weight: each gets an exponential waiting
+    time with its weight as rate, and those that come first are drawn.
     """
     chance = (F.shiftrightunsigned(F.xxhash64("id", "text_hash", F.lit(3)), 11) + 0.5) / float(1 << 53)
-    drawn = keys.select("text_hash", "id", (-F.log(chance) / F.col("size")).alias("wait")) \
+    drawn = keys.select("text_hash", "id", (-F.log(chance) / weight).alias("wait")) \
         .orderBy("wait", "text_hash", "id").limit(ranges * SAMPLES_PER_RANGE).select("text_hash", "id").collect()
     points = np.array(sorted((r["text_hash"], r["id"]) for r in drawn), np.int64).reshape(-1, 2)
     at = np.unique(np.linspace(0, len(points), ranges + 1)[1:-1].astype(int))
@@ -63,15 +63,19 @@ def shard_by_bytes(docs: DataFrame, shards: int = 8, *, id_column: str = "doc_id
                 F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("id")).checkpoint()
     whole = keys.agg(F.count("*").alias("rows"), F.coalesce(F.sum("size"), F.lit(0)).alias("size")).first()
     ranges = max(16 * shards, whole["rows"] // ROWS_PER_RANGE)
-    splitters = _splitters(keys, ranges)
+    splitters = _splitters(keys, ranges, F.col("size"))
     sizes = _range_sizes(_with_range(keys, splitters))
-    # A range that came out with twice its share gets splitters of its own.
-    share = whole["size"] / ranges
-    full = [r["range"] for r in sizes if r["size"] > 2 * share and r["rows"] > 1]
-    if full:
-        inside = _with_range(keys, splitters).where(F.col("range").isin(full))
-        more = _splitters(inside, int(np.ceil(4 * sum(r["size"] for r in sizes if r["range"] in full) / share)))
-        splitters = np.unique(np.concatenate([splitters, more]), axis=0)
+    # A range that came out with twice its share of the bytes, or of the rows as where many texts are
+    # empty, gets splitters of its own.
+    more = []
+    for measure, weight in (("size", F.col("size")), ("rows", F.lit(1))):
+        share = whole[measure] / ranges
+        full = {r["range"]: r[measure] for r in sizes if r[measure] > 2 * share and r["rows"] > 1}
+        if full:
+            inside = _with_range(keys, splitters).where(F.col("range").isin(list(full)))
+            more.append(_splitters(inside, int(np.ceil(4 * sum(full.values()) / share)), weight))
+    if more:
+        splitters = np.unique(np.concatenate([splitters, *more]), axis=0)
         sizes = _range_sizes(_with_range(keys, splitters))
     return _placed(_with_range(keys, splitters), sizes, shards, whole["size"])
 

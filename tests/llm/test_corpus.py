@@ -29,6 +29,13 @@ def test_shards_hold_equal_bytes_and_gapless_slots(spark):
         assert abs(sum(r["size"] for r in own) - sum(r["size"] for r in got) / 8) <= 2 * 201
 
 
+def test_empty_texts_are_not_sorted_in_one_task(spark, monkeypatch):
+    docs = spark.range(6000).selectExpr("id as doc_id", "if(id % 3 = 0, null, repeat(id, 50)) as text")
+    monkeypatch.setattr(shards, "_placed", lambda keys, sizes, *_: sizes)
+    rows = [r["rows"] for r in shards.shard_by_bytes(docs, 8)]
+    assert sum(rows) == 6000 and max(rows) < 300
+
+
 def test_shards_of_odd_and_no_documents(odd_docs, no_docs):
     got = shards.shard_by_bytes(odd_docs, 8).collect()
     assert sorted(r["doc_id"] for r in got) == [1, 2, 3, 4, 5, 6, 6, 7, 8]
