@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sieveline.llm import bpe, mixing, quality, severity, shards, simhash, vectors, warc, wrappers
+from sieveline.llm import bpe, decision_list, mixing, quality, severity, shards, simhash, vectors, warc, whitening, wrappers
 from sieveline.sources.store import scratch_dir
 
 GOOD_SCORE = 0.7
 TOXIC_PROBABILITY = 0.5
+LEAST_WORDS = 10
+MOST_REPEATED_PERCENT = 20
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,6 +61,15 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vectors.top_k(table, table.where(F.col("vec_id") % 100 == 0), 10)
 
 
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the 32 leading principal components, scaled to unit variance."""
+    table = _table(spark, folder, "embeddings")
+    model, error = whitening.fit_whitening(table, 32)
+    return whitening.whiten(table, model).select(
+        "vec_id", "component", F.lit(model.rows).cast("long").alias("n"), "deviation", "whitened", "explained",
+        F.lit(error).alias("identity_error"))
+
+
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC archives with repeated payloads stored once, and list what is read back."""
     records = warc.plan_records(_table(spark, folder, "pages"))
@@ -83,6 +94,21 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
                          (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 
 
+def documents_kept_by_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document, and whether fixed limits and then learned rules keep it.
+
+    ``rule`` is the learned rule that a document meets.  Rules are learned from the labelled documents that
+    the fixed limits keep.
+    """
+    counts = decision_list.with_statistics(_table(spark, folder, "documents")).checkpoint()
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
+    labelled = counts.where(~failed).join(_table(spark, folder, "labels"), "doc_id")
+    rules = decision_list.learn_rules(labelled, F.col("quality") == 0, F.crc32(F.col("doc_id").cast("string")) % 3)
+    return counts.withColumn("base_failed", failed).withColumn("rule", rules.column()).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        (~F.col("base_failed") & F.col("rule").isNull()).alias("kept"), "rule")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near duplicates it is in."""
     return simhash.near_duplicates(_table(spark, folder, "documents")) \
