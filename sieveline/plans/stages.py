@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,7 @@ from sieveline.operators.frames import union_all
 from sieveline.operators.rules import (ANNOTATION_COLUMNS, annotate, quality_summary,
                                        split_valid_invalid)
 from sieveline.plans import grocery as g
+from sieveline.plans.buckets import BUCKETED, bucket_column, bucket_folders, in_buckets
 from sieveline.plans.reconcile import validation_guards
 from sieveline.plans.star import (DIM_PRODUCT, FACT_ORDER_ITEMS, FACT_ORDERS, GOLD_SOURCES,
                                   GOLD_TABLES, build_gold)
@@ -263,23 +264,29 @@ def gold_expected(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame | None
             FACT_ORDERS: silver[g.ORDERS]}
 
 
-def table_lineage(silver: Mapping[str, DataFrame], silver_run: str, gold_run: str) -> DataFrame:
-    """One row per gold table, dataset behind it, source file and bronze batch, with the rows from there."""
+def table_lineage(silver: Mapping[str, DataFrame], silver_run: str | None, gold_run: str) -> DataFrame:
+    """One row per gold table, dataset behind it, source file and bronze batch, with the rows from there.
+
+    Datasets without bronze columns have rows whose file and batch are unknown.
+    """
+    def origin(frame: DataFrame, column: str) -> Column:
+        return F.col(column) if column in frame.columns else F.lit(None).cast("string")
+
     tables = [F.struct(F.lit(t).alias("table_name"), F.lit(d).alias("dataset"))
               for t, datasets in GOLD_SOURCES.items() for d in datasets]
     sources = union_all([
-        silver[d].groupBy(F.element_at(F.split("_source_file", "/"), -1).alias("source_file"),
-                          F.col("_batch_id").alias("bronze_batch_id"))
-        .agg(F.count(F.lit(1)).alias("source_rows")).withColumn("dataset", F.lit(d)) for d in g.DATASETS])
+        f.groupBy(F.element_at(F.split(origin(f, "_source_file"), "/"), -1).alias("source_file"),
+                  origin(f, "_batch_id").alias("bronze_batch_id"))
+        .agg(F.count(F.lit(1)).alias("source_rows")).withColumn("dataset", F.lit(d)) for d, f in silver.items()])
     behind = sources.sparkSession.range(1).select(F.inline(F.array(*tables)))
     return behind.join(sources, "dataset").select(
         "table_name", "dataset", "source_file", "source_rows", "bronze_batch_id",
-        F.lit(silver_run).alias("silver_run_id"), F.lit(gold_run).alias("gold_run_id"))
+        F.lit(silver_run).cast("string").alias("silver_run_id"), F.lit(gold_run).alias("gold_run_id"))
 
 
 def gold_stage(spark: SparkSession, silver: Mapping[str, DataFrame], store: LayerStore,
                run_id: str | None = None, destinations: Mapping[str, str] | None = None,
-               silver_run: str | None = None) -> DataFrame:
+               silver_run: str | None = None, buckets: int = 0) -> DataFrame:
     """Build the four gold tables, validate all of them, then write them in order.
 
     Every builder guard and reconciliation is evaluated in one job before the
@@ -287,7 +294,8 @@ def gold_stage(spark: SparkSession, silver: Mapping[str, DataFrame], store: Laye
     joined basket lines feed three of the four tables and most guards, and are
     persisted for the stage (memory, spilling to disk; recomputed from lineage if
     an executor is lost).  If ``silver_run`` names the run that wrote ``silver``, the run
-    also stores the lineage of its tables.
+    also stores the lineage of its tables.  With ``buckets``, the facts and the user aggregate are stored
+    in so many buckets by user, and ``refresh_gold`` writes only those that change.
     Returns (table_name, row_count).
     """
     run_id = run_id or new_run_id()
@@ -312,15 +320,18 @@ def gold_stage(spark: SparkSession, silver: Mapping[str, DataFrame], store: Laye
             raise
         dests = {t: (destinations or {}).get(t) or store.path("gold", run_id, t)
                  for t in GOLD_TABLES}
+        split = BUCKETED if buckets else ()
         report, done, error = publish_layer(
-            spark, [(t, gold[t], dests[t]) for t in GOLD_TABLES], store.fmt)
+            spark, [(t, in_buckets(gold[t], buckets) if t in split else gold[t], dests[t]) for t in GOLD_TABLES],
+            store.fmt, {t: [bucket_column(buckets)] for t in split})
         if error is not None:
             store.record_run("gold", run_id, FAILED, "layer write stopped")
             raise LayerWriteFailed([r.asDict() for r in report.collect()], error)
         if silver_run is not None:
             store.write(table_lineage(silver, silver_run, run_id), "gold", run_id, LINEAGE)
         store.record_run("gold", run_id, SUCCESS,
-                         tables=GOLD_TABLES if silver_run is None else (*GOLD_TABLES, LINEAGE))
+                         tables=GOLD_TABLES if silver_run is None else (*GOLD_TABLES, LINEAGE),
+                         parts=bucket_folders(store, run_id, buckets) if buckets else None)
     finally:
         for frame in held:
             frame.unpersist()

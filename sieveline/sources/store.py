@@ -6,7 +6,8 @@ with ``errorifexists`` so nothing is ever overwritten in place, and
 visible only when its SUCCESS row, which names its tables, is appended after all of
 them are written, so a failed, stopped or refused run leaves the previous tables
 readable and whole.  Readers name a run id, or take the latest successful
-run that wrote the table, so replacing one table hides no other.  The format is
+run that wrote the table, so replacing one table hides no other.  A run may keep parts of
+earlier runs: its row then lists the folders that make up such a table.  The format is
 a parameter; Parquet is the default.
 """
 
@@ -20,14 +21,14 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 RUN_LOG = "_runs"
 RUN_LOG_SCHEMA = ("layer string, run_id string, status string, finished_at timestamp, "
-                  "detail string, tables array<string>")
+                  "detail string, tables array<string>, parts map<string, array<string>>")
 LAYERS = ("bronze", "silver", "gold", "quarantine")
 
 
@@ -118,6 +119,7 @@ class LayerStore:
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.folders = dict(folders or {})
+        self._entries: dict[tuple[str, str], Row] = {}  # finished runs, whose rows never change
 
     def folder(self, layer: str) -> str:
         """Folder of all runs of a layer."""
@@ -127,22 +129,46 @@ class LayerStore:
         """Folder of one table of one run."""
         return f"{self.folder(layer)}/{run_id}/{table}"
 
-    def write(self, frame: DataFrame, layer: str, run_id: str, table: str) -> WriteOutcome:
+    def write(self, frame: DataFrame, layer: str, run_id: str, table: str,
+              partition_by: Sequence[str] = ()) -> WriteOutcome:
         """Write one table of one run; the row count is observed during the write itself."""
         dest = self.path(layer, run_id, table)
-        return write_table(frame, dest, table, self.fmt)
+        return write_table(frame, dest, table, self.fmt, partition_by)
 
     def read(self, layer: str, table: str, run_id: str | None = None) -> DataFrame:
         """One table of a pinned run, or of the latest successful run that wrote it."""
         run = run_id or self.latest_run(layer, [table])
         if run is None:
             raise FileNotFoundError(f"no successful run wrote {table!r} in layer {layer!r}")
-        return self.spark.read.format(self.fmt).load(self.path(layer, run, table))
+        return self.spark.read.format(self.fmt).load(self.parts(layer, run).get(table) or self.path(layer, run, table))
+
+    def parts(self, layer: str, run_id: str) -> dict[str, list[str]]:
+        """The folders that make up each table of a run which does not lie whole in the run's own folder."""
+        entry = self._entry(layer, run_id)
+        return dict(entry["parts"] or {}) if entry else {}
+
+    def tables(self, layer: str, run_id: str) -> list[str]:
+        """Names of the tables that a finished run wrote."""
+        entry = self._entry(layer, run_id)
+        return list(entry["tables"] or []) if entry else []
+
+    def _entry(self, layer: str, run_id: str) -> Row | None:
+        if (layer, run_id) not in self._entries:
+            rows = self.runs().where((F.col("layer") == layer) & (F.col("run_id") == run_id) & (F.col("status") == SUCCESS)) \
+                .limit(1).collect()
+            if not rows:
+                return None
+            self._entries[layer, run_id] = rows[0]
+        return self._entries[layer, run_id]
 
     def record_run(self, layer: str, run_id: str, status: str, detail: str = "",
-                   tables: Sequence[str] = ()) -> None:
-        """Append one row to the run log; SUCCESS makes the ``tables`` of the run the latest."""
-        row = [(layer, run_id, status, _dt.datetime.now(_dt.timezone.utc), detail, list(tables))]
+                   tables: Sequence[str] = (), parts: Mapping[str, Sequence[str]] | None = None) -> None:
+        """Append one row to the run log; SUCCESS makes the ``tables`` of the run the latest.
+
+        ``parts`` lists the folders of tables that are made of parts, of this run or earlier ones.
+        """
+        row = [(layer, run_id, status, _dt.datetime.now(_dt.timezone.utc), detail, list(tables),
+                {t: list(folders) for t, folders in (parts or {}).items()})]
         self.spark.createDataFrame(row, RUN_LOG_SCHEMA).coalesce(1).write.mode("append") \
             .parquet(f"{self.root}/{RUN_LOG}")
 
@@ -159,9 +185,11 @@ class LayerStore:
         for table in tables:
             wrote = wrote & F.array_contains("tables", table)
         top = self.runs().where((F.col("layer") == layer) & (F.col("status") == SUCCESS) & wrote) \
-            .orderBy(F.col("finished_at").desc(), F.col("run_id").desc()).select("run_id") \
-            .limit(1).collect()
-        return top[0]["run_id"] if top else None
+            .orderBy(F.col("finished_at").desc(), F.col("run_id").desc()).limit(1).collect()
+        if not top:
+            return None
+        self._entries[layer, top[0]["run_id"]] = top[0]
+        return top[0]["run_id"]
 
 
 def read_layer(store: LayerStore, layer: str, tables: Sequence[str],
@@ -176,11 +204,12 @@ def read_layer(store: LayerStore, layer: str, tables: Sequence[str],
     return {t: store.read(layer, t, run) for t in tables}
 
 
-def write_table(frame: DataFrame, dest: str, table: str, fmt: str = "parquet") -> WriteOutcome:
+def write_table(frame: DataFrame, dest: str, table: str, fmt: str = "parquet",
+                partition_by: Sequence[str] = ()) -> WriteOutcome:
     """Write a new table directory (never over an existing one), counting rows as it writes."""
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     frame.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(fmt) \
-        .mode("errorifexists").save(dest)
+        .partitionBy(*partition_by).mode("errorifexists").save(dest)
     return WriteOutcome(table, dest, int(obs.get.get("rows", 0)))
 
 
@@ -191,6 +220,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def subfolders(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """Full paths of the folders in ``path`` whose name matches a glob pattern; none if it is missing."""
+    glob = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{pattern}")
+    found = glob.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(glob) or []
+    return [f"{path}/{status.getPath().getName()}" for status in found]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system the path names (local, HDFS, object store)."""
     return _exists(spark, path)
@@ -203,7 +239,8 @@ NOT_ATTEMPTED = "NOT_ATTEMPTED"
 
 def publish_layer(spark: SparkSession,
                   outputs: Sequence[tuple[str, DataFrame, str]],
-                  fmt: str = "parquet") -> tuple[DataFrame, list[WriteOutcome], Exception | None]:
+                  fmt: str = "parquet", partition_by: Mapping[str, Sequence[str]] | None = None
+                  ) -> tuple[DataFrame, list[WriteOutcome], Exception | None]:
     """Write tables in order and stop at the first failure.
 
     Returns a report (position, table_name, state, recovery_required), the
@@ -218,7 +255,7 @@ def publish_layer(spark: SparkSession,
             states.append((position, table, NOT_ATTEMPTED))
             continue
         try:
-            done.append(write_table(frame, dest, table, fmt))
+            done.append(write_table(frame, dest, table, fmt, (partition_by or {}).get(table, ())))
             states.append((position, table, COMPLETED))
         except Exception as exc:  # any write failure stops the layer
             error = exc
