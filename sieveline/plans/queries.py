@@ -20,6 +20,7 @@ from sieveline.operators.frames import union_all
 from sieveline.operators.rules import (ERROR, WARNING, Rule, annotate, quality_summary,
                                        rule_failure_counts, split_valid_invalid)
 from sieveline.plans import grocery as g
+from sieveline.plans.discovery import dependencies, foreign_keys
 from sieveline.plans.stages import (decide, gated_publish, gold_stage, quarantine_write,
                                     silver_stage)
 from sieveline.sources.landing import faulty_lines, file_ready, file_status, parse_rows, stamp
@@ -368,6 +369,17 @@ def landing_ingest_baskets(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read("bronze", "order_products", run)
 
 
+def dependency_discovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which columns of the orders and products fix which others, and how many rows break that."""
+    raw = _raw(spark, source_dir)
+    return union_all([dependencies(raw[d], g.RAW_TABLES[d]) for d in (g.ORDERS, g.PRODUCTS)])
+
+
+def foreign_key_discovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which columns of the six tables refer to a key of another one, and how many rows find no parent."""
+    return foreign_keys({g.RAW_TABLES[d]: frame for d, frame in _raw(spark, source_dir).items()})
+
+
 def landing_day_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """All loaded drops of every business day as bronze runs by day, re-sent copies kept and flagged."""
     return ingest_days(_landing(spark, source_dir), g.CSV_SCHEMAS, f"{work_root(spark)}/landing-days")

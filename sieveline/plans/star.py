@@ -172,8 +172,12 @@ def build_user_behavior(fact_orders: DataFrame, fact_items: DataFrame) -> DataFr
     )
     variety = fact_items.groupBy("user_id", "eval_set").agg(
         F.count_distinct("product_id").alias("distinct_products"))
-    j = per_orders.join(variety, ["user_id", "eval_set"], "left")
-    return j.select(
+    return with_behavior_ratios(per_orders.join(variety, ["user_id", "eval_set"], "left"))
+
+
+def with_behavior_ratios(users: DataFrame) -> DataFrame:
+    """The columns of the user aggregate: the sums and counts in ``users`` and their three ratios."""
+    return users.select(
         "user_id", "eval_set", "orders_observed", "orders_with_items", "total_items",
         "reordered_items", "days_since_prior_sum", "days_since_prior_count",
         "distinct_products",

@@ -1,8 +1,9 @@
-"""Structured Streaming jobs: incremental basket rollup, streaming quarantine, landing monitor."""
+"""Structured Streaming jobs: facts and users kept current, basket rollup, quarantine, landing monitor."""
 
+from sieveline.streaming.facts import fact_orders_stream, user_behavior_stream
 from sieveline.streaming.jobs import (basket_rollup_stream, landing_monitor_stream,
                                       quarantine_stream)
 from sieveline.streaming.sinks import latest_per_key, read_batches
 
-__all__ = ["basket_rollup_stream", "landing_monitor_stream", "quarantine_stream",
-           "latest_per_key", "read_batches"]
+__all__ = ["basket_rollup_stream", "fact_orders_stream", "landing_monitor_stream", "quarantine_stream",
+           "user_behavior_stream", "latest_per_key", "read_batches"]

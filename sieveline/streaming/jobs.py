@@ -31,8 +31,9 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _start(frame: DataFrame, sink: str, checkpoint: str, mode: str,
-           trigger: Mapping | None) -> StreamingQuery:
+def start_job(frame: DataFrame, sink: str, checkpoint: str, mode: str,
+              trigger: Mapping | None) -> StreamingQuery:
+    """Start a stateful job whose batches go to ``sink``; without a trigger it ends when all input is read."""
     writer = frame.writeStream.outputMode(mode).option("checkpointLocation", checkpoint) \
         .foreachBatch(batch_writer(sink))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -55,7 +56,7 @@ def basket_rollup_stream(lines: DataFrame, sink: str, checkpoint: str,
     counts = lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("item_count"),
         F.sum(F.col("reordered").cast("bigint")).alias("reordered_item_count"))
-    return _start(counts, sink, checkpoint, "update", trigger)
+    return start_job(counts, sink, checkpoint, "update", trigger)
 
 
 def quarantine_stream(lines: DataFrame, dataset: str, rules: tuple[Rule, ...],
@@ -90,4 +91,4 @@ def landing_monitor_stream(landing: DataFrame, schemas: Mapping[str, StructType]
         F.count_if(F.col("status") == REJECTED).alias("files_rejected"),
         F.coalesce(F.sum(F.when(F.col("status") == LOADED, F.col("rows_read"))),
                    F.lit(0)).cast("bigint").alias("rows_loaded"))
-    return _start(counts, sink, checkpoint, "update", trigger)
+    return start_job(counts, sink, checkpoint, "update", trigger)
