@@ -21,6 +21,7 @@ from sieveline.operators.rules import (ERROR, WARNING, Rule, annotate, quality_s
                                        rule_failure_counts, split_valid_invalid)
 from sieveline.plans import grocery as g
 from sieveline.plans.discovery import dependencies, foreign_keys
+from sieveline.plans.run_reports import run_log_report
 from sieveline.plans.stages import (decide, gated_publish, gold_stage, quarantine_write,
                                     silver_stage)
 from sieveline.sources.landing import faulty_lines, file_ready, file_status, parse_rows, stamp
@@ -380,6 +381,11 @@ def foreign_key_discovery(spark: SparkSession, source_dir: str) -> DataFrame:
     return foreign_keys({g.RAW_TABLES[d]: frame for d, frame in _raw(spark, source_dir).items()})
 
 
+def table_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which run readers get of every table, how old it is and how many runs failed since."""
+    return run_log_report(spark.read.parquet(f"{source_dir}/run_log.parquet"))
+
+
 def landing_day_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """All loaded drops of every business day as bronze runs by day, re-sent copies kept and flagged."""
     return ingest_days(_landing(spark, source_dir), g.CSV_SCHEMAS, f"{work_root(spark)}/landing-days")
