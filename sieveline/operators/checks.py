@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,77 +33,47 @@ class CheckConfigError(ValueError):
     """A check is declared inconsistently or its inputs are missing."""
 
 
-def _keys(keys: Sequence[str] | str) -> tuple[str, ...]:
-    return (keys,) if isinstance(keys, str) else tuple(keys)
+class Key(NamedTuple):
+    """Columns of a dataset that together name a row: one of its own, or one of the dataset they refer to."""
 
-
-@dataclass(frozen=True)
-class ReferentialCheck:
-    """Child key columns must find a parent row (optionally among parents passing a filter)."""
-
-    name: str
     dataset: str
-    keys: tuple[str, ...]
-    parent: str
-    parent_keys: tuple[str, ...]
-    parent_condition: str | None = None
-    severity: str = ERROR
-
-    def __post_init__(self) -> None:
-        object.__setattr__(self, "keys", _keys(self.keys))
-        object.__setattr__(self, "parent_keys", _keys(self.parent_keys))
-        if not self.keys or len(self.keys) != len(self.parent_keys):
-            raise CheckConfigError(f"{self.name}: keys and parent keys must be non-empty "
-                                   "and of equal length")
-        if len(set(self.keys)) != len(self.keys) or \
-                len(set(self.parent_keys)) != len(self.parent_keys):
-            raise CheckConfigError(f"{self.name}: repeated key column")
-        if self.severity not in SEVERITIES:
-            raise CheckConfigError(f"{self.name}: unknown severity {self.severity!r}")
+    columns: tuple[str, ...]
 
 
 @dataclass(frozen=True)
-class UniquenessCheck:
-    """Key columns must identify one row; NULL key parts group together."""
+class KeyCheck:
+    """What holds for a key: it names a row of ``parent`` (one that meets ``among``), or without a parent, is on one row only.
+
+    NULL parts refer to nothing; in a key without a parent they count as a value of their own.
+    """
 
     name: str
-    dataset: str
-    keys: tuple[str, ...]
+    key: Key
+    parent: Key | None = None
+    among: str | None = None
     severity: str = ERROR
 
     def __post_init__(self) -> None:
-        object.__setattr__(self, "keys", _keys(self.keys))
-        if not self.keys or len(set(self.keys)) != len(self.keys):
-            raise CheckConfigError(f"{self.name}: keys must be non-empty and distinct")
+        for key in filter(None, (self.key, self.parent)):
+            if not key.columns or len({*key.columns}) < len(self.key.columns) or len(key.columns) > len(self.key.columns):
+                raise CheckConfigError(f"{self.name}: {key} has no, repeated or unpaired columns")
         if self.severity not in SEVERITIES:
             raise CheckConfigError(f"{self.name}: unknown severity {self.severity!r}")
 
+    @property
+    def kind(self) -> str:
+        return REFERENTIAL_INTEGRITY if self.parent else UNIQUENESS
 
-def _require_columns(frame: DataFrame, columns: Sequence[str], where: str) -> None:
-    missing = [c for c in columns if c not in frame.columns]
-    if missing:
-        raise CheckConfigError(f"{where}: missing columns {missing}")
-
-
-def check_result(metrics: DataFrame, dataset: str, name: str, check_type: str, severity: str,
-                 checked_at: _dt.datetime) -> DataFrame:
-    """Shape a one-row (failed_rows, total_rows) frame into the uniform result row.
-
-    PASS only at zero failures; an empty dataset passes with rate 0.0.
-    """
-    failed = F.coalesce(F.col("failed_rows"), F.lit(0)).cast("bigint")
-    total = F.coalesce(F.col("total_rows"), F.lit(0)).cast("bigint")
-    return metrics.select(failed.alias("failed_rows"), total.alias("total_rows")).select(
-        F.lit(dataset).alias("dataset"),
-        F.lit(name).alias("check_name"),
-        F.lit(check_type).alias("check_type"),
-        F.when(F.col("failed_rows") == 0, "PASS").otherwise("FAIL").alias("status"),
-        "failed_rows",
-        "total_rows",
-        zero_safe_rate("failed_rows", "total_rows").alias("failure_rate"),
-        F.lit(severity).alias("severity"),
-        F.lit(checked_at).cast("timestamp").alias("checked_at"),
-    )
+    def failing_rows(self, datasets: Mapping[str, DataFrame]) -> DataFrame:
+        """Per key: ``_rows`` that have it and ``_failed``, those of them that break the check."""
+        frames = []
+        for key in filter(None, (self.key, self.parent)):
+            if key.dataset not in datasets or not {*key.columns} <= {*datasets[key.dataset].columns}:
+                raise CheckConfigError(f"{self.name}: nothing to read {key} from")
+            frames.append(datasets[key.dataset])
+        if self.parent is None:
+            return repeated_key_groups(frames[0], self.key.columns)
+        return orphan_key_rows(frames[0], self.key.columns, frames[1].where(self.among or "true"), self.parent.columns)
 
 
 def orphan_key_rows(child: DataFrame, keys: Sequence[str], parent: DataFrame,
@@ -129,44 +100,14 @@ def repeated_key_groups(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
         "_rows", F.when(F.col("_rows") > 1, F.col("_rows")).otherwise(0).alias("_failed"))
 
 
-def _totals(per_key: DataFrame) -> DataFrame:
-    return per_key.agg(F.sum("_failed").alias("failed_rows"), F.sum("_rows").alias("total_rows"))
-
-
 def orphan_count(child: DataFrame, keys: Sequence[str], parent: DataFrame,
                  parent_keys: Sequence[str]) -> DataFrame:
     """One row (failed_rows, total_rows): child rows whose key is NULL or matches no parent."""
-    return _totals(orphan_key_rows(child, keys, parent, parent_keys))
-
-
-def referential_check(child: DataFrame, parent: DataFrame, check: ReferentialCheck,
-                      checked_at: _dt.datetime) -> DataFrame:
-    """Count child rows with no parent (NULL keys always fail) as a result row."""
-    _require_columns(child, check.keys, check.name)
-    _require_columns(parent, check.parent_keys, check.name)
-    if check.parent_condition:
-        parent = parent.where(check.parent_condition)
-    metrics = orphan_count(child, check.keys, parent, check.parent_keys)
-    return check_result(metrics, check.dataset, check.name, REFERENTIAL_INTEGRITY,
-                        check.severity, checked_at)
-
-
-def repeated_key_rows(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row (failed_rows, total_rows): all rows in key groups of two or more rows."""
-    return _totals(repeated_key_groups(frame, keys))
-
-
-def uniqueness_check(frame: DataFrame, check: UniquenessCheck,
-                     checked_at: _dt.datetime) -> DataFrame:
-    """Count every row of a repeated key group, not the surplus: a key on two rows gives 2."""
-    _require_columns(frame, check.keys, check.name)
-    metrics = repeated_key_rows(frame, check.keys)
-    return check_result(metrics, check.dataset, check.name, UNIQUENESS, check.severity,
-                        checked_at)
+    return orphan_key_rows(child, keys, parent, parent_keys).agg(
+        F.sum("_failed").alias("failed_rows"), F.sum("_rows").alias("total_rows"))
 
 
-def run_checks(datasets: Mapping[str, DataFrame],
-               checks: Sequence[ReferentialCheck | UniquenessCheck],
+def run_checks(datasets: Mapping[str, DataFrame], checks: Sequence[KeyCheck],
                checked_at: _dt.datetime | None = None) -> DataFrame:
     """All checks as one lazy result table with an ``ordinal`` in declared order.
 
@@ -175,34 +116,15 @@ def run_checks(datasets: Mapping[str, DataFrame],
     if not checks:
         raise CheckConfigError("no checks given")
     instant = checked_at or _dt.datetime.now(_dt.timezone.utc)
-    needed = {c.dataset for c in checks} | {c.parent for c in checks
-                                             if isinstance(c, ReferentialCheck)}
-    missing = sorted(needed - set(datasets))
-    if missing:
-        raise CheckConfigError(f"datasets missing for checks: {missing}")
     # Every check contributes per-key partial counts tagged with its ordinal; one
     # aggregation then totals all checks, instead of one global aggregate each.
-    parts = []
-    for ordinal, check in enumerate(checks, start=1):
-        child = datasets[check.dataset]
-        if isinstance(check, ReferentialCheck):
-            _require_columns(child, check.keys, check.name)
-            parent = datasets[check.parent]
-            _require_columns(parent, check.parent_keys, check.name)
-            if check.parent_condition:
-                parent = parent.where(check.parent_condition)
-            per_key = orphan_key_rows(child, check.keys, parent, check.parent_keys)
-        else:
-            _require_columns(child, check.keys, check.name)
-            per_key = repeated_key_groups(child, check.keys)
-        parts.append(per_key.select(F.lit(ordinal).alias("ordinal"), "_rows", "_failed"))
+    parts = [check.failing_rows(datasets).select(F.lit(ordinal).alias("ordinal"), "_rows", "_failed")
+             for ordinal, check in enumerate(checks, start=1)]
     totals = union_all(parts).groupBy("ordinal").agg(
         F.sum("_failed").alias("failed_rows"), F.sum("_rows").alias("total_rows"))
     spark = parts[0].sparkSession
     declared = spark.createDataFrame(
-        [(i, c.dataset, c.name,
-          REFERENTIAL_INTEGRITY if isinstance(c, ReferentialCheck) else UNIQUENESS, c.severity)
-         for i, c in enumerate(checks, start=1)],
+        [(i, c.key.dataset, c.name, c.kind, c.severity) for i, c in enumerate(checks, start=1)],
         "ordinal int, dataset string, check_name string, check_type string, severity string")
     # One row per declared check (bounded by the number of checks): broadcast it.
     j = totals.join(F.broadcast(declared), "ordinal", "right")

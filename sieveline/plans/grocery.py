@@ -12,7 +12,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
                                StructType)
 
 from sieveline.operators import rules as R
-from sieveline.operators.checks import ReferentialCheck, UniquenessCheck
+from sieveline.operators.checks import Key, KeyCheck
 
 ORDERS = "orders"
 PRODUCTS = "products"
@@ -137,22 +137,18 @@ def rules_for(dataset: str) -> tuple[R.Rule, ...]:
         raise R.RuleConfigError(f"no catalog rules for dataset {dataset!r}") from None
 
 
-def _item_checks(dataset: str, eval_set: str) -> tuple[ReferentialCheck, ...]:
-    return (
-        ReferentialCheck("product_exists", dataset, ("product_id",), PRODUCTS, ("product_id",)),
-        ReferentialCheck("order_exists", dataset, ("order_id",), ORDERS, ("order_id",)),
-        ReferentialCheck("order_eval_set_matches", dataset, ("order_id",), ORDERS, ("order_id",),
-                         parent_condition=f"eval_set = '{eval_set}'"),
-    )
+def _refers(child: str, parent: str, name: str | None = None, among: str | None = None) -> KeyCheck:
+    """Rows of ``child`` carry the key of ``parent`` under its own column name."""
+    columns = KEYS[parent]
+    return KeyCheck(name or f"{columns[0].removesuffix('_id')}_exists", Key(child, columns), Key(parent, columns), among)
 
 
-REFERENTIAL_CHECKS = (
-    ReferentialCheck("aisle_exists", PRODUCTS, ("aisle_id",), AISLES, ("aisle_id",)),
-    ReferentialCheck("department_exists", PRODUCTS, ("department_id",), DEPARTMENTS,
-                     ("department_id",)),
-) + _item_checks(PRIOR, "prior") + _item_checks(TRAIN, "train")
+REFERENTIAL_CHECKS = (_refers(PRODUCTS, AISLES), _refers(PRODUCTS, DEPARTMENTS), *(
+    check for items, own_set in ITEM_DATASETS.items() for check in (
+        _refers(items, PRODUCTS), _refers(items, ORDERS),
+        _refers(items, ORDERS, "order_eval_set_matches", f"eval_set = '{own_set}'"))))
 
-UNIQUENESS_CHECKS = tuple(UniquenessCheck("primary_key_unique", d, KEYS[d]) for d in DATASETS)
+UNIQUENESS_CHECKS = tuple(KeyCheck("primary_key_unique", Key(d, KEYS[d])) for d in DATASETS)
 
 # The 14 catalog dataset checks in declared order (ordinal 1 to 14).
 CHECKS = REFERENTIAL_CHECKS + UNIQUENESS_CHECKS

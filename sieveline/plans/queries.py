@@ -131,13 +131,13 @@ def _selected_checks(spark: SparkSession, source_dir: str, selected) -> DataFram
 def referential_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """The six catalog foreign-key checks against unfiltered parents."""
     return _selected_checks(spark, source_dir, [c for c in g.REFERENTIAL_CHECKS
-                                       if c.parent_condition is None])
+                                       if c.among is None])
 
 
 def eval_set_match_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Basket lines whose order is missing from the orders of their own set."""
     return _selected_checks(spark, source_dir, [c for c in g.REFERENTIAL_CHECKS
-                                       if c.parent_condition is not None])
+                                       if c.among is not None])
 
 
 def uniqueness_checks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sieveline.functions.ratios import safe_divide
 from sieveline.operators import guards as G
 from sieveline.operators.joins import tagged_union
+from sieveline.plans import grocery as g
 from sieveline.plans.grocery import ITEM_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS
 
 DIM_PRODUCT = "gold_dim_product"
@@ -44,7 +45,7 @@ def prepare_orders(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The seven order columns, with guards for a unique non-NULL order_id, a user and a known set."""
     o = G.contract_projection(orders, ORDER_COLUMNS)
     guards = G.guards([
-        G.key_guard(o, ["order_id"], "key_orders"),
+        G.key_guard(o, g.KEYS[g.ORDERS], "key_orders"),
         G.predicate_guards(o, {"orders_user_present": "user_id IS NOT NULL",
                                "orders_eval_set_known": "eval_set IN ('prior', 'train', 'test')"}),
     ])
@@ -58,10 +59,10 @@ def build_dim_product(products: DataFrame, aisles: DataFrame,
     a = G.contract_projection(aisles, ["aisle_id", "aisle"])
     d = G.contract_projection(departments, ["department_id", "department"])
     guards = G.guards([
-        G.key_guard(p, ["product_id"], "key_products"),
-        G.key_guard(a, ["aisle_id"], "key_aisles"),
-        G.key_guard(d, ["department_id"], "key_departments"),
-        G.orphan_guard(p, ["aisle_id"], a, ["aisle_id"], "products_without_aisle"),
+        G.key_guard(p, g.KEYS[g.PRODUCTS], "key_products"),
+        G.key_guard(a, g.KEYS[g.AISLES], "key_aisles"),
+        G.key_guard(d, g.KEYS[g.DEPARTMENTS], "key_departments"),
+        G.orphan_guard(p, g.KEYS[g.AISLES], a, g.KEYS[g.AISLES], "products_without_aisle"),
         G.orphan_guard(p, ["department_id"], d, ["department_id"],
                        "products_without_department"),
     ])
@@ -101,7 +102,7 @@ def build_fact_order_items(prior: DataFrame, train: DataFrame, orders: DataFrame
         F.lit(1).cast("bigint").alias("item_count"))
     guards = G.guards([
         order_guards,
-        G.key_guard(joined, ["order_id", "product_id"], "key_order_items_union"),
+        G.key_guard(joined, g.KEYS[g.PRIOR], "key_order_items_union"),
         G.predicate_guards(joined, {
             "prior_items_without_prior_order":
                 "NOT (_item_set = 'prior' AND coalesce(_order_set <> 'prior', true))",

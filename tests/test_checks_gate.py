@@ -3,13 +3,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from sieveline.operators.checks import (CheckConfigError, ReferentialCheck, UniquenessCheck,
-                                        referential_check, run_checks, uniqueness_check)
+from sieveline.operators.checks import CheckConfigError, Key, KeyCheck, run_checks
 from sieveline.operators.gate import publication_gate
 from sieveline.plans import grocery as g
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
-BERTH = ReferentialCheck("berth_known", "boats", ("pier", "berth"), "berths", ("pier", "number"))
+BERTH = KeyCheck("berth_known", Key("boats", ("pier", "berth")), Key("berths", ("pier", "number")))
 
 
 def test_a_boat_needs_its_own_piers_berth(spark):
@@ -18,20 +17,20 @@ def test_a_boat_needs_its_own_piers_berth(spark):
     boats = spark.createDataFrame(
         [("north", 2)] * 3 + [("south", 2), ("south", 7), (None, 4), ("north", None)],
         "pier string, berth int")
-    r = referential_check(boats, berths, BERTH, T0).first()
+    r = run_checks({"boats": boats, "berths": berths}, [BERTH], T0).first()
     # Berth 2 is not on the south pier, and half a key finds nothing.
     assert (r["failed_rows"], r["total_rows"], r["status"]) == (3, 7, "FAIL")
     moored = boats.where("pier = 'north' and berth = 2")
-    assert referential_check(moored, berths, BERTH, T0).first()["status"] == "PASS"
+    assert run_checks({"boats": moored, "berths": berths}, [BERTH], T0).first()["status"] == "PASS"
 
 
 def test_every_boat_with_a_taken_sail_number_counts(spark):
-    unique = UniquenessCheck("sail_number_unique", "boats", ("nation", "sail"))
+    unique = KeyCheck("sail_number_unique", Key("boats", ("nation", "sail")))
     boats = spark.createDataFrame([("DK", 5), ("DK", 5), ("DK", 5), ("SE", 5), ("SE", 8),
                                    ("SE", None), ("SE", None)], "nation string, sail int")
-    r = uniqueness_check(boats, unique, T0).first()
+    r = run_checks({"boats": boats}, [unique], T0).first()
     assert (r["failed_rows"], r["total_rows"], r["status"]) == (5, 7, "FAIL")
-    assert uniqueness_check(boats.where("sail = 8"), unique, T0).first()["status"] == "PASS"
+    assert run_checks({"boats": boats.where("sail = 8")}, [unique], T0).first()["status"] == "PASS"
 
 
 def test_suite_on_empty_tables_passes_with_zero_rate(spark):
@@ -44,6 +43,12 @@ def test_suite_on_empty_tables_passes_with_zero_rate(spark):
                                                    "order_eval_set_matches"]
 
 
+def test_unpaired_and_repeated_key_columns_are_refused():
+    for own, parent in (((), None), (("a", "a"), None), (("a",), ("b", "c")), (("a", "b"), ("c", "c"))):
+        with pytest.raises(CheckConfigError):
+            KeyCheck("x", Key("t", own), parent and Key("p", parent))
+
+
 def test_missing_dataset_is_an_error(spark):
     empty = {d: spark.createDataFrame([], g.TABLE_SCHEMAS[d]) for d in g.DATASETS[:-1]}
     with pytest.raises(CheckConfigError):

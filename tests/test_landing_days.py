@@ -36,3 +36,16 @@ def test_every_line_of_loaded_files_is_kept(spark, scratch, data_dir):
     want = {r["file_id"]: r["rows_read"] for r in file_status(landing, g.CSV_SCHEMAS).where(F.col("status") == "LOADED").collect()}
     got = ingest_days(landing, g.CSV_SCHEMAS, scratch).collect()
     assert {r["file_id"]: r["row_count"] for r in got} == want
+
+
+def test_a_day_that_is_repeated_alone_keeps_its_flags(spark, scratch):
+    head = "aisle_id,aisle\n"
+    files = [(1, g.AISLES, "a.csv", ONE, NOON, head + "1,tea\n"),
+             (2, g.AISLES, "a.csv", TWO, NOON + dt.timedelta(hours=1), head + "1,tea\n")]
+    landing = spark.createDataFrame(files, SCHEMA)
+    ingest_days(landing, g.CSV_SCHEMAS, scratch)
+    for day, resent in ((TWO, True), (ONE, False)):
+        again = ingest_days(landing.where(F.col("batch_date") == day), g.CSV_SCHEMAS, scratch).collect()
+        assert [r["resent"] for r in again] == [resent]
+    rows = read_days(spark, scratch, g.AISLES, g.CSV_SCHEMAS[g.AISLES]).collect()
+    assert {(r["batch_date"], r["_resent"]) for r in rows} == {(ONE, False), (TWO, True)}

@@ -3,7 +3,7 @@
 import re
 from contextlib import contextmanager
 
-from sieveline.operators.checks import referential_check
+from sieveline.operators.checks import run_checks
 from sieveline.operators.rules import annotate
 from sieveline.plans import grocery as g
 from sieveline.plans import metrics as M
@@ -54,7 +54,7 @@ def test_row_level_work_never_shuffles(spark, data_dir):
 def test_checks_read_only_key_columns(spark, data_dir):
     raw = g.load_raw(spark, f"{data_dir}/sf0.01")
     check = g.REFERENTIAL_CHECKS[2]  # product_exists on prior lines
-    p = plan(referential_check(raw[g.PRIOR], raw[g.PRODUCTS], check, None))
+    p = plan(run_checks(raw, [check]))
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", p)
     assert "struct<product_id:bigint>" in schemas
     assert all("add_to_cart_order" not in s for s in schemas)
