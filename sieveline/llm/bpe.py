@@ -25,6 +25,7 @@ SPACE, LETTER, DIGIT, OTHER = range(4)
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 MAX_KNOWN_WORDS = 200_000
 SLOTS = 1 << 20
+PORTION = 500_000  # bytes or ids that are handled at once
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -139,7 +140,10 @@ def word_starts(codes: np.ndarray, text_starts: np.ndarray, classes: np.ndarray)
 
 
 class _Encoder:
-    """Remembers the ids of the words it has met, up to a bound that only saves time."""
+    """Remembers the ids of the words it has met, up to a bound that only saves time.
+
+    Words are found by their hash and then compared character by character.
+    """
 
     def __init__(self, vocabulary: BpeVocabulary):
         self.vocabulary = vocabulary
@@ -151,12 +155,14 @@ class _Encoder:
         special = self.vocabulary.special
         self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.starts, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.codes, self.places, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
         for token, number in special.items():
             codes = np.frombuffer(token.encode("utf-32-le"), np.uint32)
             self._learn(span_hashes(running_sums(codes), np.array([0]), np.array([len(codes)])),
-                        np.array([number]), np.array([1]))
+                        codes, np.array([len(codes)]), np.array([number]), np.array([1]))
 
-    def _learn(self, hashes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+    def _learn(self, hashes: np.ndarray, codes: np.ndarray, lengths: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        places = len(self.codes) + np.cumsum(lengths) - lengths
         starts = len(self.ids) + np.cumsum(counts) - counts
         hashes = np.concatenate([self.hashes, hashes])
         order = np.argsort(hashes, kind="stable")
@@ -165,7 +171,9 @@ class _Encoder:
         self.slots[(self.hashes & np.uint64(SLOTS - 1)).astype(np.int64)] = np.arange(len(order))
         self.starts = np.concatenate([self.starts, starts])[order]
         self.counts = np.concatenate([self.counts, counts])[order]
-        self.ids = np.concatenate([self.ids, ids])
+        self.places = np.concatenate([self.places, places])[order]
+        self.lengths = np.concatenate([self.lengths, lengths])[order]
+        self.codes, self.ids = np.concatenate([self.codes, codes]), np.concatenate([self.ids, ids])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and how many each text has."""
@@ -188,12 +196,28 @@ class _Encoder:
         new = np.flatnonzero(at < 0)
         if len(new):
             some, where = np.unique(hashes[new], return_index=True)
-            words = [joined[start[i]:end[i]].encode() for i in new[where]]
-            self._learn(some, *self.vocabulary.merge(words))
+            new, lengths = new[where], (end - start)[new[where]]
+            words = [joined[start[i]:end[i]].encode() for i in new]
+            self._learn(some, _gather(codes, start[new], lengths), lengths, *self.vocabulary.merge(words))
             at = self._places(hashes)
-        counts = self.counts[at]
+        ids, first, counts = self.ids, self.starts[at], self.counts[at]
+        other = self._others(codes, start, end - start, at)
+        if len(other):
+            more, sizes = self.vocabulary.merge([joined[start[i]:end[i]].encode() for i in other])
+            first[other], counts[other] = len(ids) + np.cumsum(sizes) - sizes, sizes
+            ids = np.concatenate([ids, more])
         total = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(start, ends)]
-        return _gather(self.ids, self.starts[at], counts), np.diff(total, prepend=0)
+        return _gather(ids, first, counts), np.diff(total, prepend=0)
+
+    def _others(self, codes: np.ndarray, start: np.ndarray, lengths: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Words that are not the known word of the same hash."""
+        other = self.lengths[at] != lengths
+        same = np.flatnonzero(~other)
+        own, known = _gather(codes, start[same], lengths[same]), _gather(self.codes, self.places[at[same]], lengths[same])
+        apart = np.flatnonzero(own != known)
+        if len(apart):
+            other[same[np.searchsorted(np.cumsum(lengths[same]), apart, "right")]] = True
+        return np.flatnonzero(other)
 
     def _places(self, hashes: np.ndarray) -> np.ndarray:
         """Where each word is among the known ones, or -1."""
@@ -229,6 +253,34 @@ def _portions(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
             yield int(a), int(b)
 
 
+def _encoded(encoder: _Encoder, texts: pa.Array) -> pa.Array:
+    """The ids of whole texts; NULL has none."""
+    texts = texts.fill_null("")
+    found, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for a, b in _portions(np.array(pc.binary_length(texts), np.int64), PORTION):
+        some, each = encoder.encode(texts.slice(a, b - a).to_pylist())
+        found.append(some.astype(np.int32))
+        counts.append(each)
+    return pa.ListArray.from_arrays(np.cumsum(np.concatenate(counts)).astype(np.int32), np.concatenate(found))
+
+
+def _decoded(vocabulary: BpeVocabulary, ids: pa.Array) -> pa.Array:
+    """The texts of arrays of ids; NULL is empty."""
+    sizes = np.array(pc.fill_null(pc.list_value_length(ids), 0), np.int64)
+    out = []
+    for a, b in _portions(sizes, PORTION):
+        numbers = ids.slice(a, b - a).flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        if len(numbers) and (numbers.min() < 0 or numbers.max() >= vocabulary.size):
+            raise ValueError("token id outside the vocabulary")
+        tokens = [vocabulary.tokens[i] for i in numbers.tolist()]
+        start, texts = 0, []
+        for end in np.cumsum(sizes[a:b]).tolist():
+            texts.append(b"".join(tokens[start:end]).decode(errors="replace"))
+            start = end
+        out.append(pa.array(texts, pa.string()))
+    return pa.concat_arrays(out) if out else pa.array([], pa.string())
+
+
 def encode(text: Column, definition: str) -> Column:
     """Token ids (array of int) of whole texts under a tokenizer definition; NULL encodes as empty.
 
@@ -239,15 +291,7 @@ def encode(text: Column, definition: str) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _Encoder(BpeVocabulary(definition))
         for batch in batches:
-            batch = batch.fill_null("")
-            found, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-            sizes = np.array(pc.binary_length(batch), np.int64)
-            for a, b in _portions(sizes, 500_000):
-                some, each = encoder.encode(batch.slice(a, b - a).to_pylist())
-                found.append(some.astype(np.int32))
-                counts.append(each)
-            yield pa.ListArray.from_arrays(np.cumsum(np.concatenate(counts)).astype(np.int32),
-                                           np.concatenate(found))
+            yield _encoded(encoder, batch)
 
     return ids(text)
 
@@ -262,17 +306,19 @@ def decode(ids: Column, definition: str) -> Column:
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = BpeVocabulary(definition)
         for batch in batches:
-            sizes = np.array(pc.fill_null(pc.list_value_length(batch), 0), np.int64)
-            out: list[str] = []
-            for a, b in _portions(sizes, 500_000):
-                numbers = batch.slice(a, b - a).flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-                if len(numbers) and (numbers.min() < 0 or numbers.max() >= vocabulary.size):
-                    raise ValueError("token id outside the vocabulary")
-                tokens = [vocabulary.tokens[i] for i in numbers.tolist()]
-                start = 0
-                for end in np.cumsum(sizes[a:b]).tolist():
-                    out.append(b"".join(tokens[start:end]).decode(errors="replace"))
-                    start = end
-            yield pa.array(out, pa.string())
+            yield _decoded(vocabulary, batch)
 
     return texts(ids)
+
+
+def round_trip(text: Column, definition: str) -> Column:
+    """A struct of the ``ids`` of each text and the text that they ``decoded`` to, with one vocabulary for both."""
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _Encoder(BpeVocabulary(definition))
+        for batch in batches:
+            ids = _encoded(encoder, batch)
+            yield pa.StructArray.from_arrays([ids, _decoded(encoder.vocabulary, ids)], ["ids", "decoded"])
+
+    return both(text)

@@ -118,7 +118,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of every document's tokens, and the digest of the text they decode to."""
     definition = tokenizer_definition()
-    ids = _table(spark, folder, "documents").select("doc_id", bpe.encode(F.col("text"), definition).alias("ids"))
-    return ids.withColumn("decoded", bpe.decode(F.col("ids"), definition)).select(
+    both = _table(spark, folder, "documents").select("doc_id", bpe.round_trip(F.col("text"), definition).alias("both"))
+    return both.select("doc_id", "both.*").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -25,6 +25,7 @@ from sieveline.sources.store import scratch_dir
 MAGIC = b"\x1f\x8b\x08"
 CHUNK = 1 << 20
 SPLIT = 16 << 20
+MOST_TASKS = 100_000
 DATE = "2000-01-01T00:00:00Z"  # of pages whose time of capture is not known
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, "
@@ -172,7 +173,9 @@ def read_archives(archives: DataFrame, split: int = SPLIT) -> DataFrame:
 
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(split).cast("long")))
     ranges = archives.where("bytes > 0").select("path", starts.alias("start"))
-    return ranges.repartition("path", "start").mapInArrow(read, RECORDS)
+    # So small a table would be read in one task, however much its ranges hold: their number says how many to use.
+    count = archives.agg(F.sum(F.ceil(F.col("bytes") / split))).first()[0] or 1
+    return ranges.repartition(min(int(count), MOST_TASKS), "path", "start").mapInArrow(read, RECORDS)
 
 
 def _batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:

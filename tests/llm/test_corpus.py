@@ -299,6 +299,8 @@ def test_tokens_equal_the_tokenizers_library(odd_docs):
     ends = np.cumsum(counts)
     for text, end, count in zip(texts, ends, counts, strict=True):
         assert ids[end - count:end].tolist() == reference.encode(text, add_special_tokens=False).ids, repr(text)
+    trip = odd_docs.select("text", bpe.round_trip(F.col("text"), definition).alias("both")).collect()
+    assert all(r["both"]["decoded"] == (r["text"] or "") and r["both"]["ids"] == reference.encode(r["text"] or "").ids for r in trip)
     both = odd_docs.select("text", bpe.encode(F.col("text"), definition).alias("ids")) \
         .withColumn("back", bpe.decode(F.col("ids"), definition)).collect()
     assert all(r["back"] == (r["text"] or "") for r in both)
@@ -309,3 +311,22 @@ def test_decoding_marks_bytes_that_are_no_text(spark):
     definition = json.dumps({"added_tokens": [], "model": {"vocab": letters, "merges": []}})
     ids = spark.createDataFrame([([0xC3, 0xA9, 0x20, 0xC3],), (None,)], "ids array<int>")
     assert [r[0] for r in ids.select(bpe.decode(F.col("ids"), definition)).collect()] == ["é \ufffd", ""]
+
+
+def test_words_with_equal_hashes_keep_their_own_tokens():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    # The Thue-Morse word and its complement have the same hash modulo 2**64 under every odd factor.
+    one = "".join("ab"[bin(i).count("1") % 2] for i in range(2048))
+    texts = [one, "x", one.translate({97: "b", 98: "a"}), one]
+    ids, counts = bpe._Encoder(bpe.BpeVocabulary(definition)).encode(texts)
+    reference = Tokenizer.from_str(definition)
+    assert ids.tolist() == [i for text in texts for i in reference.encode(text, add_special_tokens=False).ids]
+    assert len(counts) == 4
+
+
+def test_archives_are_read_by_several_tasks(spark):
+    pages = spark.range(400).selectExpr("id as page_id", "'u' as url", "sha2(string(id), 512) || repeat(string(rand(3)), 90) as html")
+    archives = warc.write_archives(warc.plan_records(pages), scratch_dir(spark, "archives"))
+    back = warc.read_archives(archives, 20_000).withColumn("task", F.spark_partition_id())
+    assert back.count() == 400 and back.select("task").distinct().count() > 1
