@@ -15,15 +15,18 @@ SAMPLES_PER_RANGE = 32
 ROWS_PER_RANGE = 2_000_000
 
 
-def _splitters(keys: DataFrame, ranges: int, weight: Column) -> np.ndarray:
-    """Boundaries that cut the keys into about ``ranges`` ranges of equal weight.
+def _splitters(keys: DataFrame, ranges: int, weight: Column, total: int) -> np.ndarray:
+    """Boundaries that cut the keys into about ``ranges`` ranges of equal weight; ``total`` is the weight of all keys.
 
     Keys are drawn with chances in proportion to their weight: each gets an exponential waiting
-    time with its weight as rate, and those that come first are drawn.
+    time with its weight as rate, and those that come first are drawn.  Keys that wait longer than about twice as many
+    are dropped where they are, so that a task sends its share of the sample only.
     """
+    wanted = ranges * SAMPLES_PER_RANGE
     chance = (F.shiftrightunsigned(F.xxhash64("id", "text_hash", F.lit(3)), 11) + 0.5) / float(1 << 53)
     drawn = keys.select("text_hash", "id", (-F.log(chance) / weight).alias("wait")) \
-        .orderBy("wait", "text_hash", "id").limit(ranges * SAMPLES_PER_RANGE).select("text_hash", "id").collect()
+        .where(F.col("wait") < (2 * wanted + 100) / max(total, 1)) \
+        .orderBy("wait", "text_hash", "id").limit(wanted).select("text_hash", "id").collect()
     points = np.array(sorted((r["text_hash"], r["id"]) for r in drawn), np.int64).reshape(-1, 2)
     at = np.unique(np.linspace(0, len(points), ranges + 1)[1:-1].astype(int))
     return np.unique(points[at], axis=0) if len(points) else points
@@ -63,7 +66,7 @@ def shard_by_bytes(docs: DataFrame, shards: int = 8, *, id_column: str = "doc_id
                 F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("id")).checkpoint()
     whole = keys.agg(F.count("*").alias("rows"), F.coalesce(F.sum("size"), F.lit(0)).alias("size")).first()
     ranges = max(16 * shards, whole["rows"] // ROWS_PER_RANGE)
-    splitters = _splitters(keys, ranges, F.col("size"))
+    splitters = _splitters(keys, ranges, F.col("size"), whole["size"])
     sizes = _range_sizes(_with_range(keys, splitters))
     # A range that came out with twice its share of the bytes, or of the rows as where many texts are
     # empty, gets splitters of its own.
@@ -73,7 +76,7 @@ def shard_by_bytes(docs: DataFrame, shards: int = 8, *, id_column: str = "doc_id
         full = {r["range"]: r[measure] for r in sizes if r[measure] > 2 * share and r["rows"] > 1}
         if full:
             inside = _with_range(keys, splitters).where(F.col("range").isin(list(full)))
-            more.append(_splitters(inside, int(np.ceil(4 * sum(full.values()) / share)), weight))
+            more.append(_splitters(inside, int(np.ceil(4 * sum(full.values()) / share)), weight, sum(full.values())))
     if more:
         splitters = np.unique(np.concatenate([splitters, *more]), axis=0)
         sizes = _range_sizes(_with_range(keys, splitters))

@@ -79,12 +79,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, *, id_column: str
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` best vectors.
 
     Scores are inner products of the quantised vectors; ties go to the smaller id.  A query is not
-    compared with rows of its own id, nor with vectors of another length.  Blocks of queries
+    compared with rows of its own id, nor with vectors of another length.  A query that occurs more than once is
+    asked once, with the smallest of its vectors; rows that repeat are candidates each.  Blocks of queries
     meet blocks of rows, each pair in a group of its own, so no task holds more than one of each;
     only the k best of a pair travel on.
     """
     rows = quantised(vectors, id_column, vector_column, scale).checkpoint()
-    asked = quantised(queries, id_column, vector_column, scale).checkpoint()
+    asked = quantised(queries, id_column, vector_column, scale).groupBy("id").agg(F.min("v").alias("v")).checkpoint()
     row_blocks, query_blocks = (max(1, -(-f.count() // n)) for f, n in ((rows, ROW_BLOCK), (asked, QUERY_BLOCK)))
 
     def spread(frame: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:

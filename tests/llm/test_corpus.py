@@ -330,3 +330,19 @@ def test_archives_are_read_by_several_tasks(spark):
     archives = warc.write_archives(warc.plan_records(pages), scratch_dir(spark, "archives"))
     back = warc.read_archives(archives, 20_000).withColumn("task", F.spark_partition_id())
     assert back.count() == 400 and back.select("task").distinct().count() > 1
+
+
+def test_repeated_queries_are_asked_once(spark):
+    rows = [(i, [float(i % 7), 1.0, -float(i)], 0) for i in range(60)]
+    table = spark.createDataFrame([*rows, rows[20]], "vec_id long, embedding array<float>, score int")  # one query row twice
+    got = vectors.top_k(table, table.where("vec_id = 20"), 10).collect()
+    assert sorted(r["rank"] for r in got) == list(range(1, 11)) and len({r["vec_id"] for r in got}) == 10
+    assert vectors.top_k(table.limit(0), table.limit(0), 10).count() == 0
+
+
+def test_splitters_are_few_and_even(spark):
+    keys = spark.range(40000).selectExpr("xxhash64(id) as text_hash", "id", "1 + id % 9 as size")
+    total = keys.agg(F.sum("size")).first()[0]
+    cuts = shards._splitters(keys, 20, F.col("size"), total)
+    parts = [r[0] for r in shards._with_range(keys, cuts).groupBy("range").agg(F.sum("size")).collect()]
+    assert len(parts) == 20 and max(parts) < 2 * total / 20
