@@ -388,7 +388,7 @@ def table_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def landing_day_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """All loaded drops of every business day as bronze runs by day, re-sent copies kept and flagged."""
-    return ingest_days(_landing(spark, source_dir), g.CSV_SCHEMAS, f"{work_root(spark)}/landing-days")
+    return ingest_days(_landing(spark, source_dir), g.CSV_SCHEMAS, scratch_dir(spark, "landing-days"))
 
 
 # DuckDB statements of the two landing jobs over a ``landing_files`` view: the same
