@@ -1,16 +1,20 @@
 """Main text of web pages, by wrappers inferred from the pages of each host.
 
-A page is read as a stream of text blocks, each named by the path of elements around
-it.  Streams of one host are aligned one after the other: runs that repeat become
+A page is read as a stream of text blocks, menus and notices included, each named by the path of elements
+around it.  Streams of one host are aligned one after the other: runs that repeat become
 repeated groups, what only some pages have becomes optional, and texts become slots.  The
-result is a regular expression without unions, the host's wrapper, which also knows which slots always
-hold the same text and which texts most pages have, wherever they stand.  Such text is the host's own;
-what varies is the page's.  Copies of a page count once.  The elements around a block add to
-that: some name page furniture, others the main part of a page.
+result is a regular expression without unions, the host's wrapper.  It knows how much text each slot holds
+over all pages, which slots always hold the same text, and which texts most pages have, wherever they stand.
+
+From that each kind of slot is judged once per host (``Wrapper.kind``): the slots that hold the bulk of the host's
+text, and those beside them, are article text.  Names of elements and classes are one more sign: they
+tell furniture apart, unless a host has hardly any text elsewhere.  Text that a host repeats is its own and never the
+page's.  Copies of a page count once.
 """
 
 from __future__ import annotations
 
+import collections
 import difflib
 import functools
 import hashlib
@@ -37,6 +41,8 @@ RAW = frozenset("script style textarea title iframe noframes noembed xmp".split(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ENDS_ITSELF = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
                "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
+# Elements whose text is never shown, or not as text.
+UNSEEN = frozenset("head title script style noscript template iframe select svg object canvas textarea".split())
 # Elements, and words in their class, id or role, that mark what is not part of an article.
 FURNITURE = frozenset("""nav footer aside form script style noscript template iframe button select svg dialog
     menu head title object canvas textarea""".split())
@@ -45,12 +51,16 @@ FURNITURE_WORDS = frozenset("""ad ads adslot advert adverts advertisement advert
     hidden menu modal nav navbar navigation newsletter notice notices notification pagination popup promo
     promoted promotion recommended related replies reply respond search share sharing sidebar signup skip
     social sponsor sponsored subscribe subscription toolbar widget widgets""".split())
+CONTAINERS = frozenset("div section center dialog details address fieldset".split())
 READER_WORDS = frozenset("comment comments reply replies ad ads advert advertisement promo sponsored related".split())
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 WORDS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))|\b(hidden)\b""", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 SALTS = 32
-MIN_PAGES, MAX_TEMPLATE_TEXT = 5, 300  # a text is the host's own if so many pages have it and it is this short
+NAMING_WORDS = FURNITURE_WORDS | READER_WORDS | ARTICLE_WORDS | {"header"}
+TEXT, TITLE, UNSURE, TEMPLATE = 2, 1, 0, -1  # what a slot holds
+BULK = 0.2  # slots with this share of a host's text are article text
+MIN_PAGES = 5  # a text is the host's own only if so many pages have it
 # Shares of a host's pages: those that have a text of the host's own, and those that have an optional slot
 # or an item of a menu, which may differ between the parts of a site.
 MOST, SOME = 0.8, 0.1
@@ -58,9 +68,9 @@ MOST, SOME = 0.8, 0.1
 
 @functools.lru_cache(100_000)
 def _label(name: str, attributes: str) -> str:
-    """An element by its name and the words of its class, id and role."""
+    """An element by its name and the telling words of its class, id and role; made-up names leave no trace."""
     words = {w.lower() for found in WORDS.findall(attributes) for value in found for w in WORD.findall(value)}
-    return ".".join([name, *sorted(words)])
+    return ".".join([name, *sorted(words & NAMING_WORDS)])
 
 
 def text_blocks(page: str) -> list[tuple[str, str]]:
@@ -74,7 +84,7 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
     def close() -> None:
         nonlocal linked
         text = " ".join(html_.unescape("".join(parts)).split())
-        if text:
+        if text and not any(name in UNSEEN for name, _ in path):
             out.append(("/".join(label for _, label in path) + ("/a" if linked else ""), text))
         parts.clear()
         linked = True
@@ -160,62 +170,112 @@ def fold(paths: list[str]) -> tuple[list[tuple[str, ...]], list[int]]:
 
 
 class Wrapper:
-    """Groups of paths in page order.  Of each: the number of pages that have it, and the
-    checksums of the short texts that it holds in all of them.
+    """Groups of paths in page order.  Of each: the number of pages that have it, the checksums of the texts that
+    it holds in all of them, and how many characters each of its paths holds in all pages together.
 
     ``common`` has the number of pages for texts that many pages have, by ``_checksum`` of path and text.
     """
 
     def __init__(self, groups: Iterable = (), pages: int = 0, common: dict[int, int] | None = None):
-        self.groups = [(tuple(g), n, frozenset(same)) for g, n, same in groups]
+        self.groups = [(tuple(g), n, frozenset(same), tuple(chars)) for g, n, same, chars in groups]
         self.pages = pages
         self.common = common or {}
+        self._kinds: dict[str, int] = {}
 
     @classmethod
     def of_page(cls, blocks: list[tuple[str, str]]) -> Wrapper:
         groups, group_of = fold([path for path, _ in blocks])
         texts: list[set[int]] = [set() for _ in groups]
+        chars = [dict.fromkeys(g, 0) for g in groups]
         for group, (path, text) in zip(group_of, blocks, strict=True):
-            if len(text) <= MAX_TEMPLATE_TEXT:
-                texts[group].add(_checksum(path, text))
-        return cls([(g, 1, same) for g, same in zip(groups, texts, strict=True)], 1)
+            texts[group].add(_checksum(path, text))
+            chars[group][path] += len(text)
+        # A path that a group has twice is counted at its first place.
+        return cls([(g, 1, same, [size.pop(path, 0) for path in g])
+                    for g, same, size in zip(groups, texts, chars, strict=True)], 1)
 
     def matches(self, groups: list[tuple[str, ...]]) -> list[tuple[int, int, int]]:
-        return difflib.SequenceMatcher(None, [g for g, _, _ in self.groups], groups, autojunk=False) \
+        return difflib.SequenceMatcher(None, [g[0] for g in self.groups], groups, autojunk=False) \
             .get_matching_blocks()
 
     def merge(self, other: Wrapper) -> Wrapper:
         """Align two wrappers; groups that only one has stay as optional groups."""
-        if [g for g, _, _ in self.groups] == [g for g, _, _ in other.groups]:
+        if [g[0] for g in self.groups] == [g[0] for g in other.groups]:
             blocks = [(0, 0, len(self.groups))]
         else:
-            blocks = self.matches([g for g, _, _ in other.groups])
+            blocks = self.matches([g[0] for g in other.groups])
         out, i, j = [], 0, 0
         for a, b, size in [*blocks, (len(self.groups), len(other.groups), 0)]:
             out += self.groups[i:a] + other.groups[j:b]
-            for (group, n, one), (_, m, two) in zip(self.groups[a:a + size], other.groups[b:b + size], strict=True):
-                out.append((group, n + m, one & two))
+            for (group, n, one, here), (_, m, two, there) in zip(
+                    self.groups[a:a + size], other.groups[b:b + size], strict=True):
+                out.append((group, n + m, one & two, [x + y for x, y in zip(here, there, strict=True)]))
             i, j = a + size, b + size
         return Wrapper(out, self.pages + other.pages)
 
     def pattern(self) -> str:
         """The wrapper as a regular expression over paths: ``?`` marks optional groups."""
-        return " ".join(f"({' '.join(g)})+" + ("?" if n < self.pages else "") for g, n, _ in self.groups)
+        return " ".join(f"({' '.join(g)})+" + ("?" if n < self.pages else "") for g, n, _, _ in self.groups)
 
     def to_json(self) -> str:
-        return json.dumps([self.pages, [(g, n, sorted(same)) for g, n, same in self.groups]])
+        return json.dumps([self.pages, [(g, n, sorted(same), chars) for g, n, same, chars in self.groups]])
 
     @classmethod
     def from_json(cls, text: str | None, common: str | None = None) -> Wrapper:
         pages, groups = json.loads(text) if text else (0, [])
         return cls(groups, pages, {int(text): n for text, n in json.loads(common or "{}").items()})
 
+    @functools.cached_property
+    def _bulk(self) -> tuple[bool, bool, set[str], set[str]]:
+        """What the amounts of text in all slots say of the host.
+
+        Whether names of furniture can be believed; whether elements named as the main part hold most text; the
+        paths that hold much of it; and the elements around those.
+        """
+        chars: collections.Counter[str] = collections.Counter()
+        for group, _, _, sizes in self.groups:
+            for path, size in zip(group, sizes, strict=True):
+                if not path.endswith("/a"):
+                    chars[path] += size
+        shown = {path: n for path, n in chars.items() if _standing(path) >= 0}
+        believed = self.pages < MIN_PAGES or 100 * sum(shown.values()) >= chars.total()
+        if not believed:
+            shown = {path: n for path, n in chars.items() if _standing(_plain(path)) >= 0}
+        total = sum(shown.values())
+        named = 2 * sum(n for path, n in shown.items() if _standing(path) > 0) >= total > 0
+        heavy = {path for path, n in shown.items() if n >= BULK * total}
+        return believed, named, heavy, {path.rpartition("/")[0] for path in heavy}
+
+    def kind(self, path: str) -> int:
+        """What the host's slots of this path hold: ``TEXT``, ``TITLE``, ``TEMPLATE``, or ``UNSURE``."""
+        if path not in self._kinds:
+            self._kinds[path] = self._judge(path)
+        return self._kinds[path]
+
+    def _judge(self, path: str) -> int:
+        if not self.groups:
+            return UNSURE
+        believed, named, heavy, around = self._bulk
+        standing = _standing(path if believed else _plain(path))
+        if standing < 0:
+            return TEMPLATE
+        block = path.removesuffix("/a")
+        parent, _, name = block.rpartition("/")
+        if named:
+            text = standing > 0
+        elif _is_page(parent):  # all of the page is around it, so bare containers may hold anything
+            text = path in heavy or (parent in around and name.partition(".")[0] not in CONTAINERS)
+        else:
+            text = path in heavy or any(f"{block}/".startswith(f"{one}/") and block != one
+                                        for one in around if not _is_page(one))
+        return TEXT if text else TITLE if name.startswith("h1") else UNSURE
+
     def constant_texts(self, groups: list[tuple[str, ...]]) -> list[frozenset[int]]:
         """For each group of a page: the texts that its slot holds on all pages of the host that have it."""
         constant: list[frozenset[int]] = [frozenset()] * len(groups)
         for a, b, size in self.matches(groups):
             for k in range(size):
-                _, pages, same = self.groups[a + k]
+                _, pages, same, _ = self.groups[a + k]
                 if pages >= max(MIN_PAGES, SOME * self.pages):
                     constant[b + k] = same
         return constant
@@ -230,48 +290,59 @@ def _checksum(path: str, text: str) -> int:
     return zlib.crc32(f"{path} {text}".encode(errors="replace"))
 
 
-def _candidates(page: str) -> list[tuple[str, str]]:
-    """The blocks of a page that no element around them marks as furniture."""
-    return [(path, text) for path, text in text_blocks(page) if _standing(path) >= 0]
+def _plain(path: str) -> str:
+    """The path without words of classes."""
+    return "/".join(label.partition(".")[0] for label in path.split("/"))
+
+
+def _is_page(path: str) -> bool:
+    """Whether a path names no element inside the body."""
+    return _plain(path) in ("", "html", "body", "html/body")
 
 
 def extract(page: str, wrapper: Wrapper, known: dict) -> str:
     """The main text of a page; ``known`` remembers what the wrapper says of pages built alike.
 
-    Text of the host's own is left out first.  If most of the rest is inside an article or the main part of the
-    page, what stands outside is left out too; else those elements hold only teasers or the like.
+    Text of the host's own is left out first.  The main text then goes from the first slot that holds a title or
+    article text to the last one that holds article text.  A page without any such slot is built unlike the rest of
+    its host, and keeps all that is not furniture.
     """
-    blocks = _candidates(page)
+    blocks = text_blocks(page)
     groups, group_of = fold([path for path, _ in blocks])
     key = tuple(groups)
     if key not in known:
         known[key] = wrapper.constant_texts(groups)
     rest = []
     for group, (path, text) in zip(group_of, blocks, strict=True):
-        checksum = _checksum(path, text) if len(text) <= MAX_TEMPLATE_TEXT else -1
-        if checksum not in known[key][group] and not wrapper.is_common(path, checksum):
-            rest.append((path, text))
-    inside = [text for path, text in rest if _standing(path) > 0]
-    every = [text for _, text in rest]
-    return "\n".join(inside if 2 * sum(map(len, inside)) >= sum(map(len, every)) else every)
+        kind = wrapper.kind(path)
+        if kind != TEMPLATE:
+            checksum = _checksum(path, text)
+            if checksum not in known[key][group] and not wrapper.is_common(path, checksum):
+                rest.append((kind, text))
+    kinds = [kind for kind, _ in rest]
+    if TEXT in kinds:
+        first = next(i for i, kind in enumerate(kinds) if kind in (TEXT, TITLE))
+        rest = rest[first:len(kinds) - kinds[::-1].index(TEXT)]
+    return "\n".join(text for _, text in rest)
 
 
 def _distinct_pages(pages: DataFrame) -> DataFrame:
-    """``host``, ``page`` (a hash of its text), ``wrapper`` of that page alone (JSON) and its short ``texts``.
+    """``host``, ``page`` (a hash of its text), ``wrapper`` of that page alone (JSON) and checksums of its ``texts``.
 
-    Pages of a host with the same text, furniture aside, are one row; pages without text have none.
+    Pages of a host with the same text, named furniture aside, are one row; pages without text have none.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for host, page in zip(*batch.columns, strict=True):
-                blocks = _candidates(page.as_py())
+                blocks = text_blocks(page.as_py())
                 if blocks:
-                    text = "\n".join(text for _, text in blocks).encode(errors="replace")
+                    own = [text for path, text in blocks if _standing(path) >= 0] or [text for _, text in blocks]
+                    text = "\n".join(own).encode(errors="replace")
                     new = Wrapper.of_page(blocks)
                     rows.append((host.as_py(), hashlib.blake2b(text, digest_size=16).digest(), new.to_json(),
-                                 list(frozenset().union(*(same for _, _, same in new.groups)))))
+                                 list(frozenset().union(*(same for _, _, same, _ in new.groups)))))
             columns = zip(*rows, strict=True) if rows else [()] * 4
             types = [pa.string(), pa.binary(), pa.string(), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],

@@ -146,6 +146,43 @@ def test_linked_text_is_kept_unless_it_is_a_menu(spark):
     assert _main_texts(spark, pages) == [f"Title {i}\nLinked {i}\nText {i}" for i in range(12)]
 
 
+def _made_up_page(i, names):
+    """A page with a menu, an advert, an article and a footer that differ on every page; ``names`` gives class names."""
+    parts = "".join(f"<p>Part {k} of story {i} has a good many words to say.</p>" for k in range(i % 5 + 1))
+    return (f"<body><div class={names()}><a href=/{i}>Topic {i}</a></div><div class={names()}>Buy {i} now</div>"
+            f"<div class={names()}><h1>Story {i}</h1>{parts}</div><div class={names()}>Seen {i} times</div>")
+
+
+def test_wrapper_finds_articles_without_telling_names(spark):
+    draw = np.random.default_rng(3)
+    pages = [_made_up_page(i, lambda: "".join(draw.choice(list("bcdfgkz"), 6))) for i in range(25)]
+    articles = ["\n".join([f"Story {i}", *(f"Part {k} of story {i} has a good many words to say." for k in range(i % 5 + 1))])
+                for i in range(25)]
+    assert _main_texts(spark, pages) == articles
+    assert wrappers.extract(pages[0], wrappers.Wrapper(), {}) == f"Topic 0\nBuy 0 now\n{articles[0]}\nSeen 0 times"
+
+
+def test_long_text_of_the_host_is_left_out(spark):
+    notice = "You may read three more stories this month. " * 20
+    pages = [f"<article><h1>Story {i}</h1><p>{notice}</p><h2>Head {i}</h2><p>Text {i}</p></article>" for i in range(9)]
+    assert _main_texts(spark, pages) == [f"Story {i}\nHead {i}\nText {i}" for i in range(9)]
+
+
+def test_names_of_furniture_are_not_believed_where_they_hold_all_text(spark):
+    pages = [f"<div class='widget'><p>Story {i} is told here</p></div>" for i in range(9)]
+    assert _main_texts(spark, pages) == [f"Story {i} is told here" for i in range(9)]
+
+
+def test_odd_pages_have_a_text_and_clashing_columns_do_no_harm(spark):
+    rows = [(1, None, None, "a"), (1, None, None, "a"), (None, "", "<p>x", None), (2, "http://", "<" * 3000, "b")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string") \
+        .withColumn("host", F.lit("h")).withColumn("wrapper", F.lit("w"))
+    got = wrappers.main_text(pages)
+    assert got.columns == ["page_id", "url", "text"]
+    assert sorted((r["page_id"] or 0, r["text"][:5]) for r in got.collect()) == [(0, "x"), (1, ""), (1, ""), (2, "<<<<<")]
+    assert wrappers.main_text(pages.limit(0)).count() == 0
+
+
 def test_wrapper_groups_are_optional_or_repeated():
     one = wrappers.Wrapper.of_page([("h1", "a"), ("p", "b"), ("p", "c"), ("footer", "d")])
     two = wrappers.Wrapper.of_page([("h1", "x"), ("ul", "y"), ("p", "z"), ("footer", "d")])
