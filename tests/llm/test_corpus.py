@@ -272,11 +272,31 @@ def test_fingerprints_tell_equal_edited_and_other_texts(spark):
             (text, text + " "), ("", "a")]
     trees = spark.createDataFrame(rows, "a string, b string") \
         .select(merkle.fingerprint(F.col("a")).alias("a"), merkle.fingerprint(F.col("b")).alias("b")) \
-        .select(merkle.likeness(F.col("a"), F.col("b")).alias("near"), merkle.edited_sections(F.col("a"), F.col("b")).alias("edited"), (merkle.as_text(F.col("a")) == merkle.as_text(F.col("b"))).alias("same"))
+        .select(merkle.likeness(F.col("a"), F.col("b")).alias("near"), merkle.edited_paragraphs(F.col("a"), F.col("b")).alias("edited"), (merkle.as_text(F.col("a")) == merkle.as_text(F.col("b"))).alias("same"))
     got = trees.collect()
     assert [r["same"] for r in got] == [True, False, False, True, False, False]
     assert got[0]["near"] == got[3]["near"] == 1 and 0.9 < got[1]["near"] < 1 and got[2]["near"] == 0
-    assert got[1]["edited"] == [9 // merkle.PARAGRAPHS] and got[0]["edited"] == []
+    assert got[1]["edited"] == [9] and got[0]["edited"] == []
+
+
+def test_edits_are_located_as_a_plain_comparison_does(spark):
+    draw = random.Random(2)
+    rows = [("", "a\n\nb"), ("a\na\nb", "b\na")]
+    for _ in range(60):
+        lines = [f"Line {draw.randrange(30)} of a text." for _ in range(draw.randrange(1, 40))]
+        edited, at = list(lines), draw.randrange(len(lines))
+        edited[at:at + draw.randrange(2)] = draw.choice([[], ["New."], ["New.", lines[0]]])
+        rows.append(("\n".join(lines), "\n".join(edited)))
+    got = spark.createDataFrame(rows, "a string, b string") \
+        .select("a", "b", merkle.fingerprint(F.col("a")).alias("x"), merkle.fingerprint(F.col("b")).alias("y")) \
+        .select("a", "b", merkle.edited_paragraphs(F.col("x"), F.col("y")).alias("gone"),
+                merkle.edited_paragraphs(F.col("y"), F.col("x")).alias("new"),
+                F.size(F.array_except("x.sections.hash", "y.sections.hash")).alias("branches")).collect()
+    for r in got:
+        a, b = r["a"].split("\n"), r["b"].split("\n")
+        assert r["gone"] == [i for i, line in enumerate(a) if line not in b]
+        assert r["new"] == [i for i, line in enumerate(b) if line not in a]
+    assert max(r["branches"] for r in got[2:]) <= 2  # an edit leaves all other sections as they were
 
 
 def _simhash(text):
