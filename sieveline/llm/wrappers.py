@@ -359,10 +359,11 @@ def _common_texts(distinct: DataFrame) -> DataFrame:
 
     At most as many texts for a host as ``1 / SOME`` pages hold.
     """
-    total = distinct.groupBy("host").agg(F.count("*").alias("total"))
+    total = distinct.groupBy("host").agg(F.count("*").alias("total")) \
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))  # texts of a large host are spread
     return distinct.select("host", F.explode("texts").alias("text")).groupBy("host", "text") \
         .agg(F.count("*").alias("n")).where(F.col("n") >= MIN_PAGES) \
-        .join(total, "host").where(F.col("n") >= SOME * F.col("total")) \
+        .withColumn("salt", (F.col("text") % SALTS).cast("int")).join(total, ["host", "salt"]).where(F.col("n") >= SOME * F.col("total")) \
         .groupBy("host").agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("text", "n")))).alias("common"))
 
 
