@@ -19,7 +19,7 @@ from sieveline.operators.guards import GuardFailed, guard_row, key_profile
 from sieveline.operators.frames import union_all
 from sieveline.operators.rules import (ERROR, WARNING, Rule, annotate, quality_summary,
                                        rule_failure_counts, split_valid_invalid)
-from sieveline.plans import grocery as g
+from sieveline.plans import grocery as g, history
 from sieveline.plans.discovery import dependencies, foreign_keys
 from sieveline.plans.run_reports import run_log_report
 from sieveline.plans.stages import (decide, gated_publish, gold_stage, quarantine_write,
@@ -391,6 +391,14 @@ def landing_day_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest_days(_landing(spark, source_dir), g.CSV_SCHEMAS, scratch_dir(spark, "landing-days"))
 
 
+def product_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Past names, aisles and departments of all products from their landed files, stored and read back."""
+    run, store = new_run_id(), LayerStore(spark, f"{work_root(spark)}/landing")
+    store.write(history.product_history(_landing(spark, source_dir)), "silver", run, "product_history")
+    store.record_run("silver", run, "SUCCESS", tables=["product_history"])
+    return store.read("silver", "product_history", run)
+
+
 # DuckDB statements of the two landing jobs over a ``landing_files`` view: the same
 # dialect, written with DuckDB list lambdas and RE2 patterns.
 _FIELD = '(?:"(?:[^"]|"")*"|[^,"]*)'

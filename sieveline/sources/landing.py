@@ -184,11 +184,17 @@ def faulty_lines(landing: DataFrame, schemas: Mapping[str, StructType]) -> DataF
 
 
 def parse_rows(loaded: DataFrame, schema: StructType, content_col: str = "content",
-               keep: tuple[str, ...] = ()) -> DataFrame:
-    """One typed row per data line of already validated files (``keep`` columns carried along)."""
+               keep: tuple[str, ...] = (), position: str | None = None) -> DataFrame:
+    """One typed row per data line of already validated files (``keep`` columns carried along).
+
+    ``position`` names a further column for the line's place in its file, from 0.
+    """
     lines = lines_of(F.col(content_col))
-    exploded = loaded.select(*keep, F.explode(F.slice(lines, 2, F.greatest(
-        F.size(lines) - 1, F.lit(0)))).alias("_line"))
+    data = F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))
+    if position:
+        exploded, keep = loaded.select(*keep, F.posexplode(data).alias(position, "_line")), (*keep, position)
+    else:
+        exploded = loaded.select(*keep, F.explode(data).alias("_line"))
     fields = exploded.select(*keep, field_values(F.col("_line")).alias("_fields"))
     typed = []
     for i, f in enumerate(schema.fields):
