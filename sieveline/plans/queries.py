@@ -326,6 +326,13 @@ def _landing(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/landing_files.parquet")
 
 
+def _followed(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """A table as a stream, whether it is stored as one file or as a folder of files."""
+    path = f"{source_dir.rstrip('/')}/{table}"
+    # A stream takes a plain path for a folder; a pattern may match a file as well.
+    return spark.readStream.schema(spark.read.parquet(f"{path}.parquet").schema).parquet(f"{path}[.]parquet")
+
+
 def landing_file_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """LOADED or REJECTED and rows read for every landed drop."""
     return file_status(_landing(spark, source_dir), g.CSV_SCHEMAS) \
@@ -454,11 +461,8 @@ LANDING_MONITOR_SCHEMA = ("dataset string, batch_date date, files_loaded bigint,
 
 def landing_stream_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Follow the landing table as a stream until all present drops are processed."""
-    schema = _landing(spark, source_dir).schema
-    stream = spark.readStream.schema(schema).option("pathGlobFilter", "landing_files.parquet") \
-        .option("maxFilesPerTrigger", 1).parquet(source_dir)
     base = scratch_dir(spark, "landing-monitor")
-    q = landing_monitor_stream(stream, g.CSV_SCHEMAS, f"{base}/sink", f"{base}/checkpoint")
+    q = landing_monitor_stream(_followed(spark, source_dir, "landing_files"), g.CSV_SCHEMAS, f"{base}/sink", f"{base}/checkpoint")
     q.awaitTermination()
     return latest_per_key(spark, f"{base}/sink", ["dataset", "batch_date"],
                           ["files_loaded", "files_rejected", "rows_loaded"])
