@@ -470,10 +470,8 @@ def landing_stream_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def streaming_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Prior basket lines annotated as a stream; returns the final quarantine sink."""
-    schema = _raw(spark, source_dir)[g.PRIOR].schema
-    stream = spark.readStream.schema(schema) \
-        .option("pathGlobFilter", f"{g.RAW_TABLES[g.PRIOR]}.parquet").parquet(source_dir)
     base = scratch_dir(spark, "stream-quarantine")
+    stream = _followed(spark, source_dir, g.RAW_TABLES[g.PRIOR])
     q = quarantine_stream(stream, g.PRIOR, g.rules_for(g.PRIOR), f"{base}/quarantine",
                           f"{base}/valid", f"{base}/checkpoint")
     q.awaitTermination()
