@@ -4,7 +4,8 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
-from sieveline.plans.discovery import dependencies, foreign_keys
+from sieveline.plans import discovery
+from sieveline.plans.discovery import _breaking_rows, dependencies, foreign_keys
 from sieveline.plans.sequences import purchase_sequences
 from sieveline.plans.similar import similar_products
 
@@ -38,6 +39,22 @@ def test_dependencies_equal_a_plain_search(spark):
     assert dependencies(frame.limit(0), "t").count() == 0
 
 
+def test_most_candidates_fail_by_a_part_of_their_groups(spark, monkeypatch):
+    asked = []
+
+    def looked_at(rows, candidates, one_in):
+        asked.append((one_in, len(candidates)))
+        return _breaking_rows(rows, candidates, one_in)
+
+    monkeypatch.setattr(discovery, "_breaking_rows", looked_at)
+    draw = random.Random(7)
+    rows = [(i, *[draw.randrange(400) for _ in range(4)]) for i in range(4000)]
+    found = dependencies(spark.createDataFrame(rows, "id int, a int, b int, c int, d int"), "t", 1).collect()
+    assert {(*r["determinant"], r["dependent"]) for r in found} == {("id", c) for c in "abcd"}
+    # Only what holds is counted over all groups.
+    assert asked[0][0] > asked[-1][0] and asked[0][1] > asked[-1][1] and asked[-1] == (1, 4)
+
+
 def test_foreign_keys_compare_numbers_by_value_and_text_exactly(spark):
     parents = spark.createDataFrame([(i, f"n{i}") for i in range(1, 201)], "id bigint, name string")
     children = spark.createDataFrame([(float(i % 100 + 1) if i else 900.0, f"n{i % 7 + 1}", str(i % 5 + 1), None) for i in range(400)],
