@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
+from pathlib import Path
 
 from sieveline.plans import discovery
 from sieveline.plans.discovery import _breaking_rows, dependencies, foreign_keys
@@ -93,3 +94,17 @@ def test_sequences_equal_a_plain_search(spark):
     assert {tuple(r["sequence"]): r["users"] for r in got} == want and max(map(len, want)) > 2
     assert all(r["support"] == r["users"] / 60 for r in got)
     assert purchase_sequences(items.limit(0)).count() == 0
+
+
+def test_sequences_store_no_row_per_user_and_sequence(spark):
+    """2,000 made-up users who all follow the same 247 sequences: only their first purchases and counts are stored."""
+    items = spark.range(16_000).selectExpr("id DIV 8 AS user_id", "CAST(id % 8 AS int) AS order_number", "id % 8 AS product_id")
+
+    def size():
+        folder = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+        return sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+
+    before = size()
+    got = purchase_sequences(items).collect()
+    assert len(got) == 247 and {r["users"] for r in got} == {2000}
+    assert size() - before < 4_000_000
