@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,3 +141,11 @@ def test_wrong_reorder_flags(spark, gold):
     wrong = reorder_flag_audit(items.withColumn("reordered", flags)).collect()
     assert {(r["order_id"], r["product_id"], r["reordered"], r["earlier_orders"]) for r in wrong} == \
         {(610, SOAP, 1, 0), (612, SOAP, 0, 2), (612, MILK, 0, 1)}
+
+
+def test_basket_lines_meet_by_user_once_and_are_not_sorted(spark):
+    """Products are counted after one shuffle by user, not by product, and lines find their order by hash."""
+    tables = build_gold(shop(spark))[0]
+    plans = {name: frame._jdf.queryExecution().executedPlan().toString() for name, frame in tables.items()}
+    assert "SortMergeJoin" not in plans["gold_fact_order_items"]
+    assert not re.search(r"hashpartitioning\([^)]*product_id", plans["gold_user_behavior"])
